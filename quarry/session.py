@@ -29,9 +29,17 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialize ``df`` into the reliable checkpoint folder and drop its lineage."""
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Materialize ``df`` as a Parquet table in the shared checkpoint folder and read it back.
+
+    Writing a table (rather than ``DataFrame.checkpoint``) survives executor
+    loss just the same, and the re-read plan carries its true on-disk size,
+    so iterative jobs keep accurate statistics for join planning instead of
+    compounding size estimates round after round.
+    """
+    spark = df.sparkSession
+    path = new_run_folder(spark, "table")
+    df.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def _hadoop_path(spark: SparkSession, path: str):
