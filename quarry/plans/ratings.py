@@ -376,3 +376,47 @@ UV_OBSERVED_PREDICTIONS_SQL = (
 SELECT c.user_id, c.movie_id, c.rating, {' + '.join(f'u.f{k} * v.f{k}' for k in range(UV_RANK))} AS prediction
 FROM uv_cells c JOIN u{UV_ROUNDS} u ON u.id = c.user_id JOIN v{UV_ROUNDS} v ON v.id = c.movie_id"""
 )
+
+
+def uv_top_recommendations(spark: SparkSession, root: str) -> DataFrame:
+    """Each user's ten best unrated catalog movies by UV prediction, with titles."""
+    from quarry.operators.recommend import top_unrated
+
+    users, movies, _ = _uv(spark, root)
+    catalog = read_table(spark, root, CATALOG).select("movie_id", "title")
+    items = movies.join(catalog.select(F.col("movie_id").alias("id")), "id", "left_semi")
+    rated = _usable(spark, root).select("user_id", "movie_id").distinct()
+    top = top_unrated(users, items, rated, UV_RANK, TOP_N)
+    return top.join(catalog, "movie_id").select("user_id", "rank", "movie_id", "title", "prediction")
+
+
+HOLDOUT_CUT = "2025-01-01 00:00:00"
+
+
+def rating_holdout_predictions(spark: SparkSession, root: str) -> DataFrame:
+    """Predictions for ratings from 2025 on, from a bias model learned on earlier rows.
+
+    Training rows are usable rows (rated_at present, rating not -1) rated
+    before the cut; test rows are the later usable rows whose user and
+    movie both occur in training.  The model is ``mu + b_user + b_movie``
+    with shrinkage, clipped to the training range.
+    """
+    from quarry.operators.recommend import fit_biases
+
+    raw = read_table(spark, root, TABLE)
+    usable = raw.where(
+        F.col("user_id").isNotNull() & F.col("rating").isNotNull() & ~F.isnan("rating")
+        & F.col("rated_at").isNotNull() & (F.col("rating") != F.lit(FILL))
+    )
+    cut = F.to_utc_timestamp(F.lit(HOLDOUT_CUT).cast("timestamp"), spark.conf.get("spark.sql.session.timeZone"))
+    train = cut_lineage(usable.where(F.col("rated_at") < cut).select("user_id", "movie_id", "rating"))
+    test = usable.where(F.col("rated_at") >= cut).select("line_id", "user_id", "movie_id", "rating")
+    test = test.join(train.select("user_id").distinct(), "user_id", "left_semi").join(
+        train.select("movie_id").distinct(), "movie_id", "left_semi"
+    )
+    mu, bu, bi = fit_biases(train)
+    lo, hi = train.agg(F.min("rating"), F.max("rating")).first()
+    raw_pred = F.lit(mu) + F.coalesce("bu", F.lit(0.0)) + F.coalesce("bi", F.lit(0.0))
+    return test.join(bu, "user_id", "left").join(bi, "movie_id", "left").select(
+        "line_id", "user_id", "movie_id", "rating", F.least(F.greatest(raw_pred, F.lit(lo)), F.lit(hi)).alias("prediction")
+    )
