@@ -1,0 +1,66 @@
+"""Queries without reference SQL, checked by their stated properties on the small tables."""
+
+import os
+
+import numpy as np
+import pandas as pd
+
+from quarry.plans import baskets, friends, points, ratings, votes
+
+
+def test_heavy_hitters_and_sampled_pairs(spark, data_root):
+    root = os.path.join(data_root, "sf0.001")
+    counts = {r["item"]: r["n"] for r in baskets.basket_item_counts(spark, root).collect()}
+    total = sum(counts.values())
+    got = {r["item"]: r["n"] for r in baskets.approx_item_heavy_hitters(spark, root).collect()}
+    assert {i for i, c in counts.items() if c >= 0.01 * total} <= set(got)
+    assert all(counts[i] >= 0.009 * total and abs(n - counts[i]) <= 0.001 * total for i, n in got.items())
+    exact = {(r["item_a"], r["item_b"]): r["support"] for r in baskets.basket_pair_supports(spark, root).collect()}
+    b = baskets.basket_parse(spark, root).count()
+    pairs = {(r["item_a"], r["item_b"]): r["support"] for r in baskets.sampled_frequent_pairs(spark, root).collect()}
+    assert {p for p, s in exact.items() if s >= 1.1 * 0.01 * b} <= set(pairs)
+    assert all(exact[p] >= 0.9 * 0.01 * b and abs(s - exact[p]) <= 0.1 * exact[p] for p, s in pairs.items())
+
+
+def test_fiedler_vector_against_numpy(spark, data_root):
+    root = os.path.join(data_root, "sf0.001")
+    got = friends.friend_fiedler_vector(spark, root).toPandas().sort_values("node")
+    e = pd.read_parquet(os.path.join(root, "friend_edges.parquet"))
+    e = e[e.src != e.dst]
+    nodes = sorted(got.node)
+    idx = {v: i for i, v in enumerate(nodes)}
+    a = np.zeros((len(nodes), len(nodes)))
+    for s, d in zip(e.src, e.dst):
+        if s in idx and d in idx:
+            a[idx[s], idx[d]] = a[idx[d], idx[s]] = 1
+    w, v = np.linalg.eigh(np.diag(a.sum(1)) - a)
+    x = v[:, 1]
+    x[np.abs(x) < 1e-7] = 0
+    if x[np.nonzero(x)[0][0]] > 0:
+        x = -x
+    assert abs(got.eigenvalue.iloc[0] - w[1]) < 1e-9
+    assert np.abs(got.value.to_numpy() - x).max() < 1e-6
+
+
+def test_hits_top_scores_are_one(spark, data_root):
+    root = os.path.join(data_root, "sf0.001")
+    scores = votes.hits_hubs_authorities(spark, root).groupBy("role").max("score").collect()
+    assert all(abs(r[1] - 1.0) < 1e-12 for r in scores)
+
+
+def test_cure_sizes_cover_all_points(spark, data_root):
+    root = os.path.join(data_root, "sf0.001")
+    sizes = points.cure_cluster_sizes(spark, root).collect()
+    assert sum(r["n"] for r in sizes) == spark.read.parquet(os.path.join(root, "points.parquet")).count()
+    assert len(sizes) == points.K + 1
+
+
+def test_holdout_beats_mean_baseline(spark, data_root):
+    root = os.path.join(data_root, "sf0.01")
+    h = ratings.rating_holdout_predictions(spark, root).toPandas()
+    raw = pd.read_parquet(os.path.join(root, "ratings.parquet"))
+    train = raw[raw.user_id.notna() & raw.rating.notna() & raw.rated_at.notna() & (raw.rating != -1)
+                & (raw.rated_at < pd.Timestamp("2025-01-01", tz="UTC"))]
+    rmse = np.sqrt(((h.rating - h.prediction) ** 2).mean())
+    base = np.sqrt(((h.rating - train.rating.mean()) ** 2).mean())
+    assert len(h) > 0 and rmse <= 0.95 * base
