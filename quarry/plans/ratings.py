@@ -198,16 +198,29 @@ def run_als(
     iterations: int = ALS_ROUNDS,
     reg: float = ALS_REG,
     fill: float = FILL,
+    init: str = "ones",
 ) -> DataFrame:
-    """Job: filled-matrix ALS, resumable, writing factor tables and the RMSE per round.
+    """Job: filled-matrix ALS, writing factor tables and the RMSE per round.
 
     Outputs: ``<output_dir>/users`` and ``<output_dir>/movies`` as Parquet
     ``(id, features)``, ``<output_dir>/rmse`` as text with 4 decimals, and
-    ``<output_dir>/quarantine`` with unusable rows.
+    ``<output_dir>/quarantine`` with unusable rows.  ``init='ones'`` (the
+    original job's start) resumes after the last finished round;
+    ``init='hashed'`` starts from deterministic non-uniform factors and
+    solves the full ``rank x rank`` ridge system.
     """
     parsed = read_ratings(as_frame(spark, table))
     parsed.rejected.write.mode("overwrite").parquet(f"{output_dir}/quarantine")
     cells = latest_cells(parsed.rows)
+    if init == "hashed":
+        users, movies, history = fz.als_filled_general(cells, rank, iterations, reg, fill)
+        hist = fz.history_frame(spark, history)
+        sinks.write_rmse_history(hist, f"{output_dir}/rmse")
+        fz.as_array(users, "id", rank).write.mode("overwrite").parquet(f"{output_dir}/users")
+        fz.as_array(movies, "id", rank).write.mode("overwrite").parquet(f"{output_dir}/movies")
+        return hist
+    if init != "ones":
+        raise ValueError("init must be 'ones' or 'hashed'")
 
     def write_tables(users, movies):
         fz.expand_equal(users, rank).write.mode("overwrite").parquet(f"{output_dir}/users")

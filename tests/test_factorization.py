@@ -69,3 +69,26 @@ def test_dense_index_and_index_pairs(spark):
     assert got == {3: 0, 7: 1, 19: 2, 40: 3, 1000: 4}
     pairs = sorted((r["p"], r["q"]) for r in index_pairs(spark, 7).collect())
     assert pairs == [(p, q) for q in range(7) for p in range(q)] or pairs == sorted((p, q) for p in range(7) for q in range(p + 1, 7))
+
+
+def test_general_als_matches_dense_solve(spark):
+    rng = np.random.default_rng(4)
+    cells = [(int(u), int(m), float(rng.integers(1, 6))) for u in range(1, 7) for m in range(1, 9) if rng.random() < 0.5]
+    df = spark.createDataFrame(cells, "user_id long, movie_id long, rating double")
+    users, movies, history = fz.als_filled_general(df, rank=3, iterations=3, reg=0.05)
+    uid = sorted({c[0] for c in cells})
+    mid = sorted({c[1] for c in cells})
+    r = np.full((len(uid), len(mid)), -1.0)
+    for u, m, x in cells:
+        r[uid.index(u), mid.index(m)] = x
+    start = {row["id"]: [row[f"f{k}"] for k in range(3)] for row in fz.hashed_start(
+        spark.createDataFrame([(m,) for m in mid], "id long"), 3).collect()}
+    v = np.array([start[m] for m in mid])
+    errs = []
+    for _ in range(3):
+        u = np.linalg.solve(v.T @ v + 0.05 * len(mid) * np.eye(3), v.T @ r.T).T
+        v = np.linalg.solve(u.T @ u + 0.05 * len(uid) * np.eye(3), u.T @ r).T
+        errs.append(np.sqrt(((r - u @ v.T) ** 2).mean()))
+    assert np.allclose([e for _, e in history], errs, rtol=1e-8)
+    got = {row["id"]: [row[f"f{k}"] for k in range(3)] for row in movies.collect()}
+    assert np.allclose([got[m] for m in mid], v, rtol=1e-7, atol=1e-9)
