@@ -32,8 +32,10 @@ def read_ratings(ratings: DataFrame) -> Parsed:
         .when(F.col("rating").isNull(), "null_rating")
         .when(F.isnan("rating"), "nan_rating")
     )
+    usable = F.col("user_id").isNotNull() & F.col("rating").isNotNull() & ~F.isnan("rating")
     tagged = ratings.select("line_id", "user_id", "movie_id", "rating", reason.alias("_reason"))
-    rows = tagged.where(F.col("_reason").isNull()).select(
+    # Plain predicates on the source columns, so the scan receives them as pushed filters.
+    rows = ratings.where(usable).select(
         F.col("line_id").cast("long"),
         F.col("user_id").cast("long"),
         F.col("movie_id").cast("long"),
