@@ -1,12 +1,12 @@
 """Label cleaning and grouped averages over keyed records.
 
-Two historical jobs compute "count and mean per cleaned label" and disagree
-on dirty input.  Both are kept:
+Two variants of "count and mean per cleaned label" disagree on dirty input.
+Both are offered:
 
-* ``valid`` (the MapReduce job): delete-first cleaning, count and mean over
-  rows whose value is valid.
-* ``all`` (the Spark job): delete-last cleaning, valid sum divided by the
-  count of *all* rows, dropping labels that have no valid value.
+* ``valid``: delete-first cleaning, count and mean over rows whose value is
+  valid.
+* ``all``: delete-last cleaning, valid sum divided by the count of *all*
+  rows, dropping labels that have no valid value.
 
 Each is one scan and one hash aggregate with map-side partial aggregation;
 the keys are cleaned labels, so the shuffle carries one partial row per

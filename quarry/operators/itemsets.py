@@ -161,7 +161,7 @@ def false_candidates(candidates: DataFrame, supports: DataFrame, s: DataFrame) -
 def pcy(baskets: DataFrame, a: int, b: int, n_buckets: int, ratio: float, strict: bool = True) -> DataFrame:
     """PCY result ``(items, support)``: frequent items, then frequent candidate pairs.
 
-    ``strict=True`` keeps the original job's mixed thresholds: a singleton
+    ``strict=True`` uses PCY's classic mixed thresholds: a singleton
     needs more than ``s`` occurrences (repeats counted), a pair at least
     ``s`` baskets.  ``strict=False`` uses ``>= s`` baskets throughout.
     """

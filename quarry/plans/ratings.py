@@ -205,7 +205,7 @@ def run_als(
     Outputs: ``<output_dir>/users`` and ``<output_dir>/movies`` as Parquet
     ``(id, features)``, ``<output_dir>/rmse`` as text with 4 decimals, and
     ``<output_dir>/quarantine`` with unusable rows.  ``init='ones'`` (the
-    original job's start) resumes after the last finished round;
+    classic all-ones start) resumes after the last finished round;
     ``init='hashed'`` starts from deterministic non-uniform factors and
     solves the full ``rank x rank`` ridge system.
     """

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from quarry.functions.text import LOOSE, STRICT, clean_label
 from quarry.operators import averages
 
+# Made-up (label, page count) pairs with the kinds of dirt raw menu records carry.
 ROWS = [
     ("Dinner", "4"),
     ("[DINNER]", "2"),

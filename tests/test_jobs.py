@@ -30,6 +30,7 @@ def test_group_average_job_writes_sorted_text(spark, scratch):
 
 
 def test_pcy_and_son_jobs_write_itemsets(spark, scratch):
+    # Made-up basket lines.
     df = _lines(spark, ["1,2,3", "1,2,3", "1,2,4", "1,3,5", "2,3,4", "1,2,3,6"])
     out = os.path.join(scratch, "pcy")
     baskets.run_pcy(spark, df, out, a=1, b=1, n_buckets=7, ratio=2 / 6)
@@ -42,6 +43,7 @@ def test_pcy_and_son_jobs_write_itemsets(spark, scratch):
 
 
 def test_hits_job_resumes(spark, scratch):
+    # Made-up vote lines: a comment, tab- and space-separated edges, a malformed line.
     df = _lines(spark, ["# comment", "1\t2", "1 2", "1\t3", "2\t3", "4 3 extra", "bad line"])
     out = os.path.join(scratch, "hits")
     votes.run_hits(spark, df, out, iterations=1)
@@ -52,6 +54,7 @@ def test_hits_job_resumes(spark, scratch):
 
 
 def test_uv_and_als_jobs_write_history(spark, scratch):
+    # Made-up ratings; the last row has no user and is set aside.
     rows = [(1, 1, 10, 5.0), (2, 1, 20, 3.0), (3, 2, 10, 4.0), (4, 2, 30, 1.0), (5, 3, 20, 2.0), (6, 3, 30, 5.0),
             (7, None, 30, 5.0)]
     df = spark.createDataFrame(rows, "line_id long, user_id long, movie_id long, rating double")
