@@ -124,8 +124,8 @@ def fiedler_vector(
     Lanczos iteration with every vector kept orthogonal to the constant
     vector (the null space of ``L``).  Each step is one sparse product
     ``L q`` -- a join of the edge table with ``q`` and a ``groupBy`` sum --
-    followed by two small aggregates returning the scalars the recurrence
-    needs (``alpha`` and the mean, then ``beta`` computed directly);
+    whose table is written to the shared checkpoint folder while the scalars
+    the recurrence needs are observed in the same job;
     the tridiagonal matrix is solved on the driver.  Iteration stops when
     the residual ``beta_k |s_k|`` of the smallest Ritz value is below
     ``tol`` times the Gershgorin bound on the spectrum.  The Ritz vector is
@@ -148,6 +148,11 @@ def fiedler_vector(
     norm = math.sqrt(max(s["ss"] - n * mean * mean, 0.0))
     state = start.select("node", "degree", ((F.col("q") - F.lit(mean)) / F.lit(norm)).alias("q"), F.lit(0.0).alias("qp"))
 
+    from pyspark.sql import Observation
+
+    from quarry.session import new_run_folder
+
+    spark = nodes.sparkSession
     basis: list[DataFrame] = []
     alphas: list[float] = []
     betas: list[float] = []
@@ -157,19 +162,30 @@ def fiedler_vector(
             F.col("src").alias("node")
         ).agg(F.sum("_q").alias("_aq"))
         w = (F.col("degree") * F.col("q") - F.coalesce(F.col("_aq"), F.lit(0.0))) - F.lit(beta) * F.col("qp")
-        current = cut_lineage(state.join(aq, "node", "left").select("node", "degree", "q", "qp", w.alias("w")))
-        basis.append(current.select("node", F.lit(step).alias("step"), "q"))
-        sums = current.agg(
+        # One job per step: the step table is written to the shared folder and the
+        # scalars of the recurrence are observed while it is written.
+        observed = Observation(f"lanczos-{step}")
+        step_path = new_run_folder(spark, "lanczos-step")
+        step_rows = state.join(aq, "node", "left").select("node", "degree", "q", "qp", w.alias("w"))
+        step_rows.observe(
+            observed,
             F.sum(F.col("w") * F.col("q")).alias("wq"),
             F.sum(F.col("q") * F.col("q")).alias("qq"),
+            F.sum(F.col("w") * F.col("w")).alias("ww"),
             F.sum("w").alias("sw"),
             F.sum("q").alias("sq"),
-        ).first()
-        alpha = sums["wq"] / sums["qq"]
-        # w' = w - alpha q, then remove its mean to stay orthogonal to the constant vector.
-        mean = (sums["sw"] - alpha * sums["sq"]) / n
+        ).write.parquet(step_path)
+        sums = observed.get
+        current = spark.read.parquet(step_path)
+        basis.append(current.select("node", F.lit(step).alias("step"), "q"))
+        wq, qq, ww, sw, sq = (float(sums[k]) for k in ("wq", "qq", "ww", "sw", "sq"))
+        alpha = wq / qq
+        # w' = w - alpha q - mean: orthogonal to q and to the constant vector.  Its
+        # squared norm follows exactly from the observed sums.
+        mean = (sw - alpha * sq) / n
+        norm2 = ww + alpha * alpha * qq + n * mean * mean - 2 * alpha * wq - 2 * mean * sw + 2 * alpha * mean * sq
+        beta_next = math.sqrt(max(norm2, 0.0))
         residual_vec = F.col("w") - F.lit(alpha) * F.col("q") - F.lit(mean)
-        beta_next = math.sqrt(current.agg(F.sum(residual_vec * residual_vec)).first()[0])
         alphas.append(alpha)
         betas.append(beta_next)
         t = np.diag(alphas) + np.diag(betas[:-1], 1) + np.diag(betas[:-1], -1)
