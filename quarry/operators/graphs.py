@@ -219,11 +219,9 @@ def fiedler_vector(
 def canonical_sign(vector: DataFrame, snap: float = SNAP) -> DataFrame:
     """Snap entries below ``snap`` in magnitude to 0 and make the lowest-id non-zero entry negative."""
     snapped = vector.select("node", F.when(F.abs("value") < snap, F.lit(0.0)).otherwise(F.col("value")).alias("value"))
-    first = snapped.where(F.col("value") != 0).agg(F.min_by("value", "node").alias("_first"))
-    flip = F.when(F.col("_first") > 0, F.lit(-1.0)).otherwise(F.lit(1.0))
-    return snapped.crossJoin(F.broadcast(first)).select(
-        "node", (F.col("value") * flip + F.lit(0.0)).alias("value")
-    )
+    first = snapped.where(F.col("value") != 0).agg(F.min_by("value", "node")).first()[0]
+    flip = -1.0 if first is not None and first > 0 else 1.0
+    return snapped.select("node", (F.col("value") * F.lit(flip) + F.lit(0.0)).alias("value"))
 
 
 def spectral_bisect(edges: DataFrame, nodes: DataFrame) -> DataFrame:

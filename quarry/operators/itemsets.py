@@ -20,14 +20,14 @@ from quarry.operators.indexing import value_pairs
 from quarry.session import cut_lineage
 
 
-def basket_count(baskets: DataFrame) -> DataFrame:
-    """One row ``B``: the number of baskets."""
-    return baskets.agg(F.count(F.lit(1)).alias("B"))
+def basket_count(baskets: DataFrame) -> int:
+    """``B``, the number of baskets."""
+    return baskets.count()
 
 
-def threshold(baskets: DataFrame, ratio: float) -> DataFrame:
-    """One row ``s = ratio * B`` in double precision."""
-    return basket_count(baskets).select((F.lit(float(ratio)) * F.col("B").cast("double")).alias("s"))
+def threshold(baskets: DataFrame, ratio: float) -> float:
+    """The support threshold ``s = ratio * B``, a double product."""
+    return float(ratio) * float(basket_count(baskets))
 
 
 def item_occurrences(baskets: DataFrame) -> DataFrame:
@@ -35,10 +35,10 @@ def item_occurrences(baskets: DataFrame) -> DataFrame:
     return baskets.select(F.explode("items").alias("item")).groupBy("item").agg(F.count(F.lit(1)).alias("n"))
 
 
-def frequent_items(baskets: DataFrame, s: DataFrame, strict: bool = True) -> DataFrame:
+def frequent_items(baskets: DataFrame, s: float, strict: bool = True) -> DataFrame:
     """Items whose occurrence count exceeds ``s`` (``>`` when strict, else ``>=``)."""
-    counts = item_occurrences(baskets).crossJoin(F.broadcast(s))
-    keep = F.col("n") > F.col("s") if strict else F.col("n") >= F.col("s")
+    counts = item_occurrences(baskets)
+    keep = F.col("n") > F.lit(s) if strict else F.col("n") >= F.lit(s)
     return counts.where(keep).select("item", "n")
 
 
@@ -63,7 +63,7 @@ def bucket_of(a: int, b: int, n_buckets: int):
     return F.pmod(F.lit(a) * F.col("item_a") + F.lit(b) * F.col("item_b"), F.lit(n_buckets))
 
 
-def pair_buckets(baskets: DataFrame, a: int, b: int, n_buckets: int, s: DataFrame) -> DataFrame:
+def pair_buckets(baskets: DataFrame, a: int, b: int, n_buckets: int, s: float) -> DataFrame:
     """``(bucket, n, frequent)`` for every bucket ``0..N-1``, empty ones included.
 
     Every pair occurrence in a basket, frequent items or not, adds one.  The
@@ -80,8 +80,7 @@ def pair_buckets(baskets: DataFrame, a: int, b: int, n_buckets: int, s: DataFram
     return (
         every.join(counts, "bucket", "left")
         .select("bucket", F.coalesce("n", F.lit(0)).cast("long").alias("n"))
-        .crossJoin(F.broadcast(s))
-        .select("bucket", "n", (F.col("n") >= F.col("s")).alias("frequent"))
+        .select("bucket", "n", (F.col("n") >= F.lit(s)).alias("frequent"))
     )
 
 
@@ -147,13 +146,12 @@ def candidate_supports(baskets: DataFrame, freq_items: DataFrame, buckets: DataF
     return pairs.groupBy("item_a", "item_b").agg(F.count(F.lit(1)).alias("support"))
 
 
-def false_candidates(candidates: DataFrame, supports: DataFrame, s: DataFrame) -> DataFrame:
+def false_candidates(candidates: DataFrame, supports: DataFrame, s: float) -> DataFrame:
     """Candidates whose support is below ``s``, zero support included."""
     return (
         candidates.join(supports, ["item_a", "item_b"], "left")
         .select("item_a", "item_b", F.coalesce("support", F.lit(0)).cast("long").alias("support"))
-        .crossJoin(F.broadcast(s))
-        .where(F.col("support") < F.col("s"))
+        .where(F.col("support") < F.lit(s))
         .select("item_a", "item_b", "support")
     )
 
@@ -175,7 +173,7 @@ def pcy(baskets: DataFrame, a: int, b: int, n_buckets: int, ratio: float, strict
         singles = freq.select(F.array("item").alias("items"), F.col("n").alias("support"))
     buckets = pair_buckets(baskets, a, b, n_buckets, s)
     supports = candidate_supports(baskets, freq, buckets, a, b, n_buckets)
-    pairs = supports.crossJoin(F.broadcast(s)).where(F.col("support") >= F.col("s"))
+    pairs = supports.where(F.col("support") >= F.lit(s))
     pairs = pairs.select(F.array("item_a", "item_b").alias("items"), "support")
     return singles.unionByName(pairs)
 
@@ -184,7 +182,11 @@ def pcy(baskets: DataFrame, a: int, b: int, n_buckets: int, ratio: float, strict
 
 
 def _support_filter(counts: DataFrame, thresholds: DataFrame, by: list[str]) -> DataFrame:
-    joined = counts.join(F.broadcast(thresholds), by) if by else counts.crossJoin(F.broadcast(thresholds))
+    if not by:
+        s = thresholds.first()["s"]
+        return counts.where(F.col("support") >= F.lit(s))
+    # One threshold row per group, joined on the group key.
+    joined = counts.join(F.broadcast(thresholds), by)
     return joined.where(F.col("support") >= F.col("s")).drop("s")
 
 
@@ -284,9 +286,7 @@ def son(baskets: DataFrame, ratio: float, chunks: int = 2) -> DataFrame:
     candidates = cut_lineage(son_candidates(baskets, ratio, chunks))
     supports = itemset_supports(baskets, candidates)
     s = threshold(baskets, ratio)
-    return supports.crossJoin(F.broadcast(s)).select(
-        "items", "support", (F.col("support") >= F.col("s")).alias("frequent")
-    )
+    return supports.select("items", "support", (F.col("support") >= F.lit(s)).alias("frequent"))
 
 
 def frequent_itemsets(baskets: DataFrame, ratio: float, method: str = "son", chunks: int = 2) -> DataFrame:

@@ -53,8 +53,8 @@ def degrees(edges: DataFrame) -> DataFrame:
 
 
 def _normalized(sums: DataFrame) -> DataFrame:
-    top = sums.agg(F.max("score").alias("_top"))
-    return sums.crossJoin(F.broadcast(top)).select("node", (F.col("score") / F.col("_top")).alias("score"))
+    top = sums.agg(F.max("score")).first()[0]
+    return sums.select("node", (F.col("score") / F.lit(top)).alias("score"))
 
 
 def authority_step(edges: DataFrame, hubs: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarry.operators.itemsets import basket_pairs, threshold
+from quarry.operators.itemsets import basket_pairs
 from quarry.session import cut_lineage
 
 
@@ -50,11 +50,11 @@ def heavy_hitters(baskets: DataFrame, share: float = 0.01, tolerance: float = 0.
     """
     capacity = int(math.ceil(2.0 / tolerance))
     occurrences = baskets.select(F.explode("items").alias("item"))
-    total = occurrences.agg(F.count(F.lit(1)).alias("T"))
+    total = occurrences.count()
     summaries = occurrences.mapInPandas(_misra_gries_partitions(capacity), "item long, n long")
     merged = summaries.groupBy("item").agg(F.sum("n").alias("n"))
-    cut = F.lit(share - tolerance / 2.0) * F.col("T").cast("double")
-    return merged.crossJoin(F.broadcast(total)).where(F.col("n") >= cut).select("item", F.col("n").cast("long"))
+    cut = F.lit((share - tolerance / 2.0) * float(total))
+    return merged.where(F.col("n") >= cut).select("item", F.col("n").cast("long"))
 
 
 def sampled_frequent_pairs(
@@ -89,11 +89,9 @@ def sampled_frequent_pairs(
         .groupBy("item_a", "item_b")
         .agg(F.count(F.lit(1)).alias("support"))
     )
-    s = threshold(baskets, ratio)
-    return (
-        exact.crossJoin(F.broadcast(s))
-        .where(F.col("support") >= F.col("s"))
-        .select("item_a", "item_b", F.col("support").cast("double").alias("support"))
+    s = float(ratio) * float(b)
+    return exact.where(F.col("support") >= F.lit(s)).select(
+        "item_a", "item_b", F.col("support").cast("double").alias("support")
     )
 
 

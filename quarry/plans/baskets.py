@@ -54,7 +54,7 @@ def basket_pair_supports(spark: SparkSession, root: str) -> DataFrame:
 
 def _pcy_parts(spark: SparkSession, root: str):
     baskets = _baskets(spark, root)
-    s = cut_lineage(its.threshold(baskets, RATIO))
+    s = its.threshold(baskets, RATIO)
     freq = its.frequent_items(baskets, s, strict=True)
     buckets = its.pair_buckets(baskets, HASH_A, HASH_B, N_BUCKETS, s)
     return baskets, s, freq, buckets
@@ -145,7 +145,7 @@ def run_pcy(
     """
     parsed = read_baskets(as_frame(spark, table))
     baskets = cut_lineage(parsed.rows)
-    s = cut_lineage(its.threshold(baskets, ratio))
+    s = its.threshold(baskets, ratio)
     freq = cut_lineage(its.frequent_items(baskets, s, strict=True))
     buckets = cut_lineage(its.pair_buckets(baskets, a, b, n_buckets, s))
     result = its.pcy(baskets, a, b, n_buckets, ratio, strict=True)

@@ -37,7 +37,7 @@ def test_frequent_itemsets_example(spark):
 
 def test_bucket_counts_and_rate(spark):
     b = _baskets(spark, BASKETS)
-    s = spark.createDataFrame([(2.0,)], "s double")
+    s = 2.0
     buckets = its.pair_buckets(b, 1, 1, 7, s)
     assert [r["n"] for r in buckets.orderBy("bucket").collect()] == [2, 2, 1, 4, 4, 5, 3]
     assert its.frequent_bucket_rate(buckets, 7).first()["rate"] == 0.857
@@ -52,7 +52,7 @@ def test_pcy_example_loses_item_four(spark):
 def test_pcy_candidates_pruned_and_false(spark):
     rows = [[1, 2]] * 3 + [[3, 4]] * 3 + [[1, 3]]
     b = _baskets(spark, rows)
-    s = spark.createDataFrame([(2.0,)], "s double")
+    s = 2.0
     freq = its.frequent_items(b, s)
     buckets = its.pair_buckets(b, 1, 1, 3, s)
     assert [r["n"] for r in buckets.orderBy("bucket").collect()] == [3, 4, 0]
