@@ -5,8 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pyspark.sql.types import ArrayType, LongType, StructField, StructType
+
 from quarry.functions.text import ascii_integer
-from quarry.sources.menu import Parsed
+from quarry.sources.menu import Parsed, conform
+
+# Schema of a parsed basket: its line position and the items in line order.
+BASKET_SCHEMA = StructType(
+    [StructField("basket_id", LongType(), False), StructField("items", ArrayType(LongType()), False)]
+)
 
 # ASCII whitespace trimmed from each token.
 TOKEN_SPACE = r"^[ \t\n\r\x0b\x0c]+|[ \t\n\r\x0b\x0c]+$"
@@ -33,8 +40,11 @@ def read_baskets(lines: DataFrame, distinct: bool = False) -> Parsed:
         F.filter("_raw", lambda x: x.isNotNull()).alias("items"),
         F.size("_raw").alias("_n_tokens"),
     )
-    rows = parsed.where(F.size("items") > 0).select(
-        "basket_id", (F.array_distinct("items") if distinct else F.col("items")).alias("items")
+    rows = conform(
+        parsed.where(F.size("items") > 0).select(
+            "basket_id", (F.array_distinct("items") if distinct else F.col("items")).alias("items")
+        ),
+        BASKET_SCHEMA,
     )
     rejected = parsed.where((F.size("items") == 0) | (F.size("items") < F.col("_n_tokens"))).select(
         F.col("basket_id").alias("line_id"),

@@ -21,6 +21,11 @@ LABEL_FIELD = 3
 VALUE_FIELD = 18
 
 
+def conform(df: DataFrame, schema: StructType) -> DataFrame:
+    """Select the declared columns of ``schema`` in order, cast to their declared types."""
+    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+
+
 class Parsed(NamedTuple):
     """Rows a reader accepts, and the rows it sets aside with a reason."""
 
@@ -52,6 +57,7 @@ def read_keyed_values(
         F.get(F.col("f"), key_index).alias("label"),
         F.get(F.col("f"), value_index).alias("value"),
     )
+    rows = conform(rows, KEYED_VALUE_SCHEMA)
     rejected = fields.where(~ok).select(
         F.col("line_id").cast("long").alias("line_id"),
         F.lit("short").alias("reason"),

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
-from quarry.sources.menu import Parsed
+from quarry.sources.menu import Parsed, conform
 
 # Schema of a usable rating row.
 RATING_SCHEMA = StructType(
@@ -35,12 +35,7 @@ def read_ratings(ratings: DataFrame) -> Parsed:
     usable = F.col("user_id").isNotNull() & F.col("rating").isNotNull() & ~F.isnan("rating")
     tagged = ratings.select("line_id", "user_id", "movie_id", "rating", reason.alias("_reason"))
     # Plain predicates on the source columns, so the scan receives them as pushed filters.
-    rows = ratings.where(usable).select(
-        F.col("line_id").cast("long"),
-        F.col("user_id").cast("long"),
-        F.col("movie_id").cast("long"),
-        F.col("rating").cast("double"),
-    )
+    rows = conform(ratings.where(usable), RATING_SCHEMA)
     rejected = tagged.where(F.col("_reason").isNotNull()).select("line_id", F.col("_reason").alias("reason"))
     return Parsed(rows, rejected)
 

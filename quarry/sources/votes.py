@@ -5,8 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pyspark.sql.types import LongType, StructField, StructType
+
 from quarry.functions.text import signed_ascii_integer
-from quarry.sources.menu import Parsed
+from quarry.sources.menu import Parsed, conform
+
+# Schema of a parsed vote: its line position, the voter and the candidate.
+EDGE_SCHEMA = StructType(
+    [StructField("line_id", LongType(), False), StructField("src", LongType(), False), StructField("dst", LongType(), False)]
+)
 
 
 def parse_edge_lines(lines: DataFrame) -> DataFrame:
@@ -32,6 +39,6 @@ def read_edges(lines: DataFrame) -> Parsed:
     as ``malformed``.  Further tokens are ignored.
     """
     kinds = parse_edge_lines(lines)
-    rows = kinds.where(F.col("kind") == "edge").select("line_id", "src", "dst")
+    rows = conform(kinds.where(F.col("kind") == "edge"), EDGE_SCHEMA)
     rejected = kinds.where(F.col("kind") == "malformed").select("line_id", F.col("kind").alias("reason"))
     return Parsed(rows, rejected)
