@@ -403,7 +403,8 @@ def uv_top_recommendations(spark: SparkSession, root: str) -> DataFrame:
     return top.join(catalog, "movie_id").select("user_id", "rank", "movie_id", "title", "prediction")
 
 
-HOLDOUT_CUT = "2025-01-01 00:00:00"
+# The train / test cut, 2025-01-01 00:00 UTC, as seconds since the epoch (independent of the session time zone).
+HOLDOUT_CUT_EPOCH = 1735689600
 
 
 def rating_holdout_predictions(spark: SparkSession, root: str) -> DataFrame:
@@ -421,7 +422,7 @@ def rating_holdout_predictions(spark: SparkSession, root: str) -> DataFrame:
         F.col("user_id").isNotNull() & F.col("rating").isNotNull() & ~F.isnan("rating")
         & F.col("rated_at").isNotNull() & (F.col("rating") != F.lit(FILL))
     )
-    cut = F.to_utc_timestamp(F.lit(HOLDOUT_CUT).cast("timestamp"), spark.conf.get("spark.sql.session.timeZone"))
+    cut = F.timestamp_seconds(F.lit(HOLDOUT_CUT_EPOCH))
     train = cut_lineage(usable.where(F.col("rated_at") < cut).select("user_id", "movie_id", "rating"))
     test = usable.where(F.col("rated_at") >= cut).select("line_id", "user_id", "movie_id", "rating")
     test = test.join(train.select("user_id").distinct(), "user_id", "left_semi").join(
