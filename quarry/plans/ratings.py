@@ -434,3 +434,17 @@ def rating_holdout_predictions(spark: SparkSession, root: str) -> DataFrame:
     return test.join(bu, "user_id", "left").join(bi, "movie_id", "left").select(
         "line_id", "user_id", "movie_id", "rating", F.least(F.greatest(raw_pred, F.lit(lo)), F.lit(hi)).alias("prediction")
     )
+
+
+HASHED_RANK = 10
+
+
+def als_hashed_start_factorization(spark: SparkSession, root: str) -> DataFrame:
+    """RMSE per round of filled-matrix ALS from a hashed non-uniform start, rank 10.
+
+    Same cells, fill value, regularization and update order as the all-ones
+    job, but the start separates the factor columns, so every rank
+    dimension is fitted and the full ``rank x rank`` ridge system is solved.
+    """
+    _, _, history = fz.als_filled_general(_cells(spark, root), HASHED_RANK, ALS_ROUNDS, ALS_REG, FILL)
+    return fz.history_frame(spark, history)

@@ -64,3 +64,27 @@ def test_holdout_beats_mean_baseline(spark, data_root):
     rmse = np.sqrt(((h.rating - h.prediction) ** 2).mean())
     base = np.sqrt(((h.rating - train.rating.mean()) ** 2).mean())
     assert len(h) > 0 and rmse <= 0.95 * base
+
+
+def test_hashed_start_als_matches_dense_solve(spark, data_root):
+    from quarry.operators import factorization as fz
+
+    root = os.path.join(data_root, "sf0.001")
+    got = [r["rmse"] for r in ratings.als_hashed_start_factorization(spark, root).orderBy("iteration").collect()]
+    cells = ratings.rating_latest_cells(spark, root).toPandas()
+    users = sorted(cells.user_id.unique())
+    movies = sorted(cells.movie_id.unique())
+    r = np.full((len(users), len(movies)), -1.0)
+    ui = {u: i for i, u in enumerate(users)}
+    mi = {m: i for i, m in enumerate(movies)}
+    for u, m, x in zip(cells.user_id, cells.movie_id, cells.rating):
+        r[ui[u], mi[m]] = x
+    rank = ratings.HASHED_RANK
+    start = fz.hashed_start(spark.createDataFrame([(int(m),) for m in movies], "id long"), rank).toPandas()
+    v = start.set_index("id").loc[movies, [f"f{k}" for k in range(rank)]].to_numpy()
+    want = []
+    for _ in range(ratings.ALS_ROUNDS):
+        u = np.linalg.solve(v.T @ v + ratings.ALS_REG * len(movies) * np.eye(rank), v.T @ r.T).T
+        v = np.linalg.solve(u.T @ u + ratings.ALS_REG * len(users) * np.eye(rank), u.T @ r).T
+        want.append(np.sqrt(((r - u @ v.T) ** 2).mean()))
+    assert np.allclose(got, want, rtol=1e-7)
