@@ -86,3 +86,17 @@ def test_communities_and_cure_jobs(spark, scratch):
     assert lines[0] == "0.0,0.0,0" and lines[-1] == ","
     assert len(_text(spark, f"{cure}/representatives")) == 4
     assert spark.read.parquet(f"{cure}/quarantine").where(F.col("reason") == "null").count() == 1
+
+
+def test_text_lines_keep_file_order(spark, scratch):
+    from quarry.sources.tables import read_text_lines
+
+    folder = os.path.join(scratch, "lines")
+    os.makedirs(folder)
+    # Made-up text files; the second sorts after the first by name.
+    with open(os.path.join(folder, "a.txt"), "w") as fh:
+        fh.write("first\nsecond\n\nsecond\n")
+    with open(os.path.join(folder, "b.txt"), "w") as fh:
+        fh.write("third\n")
+    got = [(r["line_id"], r["line"]) for r in read_text_lines(spark, folder).orderBy("line_id").collect()]
+    assert got == [(0, "first"), (1, "second"), (2, ""), (3, "second"), (4, "third")]
