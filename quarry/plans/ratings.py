@@ -199,6 +199,7 @@ def run_als(
     reg: float = ALS_REG,
     fill: float = FILL,
     init: str = "ones",
+    shape: tuple[int, int] | None = None,
 ) -> DataFrame:
     """Job: filled-matrix ALS, writing factor tables and the RMSE per round.
 
@@ -207,7 +208,9 @@ def run_als(
     ``<output_dir>/quarantine`` with unusable rows.  ``init='ones'`` (the
     classic all-ones start) resumes after the last finished round;
     ``init='hashed'`` starts from deterministic non-uniform factors and
-    solves the full ``rank x rank`` ridge system.
+    solves the full ``rank x rank`` ridge system.  ``shape = (users,
+    movies)`` declares a larger matrix whose extra rows and columns hold
+    only the fill value.
     """
     parsed = read_ratings(as_frame(spark, table))
     parsed.rejected.write.mode("overwrite").parquet(f"{output_dir}/quarantine")
@@ -228,7 +231,9 @@ def run_als(
 
     return _resumable_factorization(
         spark, output_dir, iterations,
-        lambda start, on_round: fz.als_filled(cells, rank, iterations, reg, fill, start=start, on_round=on_round),
+        lambda start, on_round: fz.als_filled(
+            cells, rank, iterations, reg, fill, start=start, on_round=on_round, shape=shape
+        ),
         write_tables,
     )
 

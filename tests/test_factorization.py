@@ -92,3 +92,20 @@ def test_general_als_matches_dense_solve(spark):
     assert np.allclose([e for _, e in history], errs, rtol=1e-8)
     got = {row["id"]: [row[f"f{k}"] for k in range(3)] for row in movies.collect()}
     assert np.allclose([got[m] for m in mid], v, rtol=1e-7, atol=1e-9)
+
+
+def test_filled_als_with_declared_shape(spark):
+    df = _cells(spark)
+    r = np.full((5, 4), -1.0)
+    users, movies = [1, 2, 3], [10, 20, 30]
+    for u, m, x in CELLS:
+        r[users.index(u), movies.index(m)] = x
+    rank, reg = 2, 0.01
+    v = np.ones((4, rank))
+    errs = []
+    for _ in range(2):
+        u = np.linalg.solve(v.T @ v + reg * 4 * np.eye(rank), v.T @ r.T).T
+        v = np.linalg.solve(u.T @ u + reg * 5 * np.eye(rank), u.T @ r).T
+        errs.append(np.sqrt(((r - u @ v.T) ** 2).mean()))
+    _, _, history = fz.als_filled(df, rank=rank, iterations=2, reg=reg, shape=(5, 4))
+    assert np.allclose([e for _, e in history], errs, rtol=1e-9)
