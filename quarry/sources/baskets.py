@@ -19,7 +19,7 @@ BASKET_SCHEMA = StructType(
 TOKEN_SPACE = r"^[ \t\n\r\x0b\x0c]+|[ \t\n\r\x0b\x0c]+$"
 
 
-def read_baskets(lines: DataFrame, distinct: bool = False) -> Parsed:
+def read_baskets(lines: DataFrame, distinct: bool = False, on_malformed: str = "drop") -> Parsed:
     """Turn ``(line_id, line)`` rows into ``(basket_id, items array<bigint>)``.
 
     Each line is split at every comma and each token trimmed; tokens of ASCII
@@ -50,4 +50,4 @@ def read_baskets(lines: DataFrame, distinct: bool = False) -> Parsed:
         F.col("basket_id").alias("line_id"),
         F.when(F.size("items") == 0, "no_item").otherwise("dropped_tokens").alias("reason"),
     )
-    return Parsed(rows, rejected)
+    return Parsed(rows, rejected).checked(on_malformed)

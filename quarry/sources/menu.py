@@ -32,6 +32,17 @@ class Parsed(NamedTuple):
     rows: DataFrame
     rejected: DataFrame
 
+    def checked(self, on_malformed: str = "drop") -> "Parsed":
+        """``'drop'`` keeps set-aside rows apart; ``'fail'`` raises if there are any."""
+        if on_malformed == "drop":
+            return self
+        if on_malformed == "fail":
+            bad = self.rejected.limit(5).collect()
+            if bad:
+                raise ValueError(f"malformed input rows, for example {[tuple(r) for r in bad]}")
+            return self
+        raise ValueError("on_malformed must be 'drop' or 'fail'")
+
 
 def split_fields(line_col: str = "line"):
     """Split at every comma, keeping empty fields (trailing ones too) and ignoring quotes."""
@@ -42,6 +53,7 @@ def read_keyed_values(
     lines: DataFrame,
     key_index: int = LABEL_FIELD,
     value_index: int = VALUE_FIELD,
+    on_malformed: str = "drop",
 ) -> Parsed:
     """Turn ``(line_id, line)`` rows into ``(line_id, label, value)``.
 
@@ -62,4 +74,4 @@ def read_keyed_values(
         F.col("line_id").cast("long").alias("line_id"),
         F.lit("short").alias("reason"),
     )
-    return Parsed(rows, rejected)
+    return Parsed(rows, rejected).checked(on_malformed)

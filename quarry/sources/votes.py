@@ -31,7 +31,7 @@ def parse_edge_lines(lines: DataFrame) -> DataFrame:
     return lines.select(F.col("line_id").cast("long").alias("line_id"), kind.alias("kind"), src.alias("src"), dst.alias("dst"))
 
 
-def read_edges(lines: DataFrame) -> Parsed:
+def read_edges(lines: DataFrame, on_malformed: str = "drop") -> Parsed:
     """Directed edges ``(line_id, src, dst)`` from raw lines.
 
     Blank and ``#`` lines are skipped; a line whose first two
@@ -41,4 +41,4 @@ def read_edges(lines: DataFrame) -> Parsed:
     kinds = parse_edge_lines(lines)
     rows = conform(kinds.where(F.col("kind") == "edge"), EDGE_SCHEMA)
     rejected = kinds.where(F.col("kind") == "malformed").select("line_id", F.col("kind").alias("reason"))
-    return Parsed(rows, rejected)
+    return Parsed(rows, rejected).checked(on_malformed)

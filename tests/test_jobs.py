@@ -100,3 +100,14 @@ def test_text_lines_keep_file_order(spark, scratch):
         fh.write("third\n")
     got = [(r["line_id"], r["line"]) for r in read_text_lines(spark, folder).orderBy("line_id").collect()]
     assert got == [(0, "first"), (1, "second"), (2, ""), (3, "second"), (4, "third")]
+
+
+def test_readers_can_fail_on_malformed_lines(spark):
+    import pytest
+
+    from quarry.sources.votes import read_edges
+
+    df = _lines(spark, ["1 2", "x y"])
+    assert read_edges(df).rows.count() == 1
+    with pytest.raises(ValueError):
+        read_edges(df, on_malformed="fail")
