@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm.exact import exact_copies
+from quarry.llm.fingerprints import compared_fingerprints
 from quarry.llm.secrets import KINDS, find_secrets, span_list
 from quarry.sources.tables import read_table
 
@@ -31,3 +32,8 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
         span_list(F.col("spans")).alias("spans"),
         count("random").alias("n_random"),
     )
+
+
+def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprints of every document and of an edited copy, with their likeness."""
+    return compared_fingerprints(read_table(spark, folder, "documents"))
