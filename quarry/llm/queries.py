@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from quarry.llm.exact import exact_copies
 from quarry.llm.fingerprints import compared_fingerprints
+from quarry.llm.near import near_copies
 from quarry.llm.secrets import KINDS, find_secrets, span_list
 from quarry.sources.tables import read_table
 
@@ -37,3 +38,8 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
 def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprints of every document and of an edited copy, with their likeness."""
     return compared_fingerprints(read_table(spark, folder, "documents"))
+
+
+def near_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with its group of near copies, by shingles of four words."""
+    return near_copies(read_table(spark, folder, "documents"), size=4, percent=80)
