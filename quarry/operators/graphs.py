@@ -11,7 +11,7 @@ from __future__ import annotations
 import math
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from quarry.session import cut_lineage
@@ -70,27 +70,28 @@ def connected_components(edges: DataFrame, nodes: DataFrame, max_rounds: int = 2
     Minimum-label propagation with pointer jumping: each round a node takes
     the smallest label among itself and its neighbours, then the label of
     its label.  Labels only decrease and always name a node of the same
-    component, so the process ends with the component minimum; the sum of
-    labels stops falling exactly when nothing changes.
+    component, so the process ends with the component minimum.  The number
+    of labels that change is observed while a round is written; the first
+    round without a change is the last.
     """
     links = cut_lineage(both_directions(edges))
     labels = cut_lineage(nodes.select("node", F.col("node").alias("component")))
-    total = labels.agg(F.sum(F.col("component").cast("double"))).first()[0]
     for _ in range(max_rounds):
         lowest = links.join(labels.select(F.col("node").alias("dst"), F.col("component").alias("_c")), "dst").groupBy(
             F.col("src").alias("node")
         ).agg(F.min("_c").alias("_m"))
         step = labels.join(lowest, "node", "left").select(
-            "node", F.least("component", F.coalesce("_m", "component")).alias("component")
+            "node", F.col("component").alias("_old"), F.least("component", F.coalesce("_m", "component")).alias("component")
         )
         jumped = step.join(
             step.select(F.col("node").alias("component"), F.col("component").alias("_cc")), "component", "left"
-        ).select("node", F.coalesce("_cc", "component").alias("component"))
-        labels = cut_lineage(jumped)
-        new_total = labels.agg(F.sum(F.col("component").cast("double"))).first()[0]
-        if new_total == total:
+        ).select("node", "_old", F.coalesce("_cc", "component").alias("component"))
+        changes = Observation()
+        labels = cut_lineage(
+            jumped.observe(changes, F.count_if(F.col("component") != F.col("_old")).alias("n")).select("node", "component")
+        )
+        if not changes.get["n"]:
             return labels
-        total = new_total
     raise RuntimeError("connected components did not converge")
 
 
@@ -148,8 +149,6 @@ def fiedler_vector(
     norm = math.sqrt(max(s["ss"] - n * mean * mean, 0.0))
     state = start.select("node", "degree", ((F.col("q") - F.lit(mean)) / F.lit(norm)).alias("q"), F.lit(0.0).alias("qp"))
 
-    from pyspark.sql import Observation
-
     from quarry.session import new_run_folder
 
     spark = nodes.sparkSession

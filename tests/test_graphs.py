@@ -74,3 +74,11 @@ def test_without_top_degree_keeps_isolated_nodes(spark):
     edges, nodes = graphs.simple_edges(raw), graphs.graph_nodes(raw)
     got = {(r["src"], r["dst"]) for r in graphs.without_top_degree(edges, nodes, 1).collect()}
     assert got == {(2, 3), (4, 4), (5, 5)}
+
+
+def test_components_of_a_long_path_with_large_ids(spark):
+    base = 10**17
+    edges = spark.createDataFrame([(base + i, base + i + 1) for i in range(12)] + [(5, 6)], "src long, dst long")
+    labels = graphs.connected_components(edges, graphs.graph_nodes(edges))
+    got = {r["node"]: r["component"] for r in labels.collect()}
+    assert got == {**{base + i: base for i in range(13)}, 5: 5, 6: 5}
