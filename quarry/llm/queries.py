@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.llm import language
 from quarry.llm.exact import exact_copies
 from quarry.llm.fingerprints import compared_fingerprints
 from quarry.llm.near import near_copies
+from quarry.llm.packing import packed, token_pieces
+from quarry.llm.samples import id_remainder
 from quarry.llm.secrets import KINDS, find_secrets, span_list
 from quarry.sources.tables import read_table
 
@@ -43,3 +48,19 @@ def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
 def near_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with its group of near copies, by shingles of four words."""
     return near_copies(read_table(spark, folder, "documents"), size=4, percent=80)
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents as token ids, cut and packed into sequences of 4096; ids as checksums."""
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    pieces = token_pieces(read_table(spark, folder, "documents"), tokenizer)
+    return packed(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, learned from three quarters of them."""
+    docs = read_table(spark, folder, "documents")
+    held_out = id_remainder(4) == 2
+    model = language.train(docs.where(~held_out))
+    found = docs.select("doc_id", held_out.alias("held_out"), language.detected(F.col("text"), model).alias("found"))
+    return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score", "found.rejected")
