@@ -12,6 +12,7 @@ import os
 import re
 from collections.abc import Iterator
 from functools import cache
+from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
@@ -24,39 +25,63 @@ SEQUENCE = 4096
 OPEN_SEQUENCES = 8192
 END_ID = 1
 # Words whose ids a worker remembers.
-REMEMBERED = 400_000
+REMEMBERED = 1_000_000
 
 # These count as white space when Python splits words, but not for the tokenizer.
 _SEPARATORS = re.compile("[\x1c-\x1f]")
+# Letters and then ASCII signs, apart from those that can join with letters: ' and <.
+_WORD = re.compile(r"([^\W\d_]+)([!-&(-/:;=-@\[-`{-~]*)")
+
+# Capitals whose lower case depends on the word or is two characters.
+_ODD_CASE = re.compile("[\u0130\u03a3]")
 
 
 class WordIds:
-    """Token ids of texts, for tokenizers that drop white space and never join words.
+    """Token ids of texts, for byte-level tokenizers that fold case and split at white space and
+    between letters and signs.
 
-    Each distinct word is tokenised once and remembered as little-endian 32-bit ids.
+    Each distinct word is tokenised once and remembered as little-endian 32-bit ids.  Words of
+    letters and trailing signs share the ids of their letters, which skip the tokenizer's own
+    splitting and normalisation.
     """
 
     def __init__(self, definition: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, pre_tokenizers
 
         self.tokenizer = Tokenizer.from_str(definition)
+        self.letters = Tokenizer(self.tokenizer.model)
+        self.letters.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
         self.known: dict[str, bytes] = {}
-
-    def _ids(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
+        self.parts: dict[str, bytes] = {"": b""}
+
+    def _learn(self, words: set[str]) -> None:
+        split, whole, letters = {}, set(), set()
+        for word in words:
+            match = _WORD.fullmatch(word)
+            if match and match[1].isalpha() and is_normalized("NFC", word) and not _ODD_CASE.search(word):
+                split[word] = match[1].lower(), match[2]
+                letters.add(split[word][0])
+                whole.add(match[2])
+            else:
+                whole.add(word)
+        for tokenizer, texts in ((self.letters, letters), (self.tokenizer, whole)):
+            new = [t for t in texts if t not in self.parts]
+            for text, found in zip(new, tokenizer.encode_batch(new, add_special_tokens=False), strict=True):
+                self.parts[text] = np.array(found.ids, "<u4").tobytes()
+        for word in words:
+            letters_ids, signs = split.get(word, (word, ""))
+            self.known[word] = self.parts[letters_ids] + self.parts[signs]
 
     def encode(self, text: str) -> bytes:
         if _SEPARATORS.search(text):
-            return self._ids([text])[0]
+            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
         words = text.split()
-        known = self.known
-        if new := list({w for w in words if w not in known}):
-            if len(known) + len(new) > REMEMBERED:
-                known.clear()
-                new = list(set(words))
-            known.update(zip(new, self._ids(new), strict=True))
-        return b"".join(map(known.__getitem__, words))
+        if new := {w for w in words if w not in self.known}:
+            if len(self.known) + len(new) > REMEMBERED:
+                self.known, self.parts, new = {}, {"": b""}, set(words)
+            self._learn(new)
+        return b"".join(map(self.known.__getitem__, words))
 
 
 @cache

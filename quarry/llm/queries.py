@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import language
+from quarry.llm import language, quality, toxicity
 from quarry.llm.exact import exact_copies
 from quarry.llm.fingerprints import compared_fingerprints
 from quarry.llm.near import near_copies
@@ -64,3 +64,21 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     model = language.train(docs.where(~held_out))
     found = docs.select("doc_id", held_out.alias("held_out"), language.detected(F.col("text"), model).alias("found"))
     return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score", "found.rejected")
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """The toxicity of every document, learned from two thirds of the labelled ones."""
+    docs, held_out = read_table(spark, folder, "documents"), id_remainder(3) == 1
+    labels = read_table(spark, folder, "labels").where(~held_out).select("doc_id", F.col("toxic").alias("label"))
+    score = toxicity.toxicity(F.col("text"), toxicity.train(docs, labels))
+    scored = docs.select("doc_id", held_out.alias("held_out"), score.alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.7).cast("int"))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """The quality of every document, learned from four fifths of the labelled ones."""
+    docs, held_out = read_table(spark, folder, "documents"), id_remainder(5) == 0
+    labels = read_table(spark, folder, "labels").where(~held_out).select("doc_id", F.col("quality").alias("label"))
+    score = quality.quality(F.col("text"), quality.train(docs, labels))
+    scored = docs.select("doc_id", held_out.alias("held_out"), score.alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -34,3 +35,20 @@ def labelled_texts(docs: DataFrame, labels: DataFrame, size: int) -> tuple[list[
     total = sum(counts.values())
     rows = sorted((r["doc_id"], r["text"]) for r in texts.collect())
     return [(text, label_of[i]) for i, text in rows], {k: n / total for k, n in counts.items()}
+
+
+def fitted_curve(values: np.ndarray, positive: np.ndarray, share: float) -> tuple[np.ndarray, float]:
+    """Slopes and offset of the logistic curve that turns rows of ``values`` into probabilities.
+
+    The rows are weighted so that the curve holds for a table with a ``share`` of positive rows.
+    """
+    x = np.column_stack((values, np.ones(len(values))))
+    weight = np.where(positive, share / positive.mean(), (1 - share) / (1 - positive.mean()))
+    # Softened targets keep the curve finite where the labels are separable.
+    target = np.where(positive, 1 - 1 / (positive.sum() + 2), 1 / ((~positive).sum() + 2))
+    line = np.zeros(x.shape[1])
+    for _ in range(50):
+        p = 1 / (1 + np.exp(-np.clip(x @ line, -30, 30)))
+        hessian = (x * (weight * p * (1 - p))[:, None]).T @ x + 1e-6 * np.eye(len(line))
+        line += np.clip(np.linalg.solve(hessian, x.T @ (weight * (target - p)) - 1e-6 * line), -5, 5)
+    return line[:-1], float(line[-1])

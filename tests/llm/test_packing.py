@@ -15,7 +15,7 @@ def tokenizer():
 
 TEXTS = [
     None, "", " \t\n", "Hello, world! It's 2024.", "é́ éa  wide\xa0space İstanbul ΣΑΣ", "a\x1cb \x1f c", "<|endoftext|> x<|startoftext|>",
-    "don't  stop" * 50, "x" * 9000, "many words here " * 5000,
+    "THOR.*** it's#% x²½ a_b c_ ﬁn! Ǆ ²x 漢字, e\u0301. \u00c5ngstro\u0308m (x) a<b A.b.", "don't  stop" * 50, "x" * 9000, "many words here " * 5000,
 ]
 
 
