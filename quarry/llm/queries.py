@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 from quarry.llm import language, quality, toxicity
 from quarry.llm.exact import exact_copies
 from quarry.llm.fingerprints import compared_fingerprints
+from quarry.llm.lines import without_repeated_lines
 from quarry.llm.near import near_copies
 from quarry.llm.packing import packed, token_pieces
+from quarry.llm.pieces import encoded
 from quarry.llm.samples import id_remainder
 from quarry.llm.secrets import KINDS, find_secrets, span_list
 from quarry.sources.tables import read_table
@@ -82,3 +84,14 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     score = quality.quality(F.col("text"), quality.train(docs, labels))
     scored = docs.select("doc_id", held_out.alias("held_out"), score.alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
+
+
+def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents without passages of several lines that stand in an earlier one."""
+    return without_repeated_lines(read_table(spark, folder, "documents"))
+
+
+def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents as SentencePiece ids, with the result of decoding them."""
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    return encoded(read_table(spark, folder, "documents"), model)

@@ -154,17 +154,17 @@ def random_tokens(text: Column) -> Column:
     return F.flatten(F.transform(F.array(tested), discoveries))
 
 
-def find_secrets(docs: DataFrame) -> DataFrame:
+def find_secrets(docs: DataFrame, carry: str = "doc_id") -> DataFrame:
     """``doc_id``, ``text`` and ``spans`` of every row of ``docs``.
 
     ``spans`` holds ``(start, kind, end, value)`` ordered by start, then kind; ``kind`` indexes
     :data:`KINDS`, offsets count code points and ``end`` is exclusive.  Spans of different
     patterns may overlap; random tokens are added only where no pattern matched.  A null text
     counts as empty and has no spans; rows are independent, so repeated rows repeat their result.
+    Another column can be carried along in place of the id.
     """
-    text = F.coalesce(F.col("text"), F.lit(""))
-    rows = docs.select("doc_id", text.alias("text")).select(
-        "doc_id",
+    rows = docs.select(carry, F.coalesce("text", F.lit("")).alias("text")).select(
+        carry,
         "text",
         F.concat(
             matches(F.col("text"), ASSIGNED, "assign", group=2, shortest=6),
@@ -176,7 +176,7 @@ def find_secrets(docs: DataFrame) -> DataFrame:
     fresh = F.filter(
         "random", lambda r: ~F.exists("known", lambda k: (k["start"] < r["end"]) & (r["start"] < k["end"]))
     )
-    return rows.select("doc_id", "text", F.array_sort(F.concat("known", fresh)).alias("spans"))
+    return rows.select(carry, "text", F.array_sort(F.concat("known", fresh)).alias("spans"))
 
 
 def span_list(spans: Column) -> Column:
@@ -188,7 +188,7 @@ def span_list(spans: Column) -> Column:
 
 
 def redacted(docs: DataFrame, mask: str = "[secret]") -> DataFrame:
-    """``doc_id`` and ``text`` with every found span, and what overlaps it, replaced by ``mask``."""
+    """``docs`` with every found span of ``text``, and what overlaps it, replaced by ``mask``."""
     state = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
 
     def step(s: Column, span: Column) -> Column:
@@ -201,4 +201,6 @@ def redacted(docs: DataFrame, mask: str = "[secret]") -> DataFrame:
     clean = F.aggregate(
         "spans", state, step, lambda s: F.concat(s["out"], F.substring(F.col("text"), s["at"] + 1, F.char_length("text")))
     )
-    return find_secrets(docs).select("doc_id", F.when(F.size("spans") > 0, clean).otherwise(F.col("text")).alias("text"))
+    text = F.when(F.size("spans") > 0, clean).otherwise(F.col("text"))
+    rows = find_secrets(docs.select(F.struct(*docs.columns).alias("row"), "text"), carry="row")
+    return rows.select(*(text.alias(c) if c == "text" else F.col("row")[c].alias(c) for c in docs.columns))
