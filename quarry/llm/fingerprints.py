@@ -54,35 +54,40 @@ def slot_samples(words: DataFrame, keys: list[str]) -> DataFrame:
     return kept.select(*keys, "slot", F.col("packed").bitwiseAND(2**SAMPLE_BITS - 1).alias("sample"))
 
 
-def fingerprints(texts: DataFrame, keys: list[str]) -> DataFrame:
-    """``keys`` and ``signature`` (sorted slot samples) of each text that has a word.
+def text_samples(texts: DataFrame, keys: list[str]) -> DataFrame:
+    """The samples of all texts: ``keys``, ``note`` and ``slot`` (its number and the sample).
 
-    ``texts`` has ``keys``, unique together, and ``text``.  A partitioning by any of the keys is
-    reused, so texts that are dealt out by key aren't moved again.
+    ``texts`` has ``keys``, unique together, ``text`` and ``note``.  The note travels as one more
+    word and comes back in rows of its own, so that what belongs to a text needs no join.  A
+    partitioning by any of the keys is reused.
     """
-    words = texts.select(*keys, F.explode(F.split(F.lower("text"), r"[\x00-\x20]+")).alias("word")).where("word != ''")
-    counted = words.select(*keys, F.xxhash64("word").alias("hash")).groupBy(*keys, "hash").count()
-    samples = slot_samples(counted.select(*keys, "hash", (1 + F.log("count")).alias("weight")), keys)
-    slot = F.shiftleft(F.col("slot").cast("long"), SAMPLE_BITS) + F.col("sample")
-    return samples.groupBy(*keys).agg(F.sort_array(F.collect_list(slot)).alias("signature"))
+    mark = "\0"
+    all_words = F.array_append(F.split(F.lower("text"), r"[\x00-\x20]+"), F.concat(F.lit(mark), "note"))
+    words = texts.select(*keys, F.explode(all_words).alias("word")).where("word != ''")
+    is_note = F.col("word").startswith(mark)
+    counted = words.select(
+        *keys, F.when(is_note, F.substring("word", 2, 2**30)).alias("note"), F.when(~is_note, F.xxhash64("word")).alias("hash")
+    )
+    counted = counted.groupBy(*keys, "note", "hash").count()
+    samples = slot_samples(counted.select(*keys, "note", "hash", (1 + F.log("count")).alias("weight")), [*keys, "note"])
+    return samples.select(*keys, "note", (F.shiftleft(F.col("slot").cast("long"), SAMPLE_BITS) + F.col("sample")).alias("slot"))
 
 
 def likeness(a: Column, b: Column) -> Column:
     """Estimated similarity of two signatures: equal samples over slots that either uses.
 
-    Texts without words (null signatures) are like each other and unlike all others.
+    Texts without words (empty signatures) are like each other and unlike all others.
     """
     slots = F.size(F.array_union(*(F.transform(s, lambda x: F.shiftright(x, SAMPLE_BITS)) for s in (a, b))))
     return (
-        F.when(a.isNull() & b.isNull(), 1.0)
-        .when(a.isNull() | b.isNull(), 0.0)
+        F.when((F.size(a) == 0) & (F.size(b) == 0), 1.0)
         .otherwise(F.size(F.array_intersect(a, b)) / slots)
     )
 
 
 def as_text(signature: Column) -> Column:
     """A signature as text: eight hexadecimal digits a slot in use; empty if there is none."""
-    return F.coalesce(F.array_join(F.transform(signature, lambda x: F.lpad(F.lower(F.hex(x)), 8, "0")), ""), F.lit(""))
+    return F.array_join(F.transform(signature, lambda x: F.lpad(F.lower(F.hex(x)), 8, "0")), "")
 
 
 def _starts(docs: DataFrame, blocks: int) -> list[int]:
@@ -102,8 +107,8 @@ def with_next_text(docs: DataFrame, blocks: int | None = None) -> DataFrame:
     Null texts count as empty and null ids as -2**63; rows of one id follow each other by text.
     """
     docs = docs.select(F.coalesce("doc_id", F.lit(-(2**63))).alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
-    if not blocks:
-        blocks = min(4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), 5000)
+    partitions = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    blocks = blocks or min(4 * partitions, 5000)
     starts = _starts(docs, blocks)
     if not starts:
         starts = [0]
@@ -123,6 +128,8 @@ def with_next_text(docs: DataFrame, blocks: int | None = None) -> DataFrame:
         docs.withColumn("own", own)
         .select("doc_id", "text", F.explode(F.when(F.get(bounds, F.col("own")) == F.col("doc_id"), F.array(stays, ends)).otherwise(F.array(stays))).alias("at"))
         .select("at.block", "at.copy", "doc_id", "text")
+        # The words of a text take many times its room, so tasks get less text than usual.
+        .repartition(partitions, "block")
     )
     order = Window.partitionBy("block").orderBy("copy", F.desc("doc_id"), "text")
     return placed.select(
@@ -151,28 +158,34 @@ def compared_fingerprints(docs: DataFrame) -> DataFrame:
     the edited copy and to the next document.  Texts without words have an empty fingerprint.
     """
     rows = with_next_text(docs)
-    edited = edited_text(F.col("text"), F.coalesce("next_text", F.lit("")))
-    both = F.array(F.col("text"), F.when(F.col("next_place").isNotNull(), edited))
-    texts = rows.select("block", "place", F.posexplode(both).alias("version", "text"))
-    signatures = fingerprints(texts, ["block", "place", "version"])
-    by_row = signatures.groupBy("block", "place").agg(
-        F.max(F.when(F.col("version") == 0, F.col("signature"))).alias("own"),
-        F.max(F.when(F.col("version") == 1, F.col("signature"))).alias("edited"),
-    )
-    details = rows.select(
+    stays = F.col("next_place").isNotNull()
+    edited = F.when(stays, edited_text(F.col("text"), F.coalesce("next_text", F.lit("")))).otherwise("")
+    note = F.concat_ws(",", "doc_id", F.char_length("text"), stays.cast("int"), F.sha2("edited", 256))
+    texts = rows.withColumn("edited", edited).select(
         "block",
         "place",
-        "next_place",
-        "doc_id",
-        F.char_length("text").cast("long").alias("n_chars"),
-        F.when(F.col("next_place").isNotNull(), F.sha2(edited, 256)).alias("edited_sha256"),
+        F.explode(
+            F.array(
+                F.struct(F.lit(0).alias("version"), F.col("text").alias("text"), note.alias("note")),
+                F.struct(F.lit(1).alias("version"), F.col("edited").alias("text"), F.lit("").alias("note")),
+            )
+        ).alias("one"),
+    )
+    samples = text_samples(texts.select("block", "place", "one.*"), ["block", "place", "version"])
+
+    def signature(version: int) -> Column:
+        mine = (F.col("version") == version) & F.col("note").isNull()
+        return F.sort_array(F.collect_list(F.when(mine, F.col("slot"))))
+
+    signed = samples.groupBy("block", "place").agg(
+        signature(0).alias("own"), signature(1).alias("edited"), F.split(F.max("note"), ",").alias("note")
     )
     order = Window.partitionBy("block").orderBy("place")
-    joined = details.join(by_row, ["block", "place"], "left").withColumn("next", F.lead("own").over(order))
-    return joined.where(F.col("next_place").isNotNull()).select(
-        "doc_id",
-        "n_chars",
-        "edited_sha256",
+    joined = signed.withColumn("next", F.lead("own").over(order))
+    return joined.where(F.col("note")[2] == "1").select(
+        F.col("note")[0].cast(docs.schema["doc_id"].dataType).alias("doc_id"),
+        F.col("note")[1].cast("long").alias("n_chars"),
+        F.col("note")[3].alias("edited_sha256"),
         as_text(F.col("own")).alias("fingerprint"),
         as_text(F.col("edited")).alias("edited_fingerprint"),
         likeness(F.col("own"), F.col("edited")).alias("near_edited"),
