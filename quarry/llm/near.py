@@ -5,9 +5,10 @@ smallest and the largest value of the set are kept, so one evaluation gives two
 entries; four entries make a band, and sets that share a band are compared in full.
 
 Bands shared by many documents never expand into all pairs.  Equal sets are merged first.
-Then each member of a band is compared with the band's centre only, and the links found join
-most of it.  What is left apart from the largest group of its band is compared with the other
-members whose signatures agree, so no link that matters to the groups is lost.
+Then each member of a band is compared only with the band's centre, the member that shares bands
+with the most others, and the links found join most of it.  What is left apart from the largest
+group of its band is compared with the members whose signatures agree well enough, so no link
+that matters to the groups is lost.
 """
 
 from __future__ import annotations
@@ -27,11 +28,9 @@ from quarry.session import cut_lineage
 HASHES = 64
 ROWS = 4
 BANDS = 2 * HASHES // ROWS
-# Bands take their centres by four different orders of the sets, so that a group of near copies
-# isn't left to one centre that happens to be far from many of them.
-ORDERS = (0x2545F4914F6CDD1D, 0x1B03738712FAD5C9, 0x5851F42D4C957F2D, 0x369DEA0F31A53F85)
-# Sets with a similarity of 0.8 share fewer bands once in 100,000 pairs.
-SHARED_BANDS = 3
+# Of 128 signature entries, sets with a similarity of 0.8 share fewer in 1 of 1000 pairs, and more
+# similar ones far more seldom.
+SHARED_ENTRIES = 88
 
 _BASE = 0x9E3779B97F4A7C15 | 1
 
@@ -74,18 +73,21 @@ def shingle_sets(texts: pa.Array, size: int) -> Iterator[list[np.ndarray]]:
         yield [shingle_set(word_hashes(data[offsets[i] : offsets[i + 1]]), size) for i in range(first, last)]
 
 
-def band_keys(sets: list[np.ndarray]) -> np.ndarray:
-    """``BANDS`` keys for each of some non-empty sets."""
+def signatures(sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """``BANDS`` keys and all entries, one byte each and numbered, for each of some non-empty sets."""
     values = np.concatenate(sets)
     starts = np.cumsum([0] + [len(s) for s in sets[:-1]])
     factors = mix(np.arange(1, HASHES + 1, dtype=np.uint64)) | np.uint64(1)
     keys = np.zeros((BANDS, len(sets)), np.uint64)
+    entries = np.zeros((2 * HASHES, len(sets)), np.int32)
     for i, factor in enumerate(factors):
         hashed = values * factor
         # The smallest and the largest value of a hash go to different bands.
-        for band, entry in ((i % BANDS, np.minimum), ((i + BANDS // 2) % BANDS, np.maximum)):
-            keys[band] = mix(keys[band] + entry.reduceat(hashed, starts))
-    return mix(keys + np.arange(BANDS, dtype=np.uint64)[:, None]).T
+        for k, band, extreme in ((0, i % BANDS, np.minimum), (1, (i + BANDS // 2) % BANDS, np.maximum)):
+            found = mix(extreme.reduceat(hashed, starts))
+            keys[band] = mix(keys[band] + found)
+            entries[2 * i + k] = (found & np.uint64(255)).astype(np.int32) + 256 * (2 * i + k)
+    return mix(keys + np.arange(BANDS, dtype=np.uint64)[:, None]).T, entries.T
 
 
 def set_id(shingles: np.ndarray) -> int:
@@ -93,26 +95,29 @@ def set_id(shingles: np.ndarray) -> int:
 
 
 def sketches(docs: DataFrame, size: int) -> DataFrame:
-    """``doc_id``, ``n_shingles``, ``set_id`` and ``bands`` of every document."""
+    """``doc_id``, ``n_shingles``, ``set_id``, ``bands`` and ``entries`` of every document."""
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             done = 0
             for sets in shingle_sets(batch.column("text"), size):
                 full = [s for s in sets if len(s)]
-                keys = iter(band_keys(full).view(np.int64).tolist() if full else ())
+                keys, entries = signatures(full) if full else (np.zeros((0, BANDS), np.uint64), np.zeros((0, 2 * HASHES)))
+                bands, entries = iter(np.ascontiguousarray(keys).view(np.int64).tolist()), iter(entries.tolist())
                 yield pa.record_batch(
                     {
                         "doc_id": batch.column("doc_id").slice(done, len(sets)),
                         "n_shingles": pa.array([len(s) for s in sets], pa.int64()),
                         "set_id": pa.array([set_id(s) if len(s) else None for s in sets], pa.int64()),
-                        "bands": pa.array([next(keys) if len(s) else None for s in sets], pa.list_(pa.int64())),
+                        "bands": pa.array([next(bands) if len(s) else None for s in sets], pa.list_(pa.int64())),
+                        "entries": pa.array([next(entries) if len(s) else None for s in sets], pa.list_(pa.int32())),
                     }
                 )
                 done += len(sets)
 
+    id_type = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInArrow(
-        sketch, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_shingles long, set_id long, bands array<long>"
+        sketch, f"doc_id {id_type}, n_shingles long, set_id long, bands array<long>, entries array<int>"
     )
 
 
@@ -157,18 +162,17 @@ def near_copies(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     nodes = cut_lineage(
         rows.where("set_id is not null")
         .groupBy("set_id")
-        .agg(F.min(F.struct("doc_id", "bands")).alias("one"), F.max("n_shingles").alias("n"))
+        .agg(F.min(F.struct("doc_id", "bands", "entries")).alias("one"), F.max("n_shingles").alias("n"))
         .select("set_id", "one.*", "n")
     )
-    members = nodes.select("set_id", F.posexplode("bands").alias("band", "key"))
-    order = F.element_at(F.array(*map(F.lit, ORDERS)), F.col("band") % len(ORDERS) + 1)
-    centres = (
-        members.groupBy("key", "band")
-        .agg(F.min(F.col("set_id").bitwiseXOR(order)).alias("least"), F.count(F.lit(1)).alias("size"))
-        .where("size > 1")
-        .select("key", F.col("least").bitwiseXOR(order).alias("dst"), "size")
-    )
-    spokes = cut_lineage(members.join(centres, "key").select("key", F.col("set_id").alias("src"), "dst", "size"))
+    members = nodes.select("set_id", F.explode("bands").alias("key"))
+    sizes = members.groupBy("key").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
+    shared = cut_lineage(members.join(sizes, "key"))
+    common = shared.groupBy("set_id").agg(F.sum("size").alias("common"))
+    typical = cut_lineage(shared.join(common, "set_id"))
+    most = typical.groupBy("key").agg(F.max("common").alias("common"))
+    centres = typical.join(most, ["key", "common"]).groupBy("key").agg(F.min("set_id").alias("dst"))
+    spokes = cut_lineage(shared.join(centres, "key").select("key", F.col("set_id").alias("src"), "dst", "size"))
     pairs = spokes.where("src != dst").select("src", "dst").distinct()
     wanted = spokes.select(F.col("src").alias("set_id")).distinct()
     texts = docs.select("doc_id", "text").join(nodes.join(wanted, "set_id", "left_semi").select("doc_id"), "doc_id", "left_semi")
@@ -185,7 +189,7 @@ def near_copies(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
         .agg(F.max_by("component", "count").alias("main"), F.count(F.lit(1)).alias("groups"))
         .where("groups > 1")
     )
-    apart = placed.join(main, "key").join(nodes.select(F.col("set_id").alias("src"), "bands", "n"), "src")
+    apart = placed.join(main, "key").join(nodes.select(F.col("set_id").alias("src"), "bands", "entries", "n"), "src")
     a, b = apart.where("component != main").alias("a"), apart.alias("b")
     again = (
         a.join(
@@ -193,7 +197,9 @@ def near_copies(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
             (F.col("a.key") == F.col("b.key"))
             & (F.col("a.component") != F.col("b.component"))
             & (100 * F.least("a.n", "b.n") >= percent * F.greatest("a.n", "b.n"))
-            & (F.size(F.array_intersect("a.bands", "b.bands")) >= SHARED_BANDS),
+            # A pair counts in the first band that it shares.
+            & (F.get(F.array_intersect("a.bands", "b.bands"), F.lit(0)) == F.col("a.key"))
+            & (F.size(F.array_intersect("a.entries", "b.entries")) >= SHARED_ENTRIES),
         )
         .select(F.least("a.src", "b.src").alias("src"), F.greatest("a.src", "b.src").alias("dst"))
         .distinct()

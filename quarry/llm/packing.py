@@ -28,7 +28,7 @@ END_ID = 1
 REMEMBERED = 1_000_000
 
 # These count as white space when Python splits words, but not for the tokenizer.
-_SEPARATORS = re.compile("[\x1c-\x1f]")
+_SEPARATORS = "\x1c\x1d\x1e\x1f"
 # Letters and then ASCII signs, apart from those that can join with letters: ' and <.
 _WORD = re.compile(r"([^\W\d_]+)([!-&(-/:;=-@\[-`{-~]*)")
 
@@ -74,7 +74,7 @@ class WordIds:
             self.known[word] = self.parts[letters_ids] + self.parts[signs]
 
     def encode(self, text: str) -> bytes:
-        if _SEPARATORS.search(text):
+        if any(c in text for c in _SEPARATORS):
             return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
         words = text.split()
         if new := {w for w in words if w not in self.known}:
