@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 # A value is a valid measure when it is one or more ASCII digits 0-9 and
 # nothing else (no sign, point, space or other digit script).
-ASCII_DIGITS = r"^[0-9]+$"
+ASCII_DIGITS = r"^[0-9]+\z"
 
 # Punctuation that both cleaning profiles turn into a space: ^[],.!?"/:;@_(){}$&
 PUNCTUATION_CLASS = r'[\^\[\],.!?"/:;@_(){}$&]'
@@ -77,4 +77,4 @@ def ascii_integer(col: Column | str) -> Column:
 def signed_ascii_integer(col: Column | str) -> Column:
     """An optional minus sign and ASCII digits as a 64-bit integer, else null."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.when(c.rlike(r"^-?[0-9]+$"), c.try_cast("long"))
+    return F.when(c.rlike(r"^-?[0-9]+\z"), c.try_cast("long"))

@@ -59,8 +59,13 @@ def pair_supports(baskets: DataFrame) -> DataFrame:
 
 
 def bucket_of(a: int, b: int, n_buckets: int):
-    """PCY hash ``(a*i + b*j) mod N`` of the pair columns ``item_a``, ``item_b``."""
-    return F.pmod(F.lit(a) * F.col("item_a") + F.lit(b) * F.col("item_b"), F.lit(n_buckets))
+    """PCY hash ``(a*i + b*j) mod N`` of the pair columns ``item_a``, ``item_b``.
+
+    Factors and items are reduced first, so no product of 64-bit items overflows.
+    """
+    n = F.lit(n_buckets)
+    first = F.lit(a % n_buckets) * F.pmod(F.col("item_a"), n)
+    return F.pmod(first + F.lit(b % n_buckets) * F.pmod(F.col("item_b"), n), n)
 
 
 def pair_buckets(baskets: DataFrame, a: int, b: int, n_buckets: int, s: float) -> DataFrame:
@@ -134,8 +139,8 @@ def candidate_supports(baskets: DataFrame, freq_items: DataFrame, buckets: DataF
     Pairs are semi-joined to the frequent items and frequent buckets before
     the aggregate, so only candidate pairs are ever counted.
     """
-    items = F.broadcast(freq_items.select("item"))
-    frequent = F.broadcast(buckets.where("frequent").select("bucket"))
+    items = freq_items.select("item")
+    frequent = buckets.where("frequent").select("bucket")
     pairs = (
         basket_pairs(baskets)
         .join(items.withColumnRenamed("item", "item_a"), "item_a", "left_semi")

@@ -128,9 +128,11 @@ def top_scores(scores: DataFrame, k: int) -> DataFrame:
     """
     from pyspark.sql import Window
 
-    top = scores.orderBy(F.col("score").desc(), F.col("node").asc()).limit(k)
+    # Scores that agree to 12 digits count as tied.
+    order = [F.format_string("%.11e", F.col("score")).cast("double").desc(), F.col("node").asc()]
+    top = scores.orderBy(*order).limit(k)
     return top.select(
-        F.row_number().over(Window.orderBy(F.col("score").desc(), F.col("node").asc())).cast("int").alias("rank"),
+        F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"),
         "node",
         "score",
     )

@@ -60,44 +60,41 @@ def heavy_hitters(baskets: DataFrame, share: float = 0.01, tolerance: float = 0.
 def sampled_frequent_pairs(
     baskets: DataFrame,
     ratio: float,
-    min_expected: float = 2000.0,
-    slack: float = 0.75,
+    fraction: float = 0.5,
+    errors: float = 4.0,
     seed: int = 7,
 ) -> DataFrame:
     """Frequent pairs found on a basket sample, with supports verified on all baskets.
 
-    The sample fraction is chosen so that a pair at the threshold is expected
-    ``min_expected`` times in the sample, which fixes the sampling error
-    independently of the data size.  Pairs reaching ``slack * s`` in the
-    sample become candidates; one pass over all baskets then counts only
-    the candidates, so every reported support is exact and no pair below
-    ``s`` is reported.  A pair at ``1.1 * s`` is missed only if its sample
-    count falls more than about 30% below expectation.
+    ``fraction`` of the baskets are sampled, whatever the table's size.  A pair becomes a
+    candidate when its count in the sample is at most ``errors`` standard errors below what a
+    support of ``1.1 * s`` leads to expect; one pass over all baskets then counts the candidates
+    alone.  So every reported support is exact, no pair below ``s`` is reported, and a pair at
+    ``1.1 * s`` or above is missed in fewer than 1 of 10,000 cases.
     """
-    counts = baskets.agg(F.count(F.lit(1)).alias("B")).first()
-    b = counts["B"] or 0
-    s_value = ratio * b
-    fraction = 1.0 if s_value <= 0 else min(1.0, min_expected / s_value)
-    sample = baskets if fraction >= 1.0 else baskets.sample(False, fraction, seed)
+    s = float(ratio) * float(baskets.count())
+    expected = 1.1 * s * fraction
+    least = max(1.0, expected - errors * (expected * (1 - fraction)) ** 0.5)
+    sample = baskets.sample(False, fraction, seed)
     sample_support = basket_pairs(sample).groupBy("item_a", "item_b").agg(F.count(F.lit(1)).alias("k"))
-    candidates = cut_lineage(
-        sample_support.where(F.col("k") >= F.lit(slack * s_value * fraction)).select("item_a", "item_b")
-    )
+    candidates = cut_lineage(sample_support.where(F.col("k") >= F.lit(least)).select("item_a", "item_b"))
     exact = (
         basket_pairs(baskets)
-        .join(F.broadcast(candidates), ["item_a", "item_b"], "left_semi")
+        .join(candidates, ["item_a", "item_b"], "left_semi")
         .groupBy("item_a", "item_b")
         .agg(F.count(F.lit(1)).alias("support"))
     )
-    s = float(ratio) * float(b)
     return exact.where(F.col("support") >= F.lit(s)).select(
         "item_a", "item_b", F.col("support").cast("double").alias("support")
     )
 
 
-def approx_distinct(df: DataFrame, key: str, col: str, rsd: float = 0.01, out: str = "distinct") -> DataFrame:
-    """HyperLogLog++ estimate of distinct ``col`` values per ``key``."""
-    return df.groupBy(key).agg(F.approx_count_distinct(col, rsd).cast("double").alias(out))
+def approx_distinct(df: DataFrame, key: str, col: str, lg_k: int = 14, out: str = "distinct") -> DataFrame:
+    """Estimate of distinct ``col`` values per ``key`` by a HyperLogLog sketch with ``2**lg_k`` slots.
+
+    The sketch counts small groups almost exactly and large ones to about ``1 / sqrt(2**lg_k)``.
+    """
+    return df.groupBy(key).agg(F.hll_sketch_estimate(F.hll_sketch_agg(col, F.lit(lg_k))).cast("double").alias(out))
 
 
 def approx_median(df: DataFrame, key: str, col: str, accuracy: int = 10000) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from quarry.operators import factorization as fz
 from quarry.operators import sketches
 from quarry.operators.indexing import dense_index
-from quarry.session import cut_lineage, path_exists
+from quarry.session import claim_output, cut_lineage, path_exists
 from quarry.sources import sinks
 from quarry.sources.ratings import latest_cells, read_ratings
 from quarry.sources.tables import as_frame, read_table
@@ -89,7 +89,7 @@ def movie_average_ratings(spark: SparkSession, root: str) -> DataFrame:
 def approx_distinct_raters_per_movie(spark: SparkSession, root: str) -> DataFrame:
     """HyperLogLog estimate of distinct raters per movie."""
     rows = read_table(spark, root, TABLE).where(F.col("user_id").isNotNull())
-    return sketches.approx_distinct(rows, "movie_id", "user_id", rsd=0.01, out="raters")
+    return sketches.approx_distinct(rows, "movie_id", "user_id", out="raters")
 
 
 def approx_movie_rating_median(spark: SparkSession, root: str) -> DataFrame:
@@ -209,13 +209,15 @@ def run_als(
     classic all-ones start) resumes after the last finished round;
     ``init='hashed'`` starts from deterministic non-uniform factors and
     solves the full ``rank x rank`` ridge system.  ``shape = (users,
-    movies)`` declares a larger matrix whose extra rows and columns hold
+    movies)`` declares, for ``init='ones'``, a larger matrix whose extra rows and columns hold
     only the fill value.
     """
     parsed = read_ratings(as_frame(spark, table))
     parsed.rejected.write.mode("overwrite").parquet(f"{output_dir}/quarantine")
     cells = latest_cells(parsed.rows)
     if init == "hashed":
+        if shape is not None:
+            raise ValueError("a declared shape needs init='ones'")
         users, movies, history = fz.als_filled_general(cells, rank, iterations, reg, fill)
         hist = fz.history_frame(spark, history)
         sinks.write_rmse_history(hist, f"{output_dir}/rmse")
@@ -225,6 +227,9 @@ def run_als(
     if init != "ones":
         raise ValueError("init must be 'ones' or 'hashed'")
 
+    settings = {"job": "als", "rank": rank, "reg": reg, "fill": fill, "shape": shape}
+    claim_output(spark, output_dir, settings, cells)
+
     def write_tables(users, movies):
         fz.expand_equal(users, rank).write.mode("overwrite").parquet(f"{output_dir}/users")
         fz.expand_equal(movies, rank).write.mode("overwrite").parquet(f"{output_dir}/movies")
@@ -243,6 +248,7 @@ def run_uv(spark: SparkSession, table, output_dir: str, rank: int = UV_RANK, ite
     parsed = read_ratings(as_frame(spark, table))
     parsed.rejected.write.mode("overwrite").parquet(f"{output_dir}/quarantine")
     cells = latest_cells(parsed.rows).where(F.col("rating") != F.lit(FILL))
+    claim_output(spark, output_dir, {"job": "uv", "rank": rank}, cells)
 
     def write_tables(users, movies):
         fz.as_array(users, "id", rank).write.mode("overwrite").parquet(f"{output_dir}/users")

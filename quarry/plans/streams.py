@@ -11,14 +11,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from quarry.plans import baskets, menu, ratings, votes
-from quarry.session import new_run_folder
+from quarry.session import is_folder, new_run_folder
 from quarry.sources.tables import table_path
 from quarry.streaming import jobs
 
 
 def _drain(spark: SparkSession, root: str, table: str, start, current, **kwargs) -> DataFrame:
-    schema = spark.read.parquet(table_path(root, table)).schema
-    stream = jobs.file_stream(spark, root, schema, pattern=f"{table}.parquet")
+    path = table_path(root, table)
+    schema = spark.read.parquet(path).schema
+    if is_folder(spark, path):
+        stream = jobs.file_stream(spark, path, schema)
+    else:  # A stream reads folders only: list the parent, and take this file.
+        stream = jobs.file_stream(spark, root, schema, pattern=f"{table}.parquet")
     run = new_run_folder(spark, f"stream-{table}")
     query = start(stream, f"{run}/out", f"{run}/checkpoint", available_now=True, **kwargs)
     query.awaitTermination()

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators import links
-from quarry.session import cut_lineage, path_exists
+from quarry.session import claim_output, cut_lineage, path_exists
 from quarry.sources import sinks
 from quarry.sources.tables import as_frame, read_table
 from quarry.sources.votes import read_edges
@@ -80,6 +80,7 @@ def run_hits(spark: SparkSession, table, output_dir: str, iterations: int = ROUN
     """
     parsed = read_edges(as_frame(spark, table))
     edges_dir = f"{output_dir}/edges"
+    claim_output(spark, output_dir, {"job": "hits"}, parsed.rows)
     if not path_exists(spark, f"{edges_dir}/_SUCCESS"):
         links.distinct_edges(parsed.rows).write.mode("overwrite").parquet(edges_dir)
         parsed.rejected.write.mode("overwrite").parquet(f"{output_dir}/quarantine")

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
@@ -55,9 +58,30 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """True if ``path`` is a folder on whatever file system it names."""
+    fs, jpath = _hadoop_path(spark, path)
+    return bool(fs.getFileStatus(jpath).isDirectory())
+
+
 def new_run_folder(spark: SparkSession, purpose: str) -> str:
     """A fresh, unique folder under the shared checkpoint folder."""
     import uuid
 
     base = checkpoint_dir(spark).rstrip("/")
     return f"{base}/{purpose}-{uuid.uuid4().hex}"
+
+
+def claim_output(spark: SparkSession, output_dir: str, settings: dict, data: DataFrame) -> None:
+    """Mark ``output_dir`` as belonging to one run: its settings and a checksum of its input.
+
+    A run that is resumed finds its own mark.  A run with other settings or other data would
+    continue from rounds that aren't its own, so it is refused.
+    """
+    sums = data.agg(F.count(F.lit(1)), F.sum(F.pmod(F.xxhash64(*data.columns), F.lit(2**31)))).first()
+    mark = json.dumps({**settings, "rows": sums[0], "checksum": sums[1]}, sort_keys=True)
+    path = f"{output_dir}/settings"
+    if not path_exists(spark, f"{path}/_SUCCESS"):
+        spark.createDataFrame([(mark,)], "value string").coalesce(1).write.mode("overwrite").text(path)
+    elif (found := spark.read.text(path).first()[0]) != mark:
+        raise ValueError(f"{output_dir} holds the state of another run: {found}, not {mark}")

@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from quarry.functions.text import LOOSE, STRICT, clean_label
+from quarry.functions.text import LOOSE, STRICT, ascii_integer, clean_label, signed_ascii_integer
 from quarry.operators import averages
 
 # Made-up (label, page count) pairs with the kinds of dirt raw menu records carry.
@@ -60,3 +60,9 @@ def test_quality_reasons_cover_every_line(spark):
     )
     got = {r["line_id"]: r["reason"] for r in averages.quality_reasons(fields).collect()}
     assert got == {1: "short", 2: "empty_label", 3: "blank_label", 4: "bad_value", 5: "valid"}
+
+
+def test_a_trailing_line_break_is_no_digit(spark):
+    rows = spark.createDataFrame([("12",), ("12\n",), ("12\r",), ("-3\n",)], "v string")
+    got = rows.select(ascii_integer("v").alias("a"), signed_ascii_integer("v").alias("s")).collect()
+    assert [tuple(r) for r in got] == [(12, 12), (None, None), (None, None), (None, None)]

@@ -81,3 +81,10 @@ def test_apriori_by_group_uses_group_threshold(spark):
     b = _baskets(spark, rows).withColumn("g", F.when(F.col("basket_id") < 4, 0).otherwise(1))
     got = {(r["g"], tuple(r["items"])): r["support"] for r in its.apriori(b, 0.5, by="g").collect()}
     assert got == {(0, (1,)): 3, (0, (2,)): 3, (0, (1, 2)): 3, (1, (1,)): 2, (1, (3,)): 2, (1, (4,)): 2, (1, (3, 4)): 2}
+
+
+def test_buckets_of_large_items_do_not_overflow(spark):
+    a, b, n = 911, 3571, 10007
+    items = [(9 * 10**17, 9 * 10**18), (5, 2**63 - 1)]
+    rows = spark.createDataFrame(items, "item_a long, item_b long").select(its.bucket_of(a, b, n).alias("k")).collect()
+    assert [r["k"] for r in rows] == [(a * i + b * j) % n for i, j in items]

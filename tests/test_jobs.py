@@ -2,6 +2,7 @@
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from quarry.plans import baskets, friends, menu, points, ratings, votes
@@ -111,3 +112,14 @@ def test_readers_can_fail_on_malformed_lines(spark):
     assert read_edges(df).rows.count() == 1
     with pytest.raises(ValueError):
         read_edges(df, on_malformed="fail")
+
+
+def test_a_run_with_other_settings_is_not_resumed(spark, scratch):
+    rows = [(i, i % 4 + 1, i % 3 + 1, float(i % 5), None) for i in range(12)]
+    table = spark.createDataFrame(rows, "line_id long, user_id long, movie_id long, rating double, rated_at timestamp")
+    first = ratings.run_als(spark, table, f"{scratch}/als", iterations=1).collect()
+    assert ratings.run_als(spark, table, f"{scratch}/als", iterations=1).collect() == first
+    with pytest.raises(ValueError):
+        ratings.run_als(spark, table, f"{scratch}/als", iterations=1, reg=5.0)
+    with pytest.raises(ValueError):
+        ratings.run_als(spark, table.where("line_id > 2"), f"{scratch}/als", iterations=1)

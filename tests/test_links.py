@@ -38,3 +38,8 @@ def test_top_scores_breaks_ties_by_node(spark):
     s = spark.createDataFrame([(5, 1.0), (3, 0.5), (4, 0.5), (1, 0.1)], "node long, score double")
     got = [(r["rank"], r["node"]) for r in links.top_scores(s, 3).collect()]
     assert got == [(1, 5), (2, 3), (3, 4)]
+
+
+def test_nearly_equal_scores_are_ranked_by_node(spark):
+    scores = spark.createDataFrame([(9, 0.5), (4, 0.5 - 1e-15), (2, 0.25), (7, 1.0)], "node long, score double")
+    assert [(r["rank"], r["node"]) for r in links.top_scores(scores, 2).collect()] == [(1, 7), (2, 4)]

@@ -4,6 +4,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from quarry.plans import baskets, streams
 from quarry.streaming import jobs
 
 
@@ -49,3 +50,11 @@ def test_latest_cells_keep_largest_line(spark, scratch):
     got = [tuple(r) for r in jobs.current_latest_cells(spark, os.path.join(scratch, "out")).collect()]
     assert got == [(1, 10, 4.0, 5)]
     assert spark.read.parquet(os.path.join(scratch, "out", "set_aside")).count() == 2
+
+
+def test_a_table_of_several_files_streams_whole(spark, data_root, scratch):
+    lines = spark.read.parquet(f"{data_root}/sf0.001/basket_lines.parquet")
+    lines.repartition(5).write.parquet(f"{scratch}/basket_lines.parquet")
+    got = streams.streaming_basket_item_counts(spark, scratch)
+    expected = baskets.basket_item_counts(spark, scratch)
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, expected.collect())) != []
