@@ -25,12 +25,13 @@ from quarry.llm.textbytes import mix, row_blocks, text_bytes
 from quarry.operators.graphs import connected_components
 from quarry.session import cut_lineage
 
-HASHES = 64
+HASHES = 128
 ROWS = 4
-BANDS = 2 * HASHES // ROWS
-# Of 128 signature entries, sets with a similarity of 0.8 share fewer in 1 of 1000 pairs, and more
+#: Bands take the entries of the first half of the hashes; all entries estimate a similarity.
+BANDS = HASHES // ROWS
+# Of 256 signature entries, sets with a similarity of 0.8 share fewer in 1 of 1000 pairs, and more
 # similar ones far more seldom.
-SHARED_ENTRIES = 88
+SHARED_ENTRIES = 185
 
 _BASE = 0x9E3779B97F4A7C15 | 1
 
@@ -85,7 +86,8 @@ def signatures(sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
         # The smallest and the largest value of a hash go to different bands.
         for k, band, extreme in ((0, i % BANDS, np.minimum), (1, (i + BANDS // 2) % BANDS, np.maximum)):
             found = mix(extreme.reduceat(hashed, starts))
-            keys[band] = mix(keys[band] + found)
+            if i < HASHES // 2:
+                keys[band] = mix(keys[band] + found)
             entries[2 * i + k] = (found & np.uint64(255)).astype(np.int32) + 256 * (2 * i + k)
     return mix(keys + np.arange(BANDS, dtype=np.uint64)[:, None]).T, entries.T
 
@@ -199,6 +201,7 @@ def near_copies(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
             & (100 * F.least("a.n", "b.n") >= percent * F.greatest("a.n", "b.n"))
             # A pair counts in the first band that it shares.
             & (F.get(F.array_intersect("a.bands", "b.bands"), F.lit(0)) == F.col("a.key"))
+            & ((F.col("b.component") == F.col("b.main")) | (F.col("a.src") < F.col("b.src")))
             & (F.size(F.array_intersect("a.entries", "b.entries")) >= SHARED_ENTRIES),
         )
         .select(F.least("a.src", "b.src").alias("src"), F.greatest("a.src", "b.src").alias("dst"))
