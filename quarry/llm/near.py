@@ -7,8 +7,8 @@ entries; four entries make a band, and sets that share a band are compared in fu
 Bands shared by many documents never expand into all pairs.  Equal sets are merged first.
 Then each member of a band is compared only with the band's centre, the member that shares bands
 with the most others, and the links found join most of it.  What is left apart from the largest
-group of its band is compared with the members whose signatures agree well enough, so no link
-that matters to the groups is lost.
+group of its band is compared with all members of the other groups there, by the smallest
+shingle hashes of both, so no link that matters to the groups is lost.
 """
 
 from __future__ import annotations
@@ -25,13 +25,15 @@ from quarry.llm.textbytes import mix, row_blocks, text_bytes
 from quarry.operators.graphs import connected_components
 from quarry.session import cut_lineage
 
-HASHES = 128
+HASHES = 64
 ROWS = 4
-#: Bands take the entries of the first half of the hashes; all entries estimate a similarity.
-BANDS = HASHES // ROWS
-# Of 256 signature entries, sets with a similarity of 0.8 share fewer in 1 of 1000 pairs, and more
-# similar ones far more seldom.
-SHARED_ENTRIES = 185
+#: Each hash gives two signature entries.
+BANDS = 2 * HASHES // ROWS
+#: Sets are compared by so many of their smallest shingle hashes, which are all of most sets.
+SMALLEST = 512
+# What larger sets may have less in common there than expected: fewer than 1 of 1000 pairs at the
+# threshold fall short by more, and closer pairs far more seldom.
+SLACK = 30
 
 _BASE = 0x9E3779B97F4A7C15 | 1
 
@@ -57,7 +59,7 @@ def word_hashes(data: np.ndarray) -> np.ndarray:
 
 
 def shingle_set(words: np.ndarray, size: int) -> np.ndarray:
-    """Sorted distinct hashes of all runs of ``size`` words; fewer words are one shingle."""
+    """Sorted (as unsigned) distinct hashes of all runs of ``size`` words; fewer words are one shingle."""
     if not len(words):
         return words
     size = min(size, len(words))
@@ -74,22 +76,18 @@ def shingle_sets(texts: pa.Array, size: int) -> Iterator[list[np.ndarray]]:
         yield [shingle_set(word_hashes(data[offsets[i] : offsets[i + 1]]), size) for i in range(first, last)]
 
 
-def signatures(sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """``BANDS`` keys and all entries, one byte each and numbered, for each of some non-empty sets."""
+def band_keys(sets: list[np.ndarray]) -> np.ndarray:
+    """The ``BANDS`` keys of each of some non-empty sets."""
     values = np.concatenate(sets)
     starts = np.cumsum([0] + [len(s) for s in sets[:-1]])
     factors = mix(np.arange(1, HASHES + 1, dtype=np.uint64)) | np.uint64(1)
     keys = np.zeros((BANDS, len(sets)), np.uint64)
-    entries = np.zeros((2 * HASHES, len(sets)), np.int32)
     for i, factor in enumerate(factors):
         hashed = values * factor
         # The smallest and the largest value of a hash go to different bands.
-        for k, band, extreme in ((0, i % BANDS, np.minimum), (1, (i + BANDS // 2) % BANDS, np.maximum)):
-            found = mix(extreme.reduceat(hashed, starts))
-            if i < HASHES // 2:
-                keys[band] = mix(keys[band] + found)
-            entries[2 * i + k] = (found & np.uint64(255)).astype(np.int32) + 256 * (2 * i + k)
-    return mix(keys + np.arange(BANDS, dtype=np.uint64)[:, None]).T, entries.T
+        for band, extreme in ((i % BANDS, np.minimum), ((i + BANDS // 2) % BANDS, np.maximum)):
+            keys[band] = mix(keys[band] + mix(extreme.reduceat(hashed, starts)))
+    return mix(keys + np.arange(BANDS, dtype=np.uint64)[:, None]).T
 
 
 def set_id(shingles: np.ndarray) -> int:
@@ -97,29 +95,27 @@ def set_id(shingles: np.ndarray) -> int:
 
 
 def sketches(docs: DataFrame, size: int) -> DataFrame:
-    """``doc_id``, ``n_shingles``, ``set_id``, ``bands`` and ``entries`` of every document."""
+    """``doc_id``, ``n_shingles``, ``set_id`` and ``bands`` of every document."""
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             done = 0
             for sets in shingle_sets(batch.column("text"), size):
                 full = [s for s in sets if len(s)]
-                keys, entries = signatures(full) if full else (np.zeros((0, BANDS), np.uint64), np.zeros((0, 2 * HASHES)))
-                bands, entries = iter(np.ascontiguousarray(keys).view(np.int64).tolist()), iter(entries.tolist())
+                bands = iter(np.ascontiguousarray(band_keys(full)).view(np.int64).tolist() if full else [])
                 yield pa.record_batch(
                     {
                         "doc_id": batch.column("doc_id").slice(done, len(sets)),
                         "n_shingles": pa.array([len(s) for s in sets], pa.int64()),
                         "set_id": pa.array([set_id(s) if len(s) else None for s in sets], pa.int64()),
                         "bands": pa.array([next(bands) if len(s) else None for s in sets], pa.list_(pa.int64())),
-                        "entries": pa.array([next(entries) if len(s) else None for s in sets], pa.list_(pa.int32())),
                     }
                 )
                 done += len(sets)
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInArrow(
-        sketch, f"doc_id {id_type}, n_shingles long, set_id long, bands array<long>, entries array<int>"
+        sketch, f"doc_id {id_type}, n_shingles long, set_id long, bands array<long>"
     )
 
 
@@ -164,7 +160,7 @@ def near_copies(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     nodes = cut_lineage(
         rows.where("set_id is not null")
         .groupBy("set_id")
-        .agg(F.min(F.struct("doc_id", "bands", "entries")).alias("one"), F.max("n_shingles").alias("n"))
+        .agg(F.min(F.struct("doc_id", "bands")).alias("one"), F.max("n_shingles").alias("n"))
         .select("set_id", "one.*", "n")
     )
     members = nodes.select("set_id", F.explode("bands").alias("key"))
@@ -191,8 +187,12 @@ def near_copies(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
         .agg(F.max_by("component", "count").alias("main"), F.count(F.lit(1)).alias("groups"))
         .where("groups > 1")
     )
-    apart = placed.join(main, "key").join(nodes.select(F.col("set_id").alias("src"), "bands", "entries", "n"), "src")
+    smallest = F.transform(F.slice("shingles", 1, SMALLEST), lambda s: s.bitwiseAND(2**31 - 1).cast("int"))
+    details = nodes.join(sets.select("set_id", smallest.alias("smallest")), "set_id").withColumnRenamed("set_id", "src")
+    apart = placed.join(main, "key").join(details.select("src", "bands", "n", "smallest"), "src")
     a, b = apart.where("component != main").alias("a"), apart.alias("b")
+    larger = F.greatest("a.n", "b.n")
+    common = F.size(F.array_intersect("a.smallest", "b.smallest")) + F.when(larger > SMALLEST, SLACK).otherwise(0)
     again = (
         a.join(
             b,
@@ -202,7 +202,7 @@ def near_copies(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
             # A pair counts in the first band that it shares.
             & (F.get(F.array_intersect("a.bands", "b.bands"), F.lit(0)) == F.col("a.key"))
             & ((F.col("b.component") == F.col("b.main")) | (F.col("a.src") < F.col("b.src")))
-            & (F.size(F.array_intersect("a.entries", "b.entries")) >= SHARED_ENTRIES),
+            & ((100 + percent) * common * larger >= percent * (F.col("a.n") + F.col("b.n")) * F.least(larger, F.lit(SMALLEST))),
         )
         .select(F.least("a.src", "b.src").alias("src"), F.greatest("a.src", "b.src").alias("dst"))
         .distinct()

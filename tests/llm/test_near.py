@@ -53,10 +53,12 @@ def test_groups_match_all_pairs(documents):
 
 def test_chains_whose_centre_is_far_from_some_members(documents):
     # Each text shares most words with its neighbours but little with distant ones.
-    words = [f"w{i}" for i in range(900)]
-    rows = [(i, " ".join(words[i * 12 : i * 12 + 200])) for i in range(50)]
-    got = near.near_copies(documents(rows), 4).collect()
-    assert {r["component_id"] for r in got} == {0}
+    # The longer texts have more shingles than the comparison of distant members reads.
+    for step, length in ((12, 200), (54, 900)):
+        words = [f"w{i}" for i in range(50 * step + length)]
+        rows = [(i, " ".join(words[i * step : i * step + length])) for i in range(50)]
+        got = near.near_copies(documents(rows), 4).collect()
+        assert {r["component_id"] for r in got} == {0}
 
 
 def test_one_of_each_group_stays_with_all_columns(documents):
