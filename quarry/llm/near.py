@@ -137,14 +137,25 @@ def full_sets(docs: DataFrame, size: int) -> DataFrame:
     return found.groupBy("set_id").agg(F.first("shingles").alias("shingles"))
 
 
-def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The ``(src, dst)`` pairs whose full sets have a similarity of ``percent`` or more."""
+def compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """``(src, dst)`` pairs with how many shingles their full sets have in ``common`` and in ``total``."""
     # The centre's set goes first: many pairs share it, and the next join deals them by member.
     both = pairs.join(sets.select(F.col("set_id").alias("dst"), F.col("shingles").alias("b")), "dst").join(
         sets.select(F.col("set_id").alias("src"), F.col("shingles").alias("a")), "src"
     )
-    common = F.size(F.array_intersect("a", "b"))
-    return both.where(100 * common >= percent * (F.size("a") + F.size("b") - common)).select("src", "dst")
+    common = both.select("src", "dst", F.size("a").alias("a"), F.size("b").alias("b"), F.size(F.array_intersect("a", "b")).alias("common"))
+    return common.select("src", "dst", "common", (F.col("a") + F.col("b") - F.col("common")).alias("total"))
+
+
+def merged(linked: DataFrame, more: DataFrame) -> DataFrame:
+    """The ``(node, component)`` table after the components that the links ``more`` join become one."""
+    ends = more.join(linked.select(F.col("node").alias("src"), F.col("component").alias("a")), "src").join(
+        linked.select(F.col("node").alias("dst"), F.col("component").alias("b")), "dst"
+    )
+    between = cut_lineage(ends.select(F.col("a").alias("src"), F.col("b").alias("dst")).distinct())
+    joined = between.select(F.explode(F.array("src", "dst")).alias("node")).distinct()
+    names = connected_components(between, joined).select(F.col("node").alias("component"), F.col("component").alias("name"))
+    return linked.join(names, "component", "left").select("node", F.coalesce("name", "component").alias("component"))
 
 
 def near_copies(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
@@ -175,11 +186,21 @@ def near_copies(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     wanted = spokes.select(F.col("src").alias("set_id")).distinct()
     texts = docs.select("doc_id", "text").join(nodes.join(wanted, "set_id", "left_semi").select("doc_id"), "doc_id", "left_semi")
     sets = cut_lineage(full_sets(texts, size))
-    links = cut_lineage(confirmed(pairs, sets, percent))
-    linked = connected_components(links, nodes.select(F.col("set_id").alias("node")))
+    close = 100 * F.col("common") >= percent * F.col("total")
+    measured = cut_lineage(compared(pairs, sets))
+    linked = connected_components(measured.where(close).select("src", "dst"), nodes.select(F.col("set_id").alias("node")))
 
     # Members of a band outside its largest group, against all members of other groups.
-    placed = spokes.where("size > 2").join(linked.select(F.col("node").alias("src"), "component"), "src")
+    # Jaccard distance obeys the triangle inequality, so two close members are about equally far from
+    # their band's centre, and most others need no comparison.
+    to_centres = measured.groupBy("src").agg(
+        F.map_from_entries(F.collect_list(F.struct("dst", F.col("common") / F.col("total")))).alias("to_centres")
+    )
+    placed = (
+        spokes.where("size > 2")
+        .join(linked.withColumnRenamed("node", "src").join(to_centres, "src", "left"), "src")
+        .select("key", "src", "component", F.coalesce(F.try_element_at("to_centres", F.col("dst")), F.lit(1.0)).alias("likeness"))
+    )
     main = (
         placed.groupBy("key", "component")
         .count()
@@ -198,6 +219,7 @@ def near_copies(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
             b,
             (F.col("a.key") == F.col("b.key"))
             & (F.col("a.component") != F.col("b.component"))
+            & (F.abs(F.col("a.likeness") - F.col("b.likeness")) <= 1 - percent / 100 + 1e-9)
             & (100 * F.least("a.n", "b.n") >= percent * F.greatest("a.n", "b.n"))
             # A pair counts in the first band that it shares.
             & (F.get(F.array_intersect("a.bands", "b.bands"), F.lit(0)) == F.col("a.key"))
@@ -207,9 +229,9 @@ def near_copies(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
         .select(F.least("a.src", "b.src").alias("src"), F.greatest("a.src", "b.src").alias("dst"))
         .distinct()
     )
-    more = cut_lineage(confirmed(again, sets, percent))
+    more = cut_lineage(compared(again, sets).where(close).select("src", "dst"))
     if not more.isEmpty():
-        linked = connected_components(links.union(more), nodes.select(F.col("set_id").alias("node")))
+        linked = merged(linked, more)
 
     groups = nodes.join(linked.withColumnRenamed("node", "set_id"), "set_id").select("set_id", "component", "doc_id")
     least = groups.groupBy("component").agg(F.min("doc_id").alias("component_id"))
