@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
 from quarry.sources.menu import Parsed, conform
+from quarry.sources.tables import number_lines
 
 # Schema of a usable rating row.
 RATING_SCHEMA = StructType(
@@ -19,7 +20,18 @@ RATING_SCHEMA = StructType(
 )
 
 
-def read_ratings(ratings: DataFrame) -> Parsed:
+def read_rating_files(spark: SparkSession, path: str) -> DataFrame:
+    """``(line_id, user_id, movie_id, rating)`` from CSV files with a header line.
+
+    The first three columns count, whatever their names; further ones are ignored.  A row without
+    a number in each of the three has a null rating, so :func:`read_ratings` sets it aside.
+    """
+    files = spark.read.schema("user_id long, movie_id long, rating double").csv(path, header=True, enforceSchema=True)
+    rating = F.when(F.col("user_id").isNotNull() & F.col("movie_id").isNotNull(), F.col("rating"))
+    return number_lines(files).withColumn("rating", rating)
+
+
+def read_ratings(ratings: DataFrame, on_malformed: str = "drop") -> Parsed:
     """Usable rating rows ``(line_id, user_id, movie_id, rating)``.
 
     A row is usable when ``user_id`` and ``rating`` are present and the
@@ -37,7 +49,7 @@ def read_ratings(ratings: DataFrame) -> Parsed:
     # Plain predicates on the source columns, so the scan receives them as pushed filters.
     rows = conform(ratings.where(usable), RATING_SCHEMA)
     rejected = tagged.where(F.col("_reason").isNotNull()).select("line_id", F.col("_reason").alias("reason"))
-    return Parsed(rows, rejected)
+    return Parsed(rows, rejected).checked(on_malformed)
 
 
 def latest_cells(rows: DataFrame) -> DataFrame:

@@ -21,23 +21,22 @@ def as_frame(spark: SparkSession, table) -> DataFrame:
     return spark.read.parquet(str(table))
 
 
-def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
-    """``(line_id, line)`` from text files, ``line_id`` following file order.
+def number_lines(files: DataFrame) -> DataFrame:
+    """The rows of text or CSV files as read, with a ``line_id`` that follows file order.
 
     Lines are ordered by file path, then the split's start offset in the
     file, then their position within the split
     (``monotonically_increasing_id`` grows within a task); the ordering key
     is then densely ranked with :func:`quarry.operators.indexing.dense_index`,
     which ranks range partitions in parallel instead of in one window task.
-    The result feeds the line readers (menu records, baskets, votes).
     """
     from pyspark.sql import functions as F
 
     from quarry.operators.indexing import dense_index
     from quarry.session import cut_lineage
 
-    raw = spark.read.text(path).select(
-        F.col("value").alias("line"),
+    raw = files.select(
+        "*",
         F.struct(
             F.col("_metadata.file_path").alias("f"),
             F.col("_metadata.file_block_start").alias("b"),
@@ -46,4 +45,9 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     )
     raw = cut_lineage(raw)
     ids = dense_index(raw, "_order", "line_id")
-    return raw.join(ids, "_order").select("line_id", "line")
+    return raw.join(ids, "_order").select("line_id", *files.columns)
+
+
+def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
+    """``(line_id, line)`` from text files, for the line readers (menu records, baskets, votes, points)."""
+    return number_lines(spark.read.text(path)).withColumnRenamed("value", "line")
