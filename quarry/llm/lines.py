@@ -1,8 +1,8 @@
 """Removing passages of several lines that repeat across documents.
 
-The lines of a text are grouped into chunks whose boundaries depend on the hashes of two
-neighbouring lines alone, so a passage is cut alike wherever it stands.  Chunks of several lines
-that occur more than once in the whole table are removed, apart from their first occurrence.
+Any two neighbouring lines that stand together in an earlier place are a repeated passage, and
+longer ones are made of such pairs.  So every passage of two lines or more is found in full,
+wherever it begins and ends.
 """
 
 from __future__ import annotations
@@ -10,96 +10,81 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: A chunk ends after a pair of lines with a probability of one in so many.
-CUT = 3
-
 
 def line_chunks(text: Column) -> Column:
-    """The text's chunks of lines in order: ``lines`` (their number) and ``text``.
+    """The text's lines in order, each with the blank lines after it: ``lines`` (their number) and ``text``.
 
-    Joined by line breaks, the chunks give the text back.
+    Blank lines at the start are a chunk of their own.  Joined by line breaks, the chunks give the text back.
     """
-    lines = F.split(text, "\n", -1)
-
-    def cut(lines: Column) -> Column:
-        def chosen(i: Column) -> Column:
-            return (i > 1) & (F.pmod(F.xxhash64(F.get(lines, i - 2), F.get(lines, i - 1)), F.lit(CUT)) == 0)
-
-        # Of neighbouring candidates only the first counts, so no chunk inside a text is one line.
-        def ends(i: Column) -> Column:
-            return (i == F.size(lines)) | (chosen(i) & ~chosen(i - 1))
-
-        bounds = F.filter(F.sequence(F.lit(1), F.size(lines)), ends)
-        return F.transform(
-            bounds,
-            lambda end, k: F.struct(
-                (end - F.when(k > 0, F.get(bounds, k - 1)).otherwise(0)).alias("lines"),
-                F.array_join(
-                    F.slice(
-                        lines,
-                        F.when(k > 0, F.get(bounds, k - 1)).otherwise(0) + 1,
-                        end - F.when(k > 0, F.get(bounds, k - 1)).otherwise(0),
-                    ),
-                    "\n",
-                ).alias("text"),
-            ),
-        )
+    return F.transform(
+        F.split(text, r"\n(?=[^\n\S]*+\S)", -1),
+        lambda c: F.struct((F.regexp_count(c, F.lit("\n")) + 1).alias("lines"), c.alias("text")),
+    )
 
-    return F.flatten(F.transform(F.array(lines), cut))
 
+def written_lines(text: Column) -> Column:
+    """The first line of every chunk: all lines but the blank ones, after an empty one if the text starts blank."""
+    return F.transform(line_chunks(text), lambda c: F.substring_index(c["text"], "\n", 1))
 
-def repeated_chunks(docs: DataFrame) -> DataFrame:
-    """``hash`` and ``keep_id`` of every chunk of several lines that stands in the table twice or more.
 
-    Chunks are grouped by their text, which compares bytes.  Should different repeated chunks
-    share a hash, none of them is returned, and so none is removed.
-    """
-    chunks = docs.select("doc_id", F.explode(line_chunks(F.col("text"))).alias("chunk"))
-    several = chunks.where("chunk.lines > 1 and trim(chunk.text) != ''").select("doc_id", F.col("chunk.text").alias("chunk"))
-    by_text = several.groupBy("chunk").agg(F.count(F.lit(1)).alias("times"), F.min("doc_id").alias("keep_id"))
-    by_hash = by_text.groupBy(F.xxhash64("chunk").alias("hash")).agg(
-        F.count(F.lit(1)).alias("texts"), F.max("times").alias("times"), F.min("keep_id").alias("keep_id")
+def line_pairs(rows: DataFrame) -> DataFrame:
+    """``doc_id``, ``digest``, ``place``, ``a`` and ``b``: the hashes of every two neighbouring lines."""
+    hashes = F.transform(written_lines(F.col("text")), lambda line: F.when(line.rlike(r"\S"), F.xxhash64(line)))
+    pairs = F.transform(
+        F.array(hashes), lambda h: F.zip_with(h, F.slice(h, 2, F.size(h)), lambda a, b: F.struct(a.alias("a"), b.alias("b")))
     )
-    return by_hash.where("texts = 1 and times > 1").select("hash", "keep_id")
+    pairs = rows.select("doc_id", "digest", F.posexplode(F.flatten(pairs)).alias("place", "pair"))
+    return pairs.select("doc_id", "digest", "place", "pair.*").where("a is not null and b is not null")
+
+
+def shared_hashes(rows: DataFrame) -> DataFrame:
+    """``hash`` of all lines that differ in their bytes but not in their hash; hardly ever any."""
+    lines = rows.select(F.explode(written_lines(F.col("text"))).alias("line")).distinct()
+    return lines.groupBy(F.xxhash64("line").alias("hash")).count().where("count > 1").select("hash")
 
 
 def without_repeated_lines(docs: DataFrame) -> DataFrame:
-    """Remove passages that repeat, but for the first occurrence in the smallest ``doc_id``.
+    """Remove passages of two lines or more that stand in an earlier place of the table.
 
     Returns one row per row of ``docs``: ``doc_id``, ``text``, ``n_lines`` and ``removed_lines``.
-    Null texts count as empty.  Rows that share an id are handled alike.
+    Places are ordered by ``doc_id``, null first, then by line.  Every line stays where it stands
+    first, so no line is lost from the table.  Blank lines don't count in comparisons and go with
+    the line before them.  Null texts count as empty, and equal rows are handled alike.
     """
-    docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    chunks = line_chunks(F.col("text"))
-    hashes = F.transform(chunks, lambda c: F.xxhash64(c["text"]))
-    places = docs.select("doc_id", hashes.alias("hashes"), F.transform(chunks, lambda c: c["lines"]).alias("lines"))
-    places = places.select("doc_id", "hashes", F.posexplode("lines").alias("place", "lines")).where("lines > 1")
-    places = places.select(
-        "doc_id",
-        "place",
-        F.get("hashes", F.col("place")).alias("hash"),
-        (F.array_position("hashes", F.get("hashes", F.col("place"))) == F.col("place") + 1).alias("first"),
+    rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("digest", F.xxhash64("text"))
+    pairs = line_pairs(rows)
+    shared = F.broadcast(shared_hashes(rows))
+    repeated = (
+        pairs.groupBy("a", "b")
+        .agg(F.count(F.lit(1)).alias("times"), F.min(F.struct("doc_id", "digest", "place")).alias("first"))
+        .where("times > 1")
+        .join(shared, F.col("hash").isin(F.col("a"), F.col("b")), "left_anti")
+        .select("a", "b", "first")
     )
+    same_row = F.col("doc_id").eqNullSafe(F.col("first.doc_id")) & (F.col("digest") == F.col("first.digest"))
     gone = (
-        places.join(repeated_chunks(docs), "hash")
-        .where(~(F.col("first") & F.col("doc_id").eqNullSafe(F.col("keep_id"))))
-        .groupBy("doc_id")
+        pairs.join(repeated, ["a", "b"])
+        # In a run of equal lines the second pair overlaps the first, which stays.
+        .where(~(same_row & (F.col("place") <= F.col("first.place") + 1)))
+        .groupBy(F.col("doc_id").alias("id"), F.col("digest").alias("of"))
         .agg(F.collect_set("place").alias("gone"))
     )
-    rows = docs.join(gone, "doc_id", "left")
+    found = rows.join(gone, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("digest") == F.col("of")), "left")
 
     def result(chunks: Column) -> Column:
-        left = F.filter(chunks, lambda c, i: ~F.array_contains("gone", i))
-        total = F.aggregate(chunks, F.lit(0), lambda n, c: n + c["lines"])
+        places = F.sequence(F.lit(0), F.size(chunks) - 1)
+        stay = F.array_except(places, F.concat("gone", F.transform("gone", lambda i: i + 1)))
+        left = F.transform(stay, lambda i: F.get(chunks, i))
         return F.struct(
             F.array_join(F.transform(left, lambda c: c["text"]), "\n").alias("text"),
-            (total - F.aggregate(left, F.lit(0), lambda n, c: n + c["lines"])).alias("removed"),
+            F.aggregate(left, F.lit(0), lambda n, c: n + c["lines"]).alias("lines"),
         )
 
-    cleaned = F.when(F.col("gone").isNotNull(), F.get(F.transform(F.array(chunks), result), F.lit(0)))
-    return rows.select("doc_id", "text", cleaned.alias("cleaned")).select(
+    cleaned = F.when(F.col("gone").isNotNull(), F.get(F.transform(F.array(line_chunks(F.col("text"))), result), F.lit(0)))
+    n_lines = F.regexp_count("text", F.lit("\n")) + 1
+    return found.select("doc_id", "text", n_lines.alias("n_lines"), cleaned.alias("cleaned")).select(
         "doc_id",
         F.coalesce("cleaned.text", "text").alias("text"),
-        F.regexp_count("text", F.lit("\n")).alias("breaks"),
-        F.coalesce("cleaned.removed", F.lit(0)).alias("removed_lines"),
-    ).select("doc_id", "text", (F.col("breaks") + 1).alias("n_lines"), "removed_lines")
+        "n_lines",
+        (F.col("n_lines") - F.coalesce("cleaned.lines", "n_lines")).alias("removed_lines"),
+    )

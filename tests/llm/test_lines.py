@@ -1,3 +1,5 @@
+import random
+
 from pyspark.sql import functions as F
 
 from quarry.llm import lines
@@ -25,3 +27,44 @@ def test_chunks_join_to_the_text(documents):
     rows = documents(list(enumerate(texts))).select("text", lines.line_chunks(F.col("text")).alias("c")).collect()
     assert all("\n".join(c["text"] for c in r["c"]) == r["text"] for r in rows)
     assert all(sum(c["lines"] for c in r["c"]) == r["text"].count("\n") + 1 for r in rows)
+
+
+def plain_removal(rows):
+    """Texts without the lines of every neighbouring pair that stands in an earlier place."""
+    first, left = {}, {}
+    for i, text in sorted(rows):
+        lines, gone = text.split("\n"), set()
+        for k, pair in enumerate(zip(lines, lines[1:])):
+            at = first.setdefault(pair, (i, k))
+            if at[0] != i or k > at[1] + 1:
+                gone |= {k, k + 1}
+        left[i] = "\n".join(line for k, line in enumerate(lines) if k not in gone)
+    return left
+
+
+def test_short_passages_go_in_full(documents):
+    rows = []
+    for n in range(2, 7):
+        for case in range(10):
+            passage = "\n".join(f"Part {n}.{case}, line {k}: as agreed." for k in range(n))
+            rows += [(len(rows) + k, f"start {n} {case} {k}\n{passage}\nend {n} {case} {k}") for k in range(3)]
+    got = {r["doc_id"]: r for r in lines.without_repeated_lines(documents(rows)).collect()}
+    for i, text in rows:
+        ends = text.split("\n")
+        assert got[i]["text"] == (text if i % 3 == 0 else f"{ends[0]}\n{ends[-1]}")
+        assert got[i]["removed_lines"] == (0 if i % 3 == 0 else len(ends) - 2)
+
+
+def test_mixed_passages_match_a_plain_scan(documents):
+    rng = random.Random(5)
+    rows = [(i, "\n".join(rng.choices("abcdefghijklmnop", k=rng.randint(1, 12)))) for i in range(150)]
+    rows += [(200, "z\nz\nz\nz"), (201, "y\ny\ny"), (202, "q\nr\nq\nr\nq")]
+    got = {r["doc_id"]: r["text"] for r in lines.without_repeated_lines(documents(rows)).collect()}
+    assert got == plain_removal(rows)
+    assert {c for t in got.values() for c in t.split("\n")} >= {c for _, t in rows for c in t.split("\n")}
+
+
+def test_blank_lines_and_rows_with_equal_or_null_ids(documents):
+    rows = [(None, "\na\n\nb\nc"), (1, "x\na\nb\n\ny"), (1, "other\nwords\nx"), (2, "a\n\nz"), (None, "words\nx\nw")]
+    got = sorted((r["doc_id"] or 0, r["text"]) for r in lines.without_repeated_lines(documents(rows)).collect())
+    assert got == [(0, "\na\n\nb\nc"), (0, "words\nx\nw"), (1, "other"), (1, "x\ny"), (2, "a\n\nz")]
