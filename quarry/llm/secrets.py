@@ -3,13 +3,14 @@
 Three patterns find credentials with a known look.  The battery finds others: every long token
 gets an inferred encoding (its alphabet), and three tests ask whether its characters could be
 drawn at random from it: chi-squared uniformity, runs of character classes and serial
-correlation.  Short tokens pass such tests too easily, so a token is reported only if ordinary
-writing of the same length would rarely look like it, with the false-discovery rate held over
-all tokens of a document (Benjamini-Hochberg).
+correlation.  Short tokens pass such tests too easily, so a token is reported only if its
+characters would rarely follow each other like this in ordinary writing, with the false-discovery
+rate held over all tokens of a document (Benjamini-Hochberg).
 """
 
 from __future__ import annotations
 
+import math
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -31,6 +32,9 @@ ENCODINGS = (
     ("^[0-9]+$", DIGITS),
     ("^[0-9a-f]+$", DIGITS + LOWER[:6]),
     ("^[0-9A-F]+$", DIGITS + LOWER[:6].upper()),
+    ("^[a-z]+$", LOWER),
+    ("^[A-Z]+$", LOWER.upper()),
+    ("^[A-Za-z]+$", LOWER + LOWER.upper()),
     ("^[a-z0-9]+$", DIGITS + LOWER),
     ("^[A-Z0-9]+$", DIGITS + LOWER.upper()),
     ("^[A-Za-z0-9]+$", DIGITS + LOWER + LOWER.upper()),
@@ -42,6 +46,37 @@ REJECT = 0.001
 FALSE_DISCOVERIES = 0.01
 # In ordinary writing, the chance that the next character changes class (lower, upper, digit, sign).
 CLASS_CHANGE = 0.2
+# Bits that a letter (column) carries after another one (row), a to z, rounded and 9 at most.
+# Counted in English, German, French, Spanish, Italian, Dutch and Portuguese text without accents.
+LETTER_PAIRS = (
+    "65448757576343658343567867 36782877369388479456498969 39584992495589289574599999 "
+    "37862887379677389557488989 66455657586452768234667687 37863478299587379455498978 "
+    "37872955497574479446388989 28982998398466399464497989 45454559966452467534859796 "
+    "27852678484685369859368986 27872875496576369554486978 37752767298477379854479969 "
+    "24872889399757339867598989 37433637486785489843568976 75556668686442548345466888 "
+    "38773776498488349364498979 59997999699898797787197999 36652758396656379544577977 "
+    "47373775396677448742477968 38782885398688379455587967 45564557486443759344877787 "
+    "29891899399788389679689999 28862885399785389558598889 46463687398669539762688668 "
+    "27674778497644439534577977 27782987289788499886395985"
+).split()
+
+
+def writing_bits(before: str, char: str) -> float:
+    """Bits that ``char`` carries after ``before`` in ordinary writing, identifiers and paths included."""
+
+    def kind(c: str) -> str:
+        return "digit" if c in DIGITS else "lower" if c in LOWER else "upper" if c.lower() in LOWER else "sign"
+
+    old, new = kind(before), kind(char)
+    if old == new:
+        bits = -math.log2(1 - CLASS_CHANGE)
+    elif (old, new) == ("upper", "lower") or old == "sign":
+        bits = 1.0  # Words often follow a sign or begin with a capital.
+    else:
+        bits = math.log2(3 / CLASS_CHANGE)
+    if new in ("lower", "upper") and (old == new or (old, new) == ("upper", "lower")):
+        return bits + int(LETTER_PAIRS[LOWER.index(before.lower())][LOWER.index(char.lower())])
+    return bits + math.log2({"digit": 10, "sign": 4}.get(new, 26))
 
 
 def matches(text: Column, pattern: str, kind: str, group: int = 0, shortest: int = 0) -> Column:
@@ -85,8 +120,8 @@ def normal_tail(z: Column) -> Column:
 
 
 def battery(token: Column) -> Column:
-    """``(random, ordinary)``: whether ``token`` passes as random, and the chance that ordinary
-    writing of its length changes character class as often."""
+    """``(random, ordinary)``: whether ``token`` passes as random, and a bound on the chance that
+    ordinary writing looks as much like a random string."""
     n = F.char_length(token).cast("double")
     chars = F.split(token, "")
     alphabet = reduce(
@@ -128,16 +163,24 @@ def battery(token: Column) -> Column:
     random = (
         (normal_tail(uniform) > REJECT) & (normal_tail(few_runs) > REJECT) & (2 * normal_tail(serial) > REJECT)
     )
-    expected = (n - 1) * CLASS_CHANGE
-    ordinary = normal_tail((changes - expected - 0.5) / F.sqrt(expected * (1 - CLASS_CHANGE)))
+    # Ordinary writing is seldom much likelier as a random string: by a factor of x with a chance of 1/x at most.
+    # The encoding is chosen by the token itself, so the factor is divided by the number of choices.
+    every = ENCODINGS[-1][1]
+    table = ",".join(f"{writing_bits(a, b):.2f}" for a in every for b in every)
+    bits = F.split(F.lit(table), ",").cast("array<double>")
+    codes = F.transform(chars, lambda c: F.instr(F.lit(every), c) - 1)
+    pairs = F.zip_with(codes, F.slice(codes, F.lit(2), F.size(codes)), lambda a, b: F.get(bits, a * len(every) + b))
+    written = F.aggregate(pairs, F.lit(0.0), lambda s, x: s + F.coalesce(x, F.lit(0.0)))
+    surplus = written - (n - 1) * F.log2(size) - math.log2(len(ENCODINGS))
+    ordinary = F.least(F.pow(F.lit(2.0), -surplus), F.lit(1.0))
     return F.struct(random.alias("random"), ordinary.alias("ordinary"))
 
 
 def random_tokens(text: Column) -> Column:
     """Spans of long tokens that look random, like :func:`matches`."""
     tested = F.transform(
-        # A token of one character class is never reported, so the tests skip it.
-        F.filter(matches(text, LONG_TOKEN, "random"), lambda s: s["value"].rlike("[0-9]") & s["value"].rlike("[A-Za-z]")),
+        # A number alone can't be told from a random one.
+        F.filter(matches(text, LONG_TOKEN, "random"), lambda s: s["value"].rlike("[A-Za-z]")),
         lambda s: F.struct(s.alias("span"), battery(s["value"]).alias("test")),
     )
 
