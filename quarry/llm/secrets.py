@@ -186,9 +186,8 @@ def random_tokens(text: Column) -> Column:
 
     def discoveries(found: Column) -> Column:
         ranked = F.array_sort(F.transform(found, lambda t: t["test"]["ordinary"]))
-        passing = F.filter(
-            ranked, lambda p: p <= F.array_position(ranked, p) * FALSE_DISCOVERIES / F.size(ranked)
-        )
+        # Of equal chances the last has the rank that counts, so a repeated key is found like a single one.
+        passing = F.filter(ranked, lambda p, i: p <= (i + 1) * FALSE_DISCOVERIES / F.size(ranked))
         limit = F.coalesce(F.array_max(passing), F.lit(-1.0))
         return F.transform(
             F.filter(found, lambda t: t["test"]["random"] & (t["test"]["ordinary"] <= limit)), lambda t: t["span"]
