@@ -164,12 +164,13 @@ def near_copies(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     Returns one row per row of ``docs``: ``doc_id``, ``n_shingles``, ``component_id`` (the
     smallest id of the group) and ``kept`` (whether the row has that id).  Words are separated
     by white space and shingles have ``size`` of them; a shorter text is one shingle.  Texts
-    that are null or have no word are linked with nothing.  Candidates come from random bands:
+    that are null or have no word are linked with nothing.  Neither are rows with a null id: they
+    are kept, with a null ``component_id``.  Candidates come from random bands:
     a pair at the threshold is missed with a probability below 1e-5, and closer ones far less.
     """
     rows = cut_lineage(sketches(docs, size))
     nodes = cut_lineage(
-        rows.where("set_id is not null")
+        rows.where("set_id is not null and doc_id is not null")
         .groupBy("set_id")
         .agg(F.min(F.struct("doc_id", "bands")).alias("one"), F.max("n_shingles").alias("n"))
         .select("set_id", "one.*", "n")
@@ -239,7 +240,7 @@ def near_copies(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     return rows.join(named, "set_id", "left").select(
         "doc_id",
         "n_shingles",
-        F.coalesce("component_id", "doc_id").alias("component_id"),
+        F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id")).alias("component_id"),
         F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)).alias("kept"),
     )
 

@@ -69,6 +69,13 @@ def test_one_of_each_group_stays_with_all_columns(documents):
     assert near.near_copies(df.limit(0)).count() == 0
 
 
+def test_a_null_id_leaves_the_other_copies_grouped(documents):
+    df = documents([(None, "a b c d e f"), (5, "a b c d e f"), (3, "a b c d e f")])
+    got = {(r["doc_id"], r["component_id"], r["kept"]) for r in near.near_copies(df).collect()}
+    assert got == {(None, None, True), (3, 3, True), (5, 3, False)}
+    assert {r["doc_id"] for r in near.without_near_copies(df).collect()} == {None, 3}
+
+
 def test_word_hashes_depend_on_the_word_alone():
     import numpy as np
 
