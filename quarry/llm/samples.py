@@ -15,6 +15,11 @@ def id_remainder(parts: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % parts
 
 
+def drawn(key: Column, share: float) -> Column:
+    """Whether the hash of ``key`` is in the lowest ``share`` (above 0) of all 64-bit values."""
+    return F.xxhash64(key) <= F.lit(int(2**64 * share) - 2**63 - 1)
+
+
 def labelled_texts(docs: DataFrame, labels: DataFrame, size: int) -> tuple[list[tuple[str, object]], dict[object, float]]:
     """About ``size`` texts of each label, and each label's share of ``labels``.
 
@@ -25,8 +30,7 @@ def labelled_texts(docs: DataFrame, labels: DataFrame, size: int) -> tuple[list[
     counts = {r["label"]: r["count"] for r in labels.groupBy("label").count().collect()}
     if not counts:
         return [], {}
-    draw = F.pmod(F.xxhash64("doc_id"), F.lit(10**6))
-    wanted = [(F.col("label") == k) & (draw < int(10**6 * min(1, size / n))) for k, n in counts.items()]
+    wanted = [(F.col("label") == k) & drawn(F.col("doc_id"), min(1, size / n)) for k, n in counts.items()]
     chosen = wanted[0]
     for more in wanted[1:]:
         chosen |= more
