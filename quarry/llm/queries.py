@@ -8,8 +8,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm import language, quality, toxicity
+from quarry.llm.centroids import clustered
 from quarry.llm.exact import exact_copies
+from quarry.llm.filters import filter_interactions
 from quarry.llm.fingerprints import compared_fingerprints
+from quarry.llm.licenses import licenses
 from quarry.llm.lines import without_repeated_lines
 from quarry.llm.near import near_copies
 from quarry.llm.packing import packed, token_pieces
@@ -95,3 +98,18 @@ def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """All documents as SentencePiece ids, with the result of decoding them."""
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     return encoded(read_table(spark, folder, "documents"), model)
+
+
+def license_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """The licenses that every document names, by phrases and by statements."""
+    return licenses(read_table(spark, folder, "documents"))
+
+
+def embedding_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """The cluster of every embedding, from ten rounds of k-means with eight centroids."""
+    return clustered(read_table(spark, folder, "embeddings"), k=8, rounds=10)
+
+
+def document_filter_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """What each of five text filters removes from each source, in every order they could run in."""
+    return filter_interactions(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
