@@ -11,6 +11,7 @@ rate held over all tokens of a document (Benjamini-Hochberg).
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -40,6 +41,8 @@ ENCODINGS = (
     ("^[A-Za-z0-9]+$", DIGITS + LOWER + LOWER.upper()),
     ("", DIGITS + LOWER + LOWER.upper() + "+/_-"),
 )
+# Elements of an array that are scanned one by one; more are passed over in blocks of as many.
+BLOCK = 128
 # A test speaks against randomness below this p-value.
 REJECT = 0.001
 # Share of false discoveries allowed among a document's reported tokens.
@@ -79,6 +82,35 @@ def writing_bits(before: str, char: str) -> float:
     return bits + math.log2({"digit": 10, "sign": 4}.get(new, 26))
 
 
+def bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once, however often ``use`` mentions it."""
+    return F.element_at(F.transform(F.array(value), use), 1)
+
+
+def blocks(items: Column) -> Column:
+    """``items`` cut into arrays of :data:`BLOCK`; scans over two levels stay far from quadratic."""
+    starts = F.filter(F.sequence(F.lit(0), F.size(items), F.lit(BLOCK)), lambda i: i < F.size(items))
+    return F.transform(starts, lambda i: F.slice(items, i + 1, BLOCK))
+
+
+def total(numbers: Column) -> Column:
+    return F.aggregate(numbers, F.lit(0), lambda s, x: s + x)
+
+
+def totals_before(numbers: Column) -> Column:
+    """For each of an array of integers, the sum of those before it."""
+
+    def placed(parts: Column) -> Column:
+        sums = F.transform(parts, total)
+        offsets = bound(sums, lambda all_: F.transform(all_, lambda _, i: total(F.slice(all_, 1, i))))
+        return F.zip_with(parts, offsets, lambda part, before: F.struct(part.alias("part"), before.alias("before")))
+
+    def inside(block: Column) -> Column:
+        return F.transform(block["part"], lambda _, i: block["before"] + total(F.slice(block["part"], 1, i)))
+
+    return F.flatten(F.transform(bound(bound(numbers, blocks), placed), inside))
+
+
 def matches(text: Column, pattern: str, kind: str, group: int = 0, shortest: int = 0) -> Column:
     """Leftmost non-overlapping matches as ``(start, kind, end, value)``, in code points.
 
@@ -87,31 +119,26 @@ def matches(text: Column, pattern: str, kind: str, group: int = 0, shortest: int
     """
     whole = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     value = whole if group == 0 else F.regexp_extract_all(text, F.lit(pattern), F.lit(group))
-    gaps = F.split(text, pattern, -1)
-
-    def total(parts: Column) -> Column:
-        return F.aggregate(parts, F.lit(0), lambda n, part: n + F.char_length(part))
-
-    def span(found: Column, i: Column) -> Column:
-        start = total(F.slice(gaps_col, 1, i + 1)) + total(F.slice(whole_col, 1, i))
-        return F.struct(
-            start.alias("start"),
-            F.lit(KINDS.index(kind)).alias("kind"),
-            (start + F.char_length(found)).alias("end"),
-            F.element_at(value_col, i + 1).alias("value"),
+    # The text between matches, and after the last one.
+    gaps = F.transform(F.split(text, pattern, -1), F.char_length)
+
+    def spans(found: Column) -> Column:
+        sizes = F.transform(found["whole"], F.char_length)
+        # Every match follows the gap with its number; the last gap follows none.
+        steps = F.zip_with(found["gaps"], sizes, lambda gap, size: gap + F.coalesce(size, F.lit(0)))
+        ends = F.zip_with(totals_before(steps), steps, lambda before, step: before + step)
+        each = F.arrays_zip(F.slice(ends, 1, F.size(sizes)).alias("end"), sizes.alias("size"), found["value"].alias("value"))
+        placed = F.transform(
+            each,
+            lambda m: F.struct(
+                (m["end"] - m["size"]).alias("start"), F.lit(KINDS.index(kind)).alias("kind"), m["end"].alias("end"), m["value"].alias("value")
+            ),
         )
-
-    # One-element arrays bind the regular expressions' results, so that each runs once a text.
-    bound = F.array(F.struct(whole.alias("whole"), value.alias("value"), gaps.alias("gaps")))
-    whole_col = value_col = gaps_col = None
-
-    def spans(parts: Column) -> Column:
-        nonlocal whole_col, value_col, gaps_col
-        whole_col, value_col, gaps_col = parts["whole"], parts["value"], parts["gaps"]
-        return F.filter(F.transform(whole_col, span), lambda s: F.char_length(s["value"]) >= shortest)
+        return F.filter(placed, lambda s: F.char_length(s["value"]) >= shortest)
 
     none = F.expr("cast(array() as array<struct<start:int,kind:int,end:int,value:string>>)")
-    return F.when(text.rlike(pattern), F.flatten(F.transform(bound, spans))).otherwise(none)
+    parts = F.struct(whole.alias("whole"), value.alias("value"), gaps.alias("gaps"))
+    return F.when(text.rlike(pattern), bound(parts, spans)).otherwise(none)
 
 
 def normal_tail(z: Column) -> Column:
@@ -119,61 +146,72 @@ def normal_tail(z: Column) -> Column:
     return F.lit(1.0) / (F.lit(1.0) + F.exp(z * 1.5976 + z * z * z * 0.070566))
 
 
+def serial_correlation(places: Column) -> Column:
+    """How far neighbouring numbers of an array go together, as the size of a normal score."""
+    n = F.size(places).cast("double")
+
+    def score(mean: Column) -> Column:
+        squared = F.aggregate(places, F.lit(0.0), lambda s, x: s + x * x) - n * mean * mean
+        pairs = F.zip_with(F.slice(places, 1, F.size(places) - 1), F.slice(places, 2, F.size(places) - 1), lambda a, b: a * b)
+        products = F.aggregate(pairs, F.lit(0.0), lambda s, x: s + x)
+        return F.abs(products - (n - 1) * mean * mean) / (squared + 1e-9) * F.sqrt(n)
+
+    return bound(F.aggregate(places, F.lit(0.0), lambda s, x: s + x) / n, score)
+
+
 def battery(token: Column) -> Column:
     """``(random, ordinary)``: whether ``token`` passes as random, and a bound on the chance that
     ordinary writing looks as much like a random string."""
     n = F.char_length(token).cast("double")
-    chars = F.split(token, "")
-    alphabet = reduce(
+    encoding = reduce(
         lambda rest, e: F.when(token.rlike(e[0]), F.lit(e[1])).otherwise(rest),
         reversed(ENCODINGS[:-1]),
         F.lit(ENCODINGS[-1][1]),
     )
-    size = F.char_length(alphabet).cast("double")
-
-    # Chi-squared statistic of the character counts, as a normal score (Wilson-Hilferty).
-    squares = F.aggregate(
-        F.array_distinct(chars), F.lit(0.0), lambda s, c: s + F.pow(n - F.char_length(F.replace(token, c, F.lit(""))), 2)
-    )
-    chi2 = squares * size / n - n
-    spread = F.lit(2.0 / 9.0) / (size - 1)
-    uniform = (F.pow(F.greatest(chi2, F.lit(0.0)) / (size - 1), F.lit(1 / 3)) - (1 - spread)) / F.sqrt(spread)
-
-    # Runs of one character class; the share of pairs that a random string changes class in.
-    classes = F.translate(token, DIGITS + LOWER + LOWER.upper(), "0" * 10 + "a" * 26 + "A" * 26)
-    changes = F.char_length(F.regexp_replace(classes, r"(.)(?=\1)", "")).cast("double") - 1
-    same = F.aggregate(
-        F.array(F.lit("[0-9]"), F.lit("[a-z]"), F.lit("[A-Z]")),
-        F.lit(0.0),
-        lambda s, c: s + F.pow(F.regexp_count(alphabet, c) / size, 2),
-    )
-    few_runs = ((1 - same) * (n - 1) - changes) / F.sqrt((1 - same) * same * (n - 1) + 1e-9)
-
-    # Serial correlation of neighbouring characters' places in the alphabet.
-    places = F.transform(chars, lambda c: F.instr(alphabet, c).cast("double"))
-    mean = F.aggregate(places, F.lit(0.0), lambda s, x: s + x) / n
-    squared = F.aggregate(places, F.lit(0.0), lambda s, x: s + x * x) - n * mean * mean
-    products = F.aggregate(
-        F.zip_with(F.slice(places, F.lit(1), F.size(places) - 1), F.slice(places, F.lit(2), F.size(places) - 1), lambda a, b: a * b),
-        F.lit(0.0),
-        lambda s, x: s + x,
-    )
-    serial = F.abs(products - (n - 1) * mean * mean) / (squared + 1e-9) * F.sqrt(n)
-
-    random = (
-        (normal_tail(uniform) > REJECT) & (normal_tail(few_runs) > REJECT) & (2 * normal_tail(serial) > REJECT)
-    )
-    # Ordinary writing is seldom much likelier as a random string: by a factor of x with a chance of 1/x at most.
-    # The encoding is chosen by the token itself, so the factor is divided by the number of choices.
     every = ENCODINGS[-1][1]
     table = ",".join(f"{writing_bits(a, b):.2f}" for a in every for b in every)
     bits = F.split(F.lit(table), ",").cast("array<double>")
-    codes = F.transform(chars, lambda c: F.instr(F.lit(every), c) - 1)
-    pairs = F.zip_with(codes, F.slice(codes, F.lit(2), F.size(codes)), lambda a, b: F.get(bits, a * len(every) + b))
-    written = F.aggregate(pairs, F.lit(0.0), lambda s, x: s + F.coalesce(x, F.lit(0.0)))
-    surplus = written - (n - 1) * F.log2(size) - math.log2(len(ENCODINGS))
-    ordinary = F.least(F.pow(F.lit(2.0), -surplus), F.lit(1.0))
-    return F.struct(random.alias("random"), ordinary.alias("ordinary"))
+
+    def tests(given: Column) -> Column:
+        alphabet, chars = given["alphabet"], given["chars"]
+        size = F.char_length(alphabet).cast("double")
+
+        # Chi-squared statistic of the character counts, as a normal score (Wilson-Hilferty).
+        squares = F.aggregate(
+            F.array_distinct(chars), F.lit(0.0), lambda s, c: s + F.pow(n - F.char_length(F.replace(token, c, F.lit(""))), 2)
+        )
+        chi2 = squares * size / n - n
+        spread = F.lit(2.0 / 9.0) / (size - 1)
+        uniform = (F.pow(F.greatest(chi2, F.lit(0.0)) / (size - 1), F.lit(1 / 3)) - (1 - spread)) / F.sqrt(spread)
+
+        # Runs of one character class; the share of pairs that a random string changes class in.
+        classes = F.translate(token, DIGITS + LOWER + LOWER.upper(), "0" * 10 + "a" * 26 + "A" * 26)
+        changes = F.char_length(F.regexp_replace(classes, r"(.)(?=\1)", "")).cast("double") - 1
+        same = F.aggregate(
+            F.array(F.lit("[0-9]"), F.lit("[a-z]"), F.lit("[A-Z]")),
+            F.lit(0.0),
+            lambda s, c: s + F.pow(F.regexp_count(alphabet, c) / size, 2),
+        )
+        few_runs = bound(same, lambda q: ((1 - q) * (n - 1) - changes) / F.sqrt((1 - q) * q * (n - 1) + 1e-9))
+
+        # Serial correlation of neighbouring characters' places in the alphabet.
+        serial = bound(F.transform(chars, lambda c: F.instr(alphabet, c).cast("double")), serial_correlation)
+
+        random = (
+            (normal_tail(uniform) > REJECT) & (normal_tail(few_runs) > REJECT) & (2 * normal_tail(serial) > REJECT)
+        )
+        # Ordinary writing is seldom much likelier as a random string: by a factor of x with a chance of 1/x at most.
+        # The encoding is chosen by the token itself, so the factor is divided by the number of choices.
+        codes = F.transform(chars, lambda c: F.instr(F.lit(every), c) - 1)
+        pairs = bound(
+            codes, lambda all_: F.zip_with(all_, F.slice(all_, 2, F.size(all_)), lambda a, b: F.get(bits, a * len(every) + b))
+        )
+        written = F.aggregate(pairs, F.lit(0.0), lambda s, x: s + F.coalesce(x, F.lit(0.0)))
+        surplus = written - (n - 1) * F.log2(size) - math.log2(len(ENCODINGS))
+        ordinary = F.least(F.pow(F.lit(2.0), -surplus), F.lit(1.0))
+        return F.struct(random.alias("random"), ordinary.alias("ordinary"))
+
+    return bound(F.struct(encoding.alias("alphabet"), F.split(token, "").alias("chars")), tests)
 
 
 def random_tokens(text: Column) -> Column:
@@ -184,16 +222,42 @@ def random_tokens(text: Column) -> Column:
         lambda s: F.struct(s.alias("span"), battery(s["value"]).alias("test")),
     )
 
+    def limit(chances: Column) -> Column:
+        """The largest chance that still counts as a discovery among all of them."""
+        # Of equal chances the last has the rank that counts, so a repeated key is found like a single one.
+        passing = F.filter(chances, lambda p, i: p <= (i + 1) * FALSE_DISCOVERIES / F.size(chances))
+        return F.coalesce(F.array_max(passing), F.lit(-1.0))
+
     def discoveries(found: Column) -> Column:
         ranked = F.array_sort(F.transform(found, lambda t: t["test"]["ordinary"]))
-        # Of equal chances the last has the rank that counts, so a repeated key is found like a single one.
-        passing = F.filter(ranked, lambda p, i: p <= (i + 1) * FALSE_DISCOVERIES / F.size(ranked))
-        limit = F.coalesce(F.array_max(passing), F.lit(-1.0))
-        return F.transform(
-            F.filter(found, lambda t: t["test"]["random"] & (t["test"]["ordinary"] <= limit)), lambda t: t["span"]
+        return bound(
+            bound(ranked, limit),
+            lambda most: F.transform(
+                F.filter(found, lambda t: t["test"]["random"] & (t["test"]["ordinary"] <= most)), lambda t: t["span"]
+            ),
         )
 
-    return F.flatten(F.transform(F.array(tested), discoveries))
+    return bound(tested, discoveries)
+
+
+def apart_from(spans: Column, others: Column) -> Column:
+    """The ``spans`` that overlap none of ``others``."""
+
+    def overlap(a: Column, b: Column) -> Column:
+        return (a["start"] < b["end"]) & (b["start"] < a["end"])
+
+    def outline(block: Column) -> Column:
+        edges = F.array_min(F.transform(block, lambda s: s["start"])), F.array_max(F.transform(block, lambda s: s["end"]))
+        return F.struct(edges[0].alias("start"), edges[1].alias("end"), block.alias("spans"))
+
+    # Blocks of neighbouring spans are passed over unless the whole block overlaps.
+    outlines = F.transform(bound(F.array_sort(others), blocks), outline)
+    return bound(
+        outlines,
+        lambda near: F.filter(
+            spans, lambda s: ~F.exists(near, lambda block: overlap(s, block) & F.exists(block["spans"], lambda o: overlap(s, o)))
+        ),
+    )
 
 
 def find_secrets(docs: DataFrame, carry: str = "doc_id") -> DataFrame:
@@ -215,9 +279,7 @@ def find_secrets(docs: DataFrame, carry: str = "doc_id") -> DataFrame:
         ).alias("known"),
         random_tokens(F.col("text")).alias("random"),
     )
-    fresh = F.filter(
-        "random", lambda r: ~F.exists("known", lambda k: (k["start"] < r["end"]) & (r["start"] < k["end"]))
-    )
+    fresh = apart_from(F.col("random"), F.col("known"))
     return rows.select(carry, "text", F.array_sort(F.concat("known", fresh)).alias("spans"))
 
 
@@ -231,18 +293,21 @@ def span_list(spans: Column) -> Column:
 
 def redacted(docs: DataFrame, mask: str = "[secret]") -> DataFrame:
     """``docs`` with every found span of ``text``, and what overlaps it, replaced by ``mask``."""
-    state = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
+    # Only what follows the last span is carried on: places are counted from there, not from the text's start.
+    state = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"), F.col("text").alias("rest"))
 
     def step(s: Column, span: Column) -> Column:
-        gap = F.substring(F.col("text"), s["at"] + 1, F.greatest(span["start"] - s["at"], F.lit(0)))
+        gap = F.greatest(span["start"] - s["at"], F.lit(0))
+        end = F.greatest(s["at"], span["end"])
         return F.struct(
-            F.greatest(s["at"], span["end"]).alias("at"),
-            F.when(span["start"] >= s["at"], F.concat(s["out"], gap, F.lit(mask))).otherwise(s["out"]).alias("out"),
+            end.alias("at"),
+            F.when(span["start"] >= s["at"], F.concat(s["out"], F.substring(s["rest"], F.lit(1), gap), F.lit(mask)))
+            .otherwise(s["out"])
+            .alias("out"),
+            F.substring(s["rest"], end - s["at"] + 1, F.lit(2**31 - 1)).alias("rest"),
         )
 
-    clean = F.aggregate(
-        "spans", state, step, lambda s: F.concat(s["out"], F.substring(F.col("text"), s["at"] + 1, F.char_length("text")))
-    )
+    clean = F.aggregate("spans", state, step, lambda s: F.concat(s["out"], s["rest"]))
     text = F.when(F.size("spans") > 0, clean).otherwise(F.col("text"))
     rows = find_secrets(docs.select(F.struct(*docs.columns).alias("row"), "text"), carry="row")
     return rows.select(*(text.alias(c) if c == "text" else F.col("row")[c].alias(c) for c in docs.columns))
