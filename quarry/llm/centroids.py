@@ -22,8 +22,8 @@ from quarry.session import cut_lineage
 
 # Squared distances of longer components don't fit 64 bits.
 LARGEST = 2**17
-# The margins are stored anew once a round has to compare more than this share of all vectors.
-STALE = 0.25
+# The margins are stored anew once a round would have to compare more than this share of all vectors.
+STALE = 0.5
 
 
 def whole_vectors(embeddings: DataFrame, size: int, scale: int) -> DataFrame:
@@ -91,17 +91,16 @@ def used_margins(anchors: np.ndarray, radii: np.ndarray, centroids: np.ndarray)
 def sums(rows: DataFrame, k: int, size: int, centroids: np.ndarray | None = None) -> np.ndarray:
     """Sums of vectors, and their numbers in the last column, by stored cluster.
 
-    With ``centroids``, how these sums change when the rows go to their nearest centroid instead; a
-    last row then has the number of rows.  Tasks add up their own rows, so few values are shuffled.
+    With ``centroids``, how these sums change when the rows go to their nearest centroid instead.
+    Tasks add up their own rows, so few values are shuffled.
     """
 
     def added(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((k + 1, size + 1), np.int64)
+        total = np.zeros((k, size + 1), np.int64)
         for batch in batches:
             x = vectors_of(batch)
             x = np.column_stack((x, np.ones(len(x), np.int64)))
             cluster = batch.column("cluster").to_numpy()
-            total[k, size] += len(x)
             if centroids is None:
                 for i in range(k):
                     total[i] += x[cluster == i].sum(axis=0)
@@ -113,10 +112,10 @@ def sums(rows: DataFrame, k: int, size: int, centroids: np.ndarray | None = None
         yield pa.RecordBatch.from_arrays([pa.array(place), pa.array(total.ravel()[place])], ["place", "value"])
 
     found = rows.select("x", "cluster").mapInArrow(added, "place long, value long").groupBy("place").agg(F.sum("value").alias("value"))
-    total = np.zeros((k + 1) * (size + 1), np.int64)
+    total = np.zeros(k * (size + 1), np.int64)
     for row in found.collect():  # At most one row for each component of each centroid.
         total[row["place"]] = row["value"]
-    return total.reshape(k + 1, size + 1)
+    return total.reshape(k, size + 1)
 
 
 def unsettled(used: np.ndarray) -> Column:
@@ -139,16 +138,17 @@ def k_means(vectors: DataFrame, start: np.ndarray, rounds: int) -> tuple[DataFra
     centroids, table = start.astype(np.int64), None
     for _ in range(rounds):
         if table is not None:
-            used = used_margins(anchors, radii, centroids)
-            change = sums(table.where(unsettled(used)), k, size, centroids)
-            total = stored + change
-        if table is None or change[k, size] > STALE * stored[k, size]:
+            near = table.where(unsettled(used_margins(anchors, radii, centroids)))
+        # The count reads two small columns; comparing reads the vectors.
+        if table is not None and near.count() <= STALE * stored[:, size].sum():
+            total = stored + sums(near, k, size, centroids)
+        else:
             table, anchors = with_margins(vectors if table is None else table, centroids), centroids
             farthest = {r["cluster"]: r["far"] for r in table.groupBy("cluster").agg(F.max("distance").alias("far")).collect()}
             radii = np.array([farthest.get(i, 0.0) for i in range(k)])
             total = stored = sums(table, k, size)
-        counts = total[:k, size:]
-        centroids = np.where(counts > 0, total[:k, :size] // np.maximum(counts, 1), centroids)
+        counts = total[:, size:]
+        centroids = np.where(counts > 0, total[:, :size] // np.maximum(counts, 1), centroids)
     if table is None:
         table, anchors, radii = with_margins(vectors, centroids), centroids, np.zeros(k)
     used = used_margins(anchors, radii, centroids)
