@@ -1,19 +1,18 @@
 """Link analysis on directed graphs ``(src, dst)``: adjacency, degrees and HITS.
 
-HITS keeps one distinct edge table, hash-partitioned once, and per half-round
-runs one join of edges with the current scores, one partially aggregated
-``groupBy`` and a one-row maximum.  Popular targets are skewed join keys;
-the partial aggregate and AQE's skew-join splitting keep them from landing
-in one task.
+HITS and PageRank deal the distinct edges into buckets once (:mod:`quarry.operators.fixed`), by source
+and, for HITS, by target.  A half-round then joins them with the current scores and sums up by the
+other end: scores and partial sums move, edges don't, and popular nodes are split over buckets.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
+from quarry.operators.fixed import Fixed, fixed, join_fixed
 from quarry.session import cut_lineage
 
 
@@ -57,24 +56,21 @@ def _normalized(sums: DataFrame) -> DataFrame:
     return sums.select("node", (F.col("score") / F.lit(top)).alias("score"))
 
 
-def authority_step(edges: DataFrame, hubs: DataFrame) -> DataFrame:
+def _passed_on(edges: DataFrame | Fixed, scores: DataFrame, source: str, target: str) -> DataFrame:
+    """``(node, score)``: what the scores of all ``source`` nodes add up to at each ``target``."""
+    carried = scores.select(F.col("node").alias(source), F.col("score").alias("_score"))
+    joined = join_fixed(edges, carried) if isinstance(edges, Fixed) else edges.join(carried, source)
+    return joined.groupBy(F.col(target).alias("node")).agg(F.sum("_score").alias("score"))
+
+
+def authority_step(edges: DataFrame | Fixed, hubs: DataFrame) -> DataFrame:
     """``a(v) = sum of h(u) over u -> v``, divided by the largest such sum."""
-    sums = (
-        edges.join(hubs.select(F.col("node").alias("src"), F.col("score").alias("_h")), "src")
-        .groupBy(F.col("dst").alias("node"))
-        .agg(F.sum("_h").alias("score"))
-    )
-    return _normalized(cut_lineage(sums))
+    return _normalized(cut_lineage(_passed_on(edges, hubs, "src", "dst")))
 
 
-def hub_step(edges: DataFrame, authorities: DataFrame) -> DataFrame:
+def hub_step(edges: DataFrame | Fixed, authorities: DataFrame) -> DataFrame:
     """``h(u) = sum of a(v) over u -> v``, divided by the largest such sum."""
-    sums = (
-        edges.join(authorities.select(F.col("node").alias("dst"), F.col("score").alias("_a")), "dst")
-        .groupBy(F.col("src").alias("node"))
-        .agg(F.sum("_a").alias("score"))
-    )
-    return _normalized(cut_lineage(sums))
+    return _normalized(cut_lineage(_passed_on(edges, authorities, "dst", "src")))
 
 
 def initial_hubs(edges: DataFrame) -> DataFrame:
@@ -101,13 +97,14 @@ def hits(
     if iterations < 1:
         raise ValueError("iterations must be at least 1")
     flat = cut_lineage(distinct_edges(edges))
+    by_source, by_target = fixed(flat, "src", "dst"), fixed(flat, "dst", "src")
     if start is None:
         done, hubs, auths = 0, initial_hubs(flat), None
     else:
         done, hubs, auths = start
     for r in range(done + 1, iterations + 1):
-        auths = cut_lineage(authority_step(flat, hubs))
-        hubs = cut_lineage(hub_step(flat, auths))
+        auths = authority_step(by_source, hubs)
+        hubs = hub_step(by_target, auths)
         if on_round is not None:
             hubs, auths = on_round(r, hubs, auths)
     return hubs, auths
@@ -120,19 +117,58 @@ def scores_long(hubs: DataFrame, authorities: DataFrame) -> DataFrame:
     )
 
 
-def top_scores(scores: DataFrame, k: int) -> DataFrame:
-    """The ``k`` highest scores, ties by lower node: ``(rank, node, score)``.
+def top_scores(scores: DataFrame, k: int, tolerance: float = 1e-12) -> DataFrame:
+    """The ``k`` highest scores: ``(rank, node, score)``.
 
-    ``orderBy(...).limit(k)`` runs as a per-task top-k followed by a merge of
-    ``k`` rows per task, so no task sees more than its own partition.
+    Neighbours in descending order whose scores differ by less than ``tolerance``, relative to the
+    higher one, are tied and ranked by node.  Only scores that can be among the first ``k`` are
+    ordered in one place.
     """
-    from pyspark.sql import Window
-
-    # Scores that agree to 12 digits count as tied.
-    order = [F.format_string("%.11e", F.col("score")).cast("double").desc(), F.col("node").asc()]
-    top = scores.orderBy(*order).limit(k)
-    return top.select(
-        F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"),
-        "node",
-        "score",
-    )
+    last = scores.orderBy(F.col("score").desc()).limit(k).agg(F.min("score")).first()[0]
+    if last is None:
+        return scores.select(F.lit(0).alias("rank"), "node", "score").limit(0)
+    # A run of ties may go on below the last score, a little further with each neighbour.
+    near = scores.where(F.col("score") >= F.lit(last - abs(last) * tolerance * 1000))
+    down = Window.orderBy(F.col("score").desc(), "node")
+    above = F.lag("score").over(down)
+    starts = F.when(above - F.col("score") <= F.abs(above) * tolerance, 0).otherwise(1)
+    runs = near.withColumn("_start", starts).withColumn("_run", F.sum("_start").over(down))
+    rank = F.row_number().over(Window.orderBy("_run", "node")).cast("int")
+    return runs.select(rank.alias("rank"), "node", "score").where(F.col("rank") <= k)
+
+
+def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-7, max_rounds: int = 1000) -> DataFrame:
+    """``(node, score)``: PageRank of every endpoint of ``edges``, within ``tolerance`` of the fixed point.
+
+    The score of node ``v`` is ``(1 - damping) / N + damping * (sum of score(u) / out(u) over u -> v +
+    D / N)``, where ``D`` is the score of all nodes without out-edges, so all scores sum to 1.
+    Repeated edges count once and self-loops stay.
+
+    Each round brings the scores nearer to the fixed point by ``damping`` at least, in the sum of
+    absolute differences.  The loop ends when what is left of that sum can't change the smallest
+    possible score, ``(1 - damping) / N``, by more than ``tolerance`` relative.
+    """
+    flat = cut_lineage(distinct_edges(edges))
+    by_source = fixed(flat, "src", "dst")
+    nodes = cut_lineage(degrees(flat).select("node", F.col("out_degree").alias("out")))
+    n = nodes.count()
+    if n == 0:
+        return nodes.select("node", F.lit(0.0).alias("score"))
+    state = nodes.select("node", "out", F.lit(1.0 / n).alias("score"))
+    loose = nodes.where("out = 0").count() / n
+    for _ in range(max_rounds):
+        shares = state.where("out > 0").select("node", (F.col("score") / F.col("out")).alias("score"))
+        received = _passed_on(by_source, shares, "src", "dst").withColumnRenamed("score", "_in")
+        score = (1 - damping) / n + damping * (F.coalesce("_in", F.lit(0.0)) + loose / n)
+        seen = Observation()
+        moved = state.join(received, "node", "left").select("node", "out", score.alias("score"), F.col("score").alias("_old"))
+        moved = moved.observe(
+            seen,
+            F.sum(F.abs(F.col("score") - F.col("_old"))).alias("change"),
+            F.sum(F.when(F.col("out") == 0, F.col("score")).otherwise(0.0)).alias("loose"),
+        )
+        state = cut_lineage(moved.select("node", "out", "score", "_old")).drop("_old")
+        loose = seen.get["loose"]
+        if seen.get["change"] * damping / (1 - damping) <= tolerance * (1 - damping) / n:
+            return state.select("node", "score")
+    raise RuntimeError("PageRank did not converge; raise max_rounds")

@@ -64,6 +64,11 @@ def hits_top_authorities(spark: SparkSession, root: str) -> DataFrame:
     return links.top_scores(auths, TOP_K)
 
 
+def vote_pagerank(spark: SparkSession, root: str) -> DataFrame:
+    """PageRank of every voter and candidate."""
+    return links.pagerank(_edges(spark, root))
+
+
 def _round_dir(output_dir: str, r: int) -> str:
     return f"{output_dir}/rounds/round={r:04d}"
 
