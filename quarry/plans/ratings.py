@@ -7,11 +7,11 @@ the rating of its row with the largest ``line_id``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators import factorization as fz
-from quarry.operators import sketches
+from quarry.operators import ridge, sketches
 from quarry.operators.indexing import dense_index
 from quarry.session import claim_output, cut_lineage, path_exists
 from quarry.sources import sinks
@@ -198,34 +198,43 @@ def run_als(
     iterations: int = ALS_ROUNDS,
     reg: float = ALS_REG,
     fill: float = FILL,
-    init: str = "ones",
+    init: str | Column = "ones",
     shape: tuple[int, int] | None = None,
 ) -> DataFrame:
     """Job: filled-matrix ALS, writing factor tables and the RMSE per round.
 
     Outputs: ``<output_dir>/users`` and ``<output_dir>/movies`` as Parquet
     ``(id, features)``, ``<output_dir>/rmse`` as text with 4 decimals, and
-    ``<output_dir>/quarantine`` with unusable rows.  ``init='ones'`` (the
-    classic all-ones start) resumes after the last finished round;
-    ``init='hashed'`` starts from deterministic non-uniform factors and
-    solves the full ``rank x rank`` ridge system.  ``shape = (users,
-    movies)`` declares, for ``init='ones'``, a larger matrix whose extra rows and columns hold
-    only the fill value.
+    ``<output_dir>/quarantine`` with unusable rows.  ``init='ones'`` is the
+    classic all-ones start, in which all factors of a row stay equal; ``'hashed'``, ``'modular'`` or
+    an array column over a movie's ``id`` start with uneven factors and fit the full rank.
+    ``shape = (users, movies)`` declares a larger matrix whose extra rows and columns hold only the
+    fill value.  A job that is started again goes on after its last finished round; it refuses an
+    output folder with rounds of another input, shape, start or other parameters.
     """
     parsed = read_ratings(as_frame(spark, table))
     parsed.rejected.write.mode("overwrite").parquet(f"{output_dir}/quarantine")
     cells = latest_cells(parsed.rows)
-    if init == "hashed":
-        if shape is not None:
-            raise ValueError("a declared shape needs init='ones'")
-        users, movies, history = fz.als_filled_general(cells, rank, iterations, reg, fill)
-        hist = fz.history_frame(spark, history)
-        sinks.write_rmse_history(hist, f"{output_dir}/rmse")
-        fz.as_array(users, "id", rank).write.mode("overwrite").parquet(f"{output_dir}/users")
-        fz.as_array(movies, "id", rank).write.mode("overwrite").parquet(f"{output_dir}/movies")
-        return hist
-    if init != "ones":
-        raise ValueError("init must be 'ones' or 'hashed'")
+    starts = {"ones": None, "hashed": fz.hashed_start(rank), "modular": ridge.modular_start(rank)}
+    if isinstance(init, str) and init not in starts:
+        raise ValueError(f"init must be a column or one of {sorted(starts)}")
+    begin = starts[init] if isinstance(init, str) else init
+    if begin is not None:
+        settings = {"job": "als", "rank": rank, "reg": reg, "fill": fill, "shape": shape}
+        # A column is told apart by the factors it gives.
+        given = cells.select(F.col("movie_id").alias("id")).distinct().select("id", begin.alias("start"))
+        claim_output(spark, f"{output_dir}/start", {}, given)
+        claim_output(spark, output_dir, {**settings, "start": "full rank"}, cells)
+
+        def write_rows(users, movies):
+            for name, factors in (("users", users), ("movies", movies)):
+                factors.where("id is not null").select("id", "features").write.mode("overwrite").parquet(f"{output_dir}/{name}")
+
+        return _resumable_factorization(
+            spark, output_dir, iterations,
+            lambda done, on_round: ridge.als_full_rank(cells, begin, rank, iterations, reg, fill, shape, done, on_round),
+            write_rows,
+        )
 
     settings = {"job": "als", "rank": rank, "reg": reg, "fill": fill, "shape": shape}
     claim_output(spark, output_dir, settings, cells)
@@ -457,5 +466,21 @@ def als_hashed_start_factorization(spark: SparkSession, root: str) -> DataFrame:
     job, but the start separates the factor columns, so every rank
     dimension is fitted and the full ``rank x rank`` ridge system is solved.
     """
-    _, _, history = fz.als_filled_general(_cells(spark, root), HASHED_RANK, ALS_ROUNDS, ALS_REG, FILL)
+    _, _, history = ridge.als_full_rank(
+        _cells(spark, root), fz.hashed_start(HASHED_RANK), HASHED_RANK, ALS_ROUNDS, ALS_REG, FILL
+    )
+    return fz.history_frame(spark, history)
+
+
+def als_declared_shape_factorization(spark: SparkSession, root: str) -> DataFrame:
+    """RMSE per round of filled-matrix ALS at rank 60, from uneven factors, with room for more rows.
+
+    The declared matrix has twice the users and movies of the data, so new ones fit in later; their
+    cells hold the fill value until then.
+    """
+    cells = cut_lineage(_cells(spark, root).select("user_id", "movie_id", "rating"))
+    users, movies = cells.agg(F.count_distinct("user_id"), F.count_distinct("movie_id")).first()
+    _, _, history = ridge.als_full_rank(
+        cells, ridge.modular_start(ALS_RANK), ALS_RANK, ALS_ROUNDS, ALS_REG, FILL, shape=(2 * users, 2 * movies)
+    )
     return fz.history_frame(spark, history)

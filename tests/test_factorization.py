@@ -3,6 +3,7 @@
 import numpy as np
 
 from quarry.operators import factorization as fz
+from quarry.operators import ridge
 from quarry.operators.indexing import dense_index, index_pairs
 
 CELLS = [(1, 10, 5.0), (1, 20, 3.0), (2, 10, 4.0), (2, 30, 1.0), (3, 20, 2.0), (3, 30, 5.0)]
@@ -75,14 +76,14 @@ def test_general_als_matches_dense_solve(spark):
     rng = np.random.default_rng(4)
     cells = [(int(u), int(m), float(rng.integers(1, 6))) for u in range(1, 7) for m in range(1, 9) if rng.random() < 0.5]
     df = spark.createDataFrame(cells, "user_id long, movie_id long, rating double")
-    users, movies, history = fz.als_filled_general(df, rank=3, iterations=3, reg=0.05)
+    users, movies, history = ridge.als_full_rank(df, fz.hashed_start(3), rank=3, iterations=3, reg=0.05)
     uid = sorted({c[0] for c in cells})
     mid = sorted({c[1] for c in cells})
     r = np.full((len(uid), len(mid)), -1.0)
     for u, m, x in cells:
         r[uid.index(u), mid.index(m)] = x
-    start = {row["id"]: [row[f"f{k}"] for k in range(3)] for row in fz.hashed_start(
-        spark.createDataFrame([(m,) for m in mid], "id long"), 3).collect()}
+    ids = spark.createDataFrame([(m,) for m in mid], "id long")
+    start = {row["id"]: row["start"] for row in ids.select("id", fz.hashed_start(3).alias("start")).collect()}
     v = np.array([start[m] for m in mid])
     errs = []
     for _ in range(3):
@@ -90,7 +91,7 @@ def test_general_als_matches_dense_solve(spark):
         v = np.linalg.solve(u.T @ u + 0.05 * len(uid) * np.eye(3), u.T @ r).T
         errs.append(np.sqrt(((r - u @ v.T) ** 2).mean()))
     assert np.allclose([e for _, e in history], errs, rtol=1e-8)
-    got = {row["id"]: [row[f"f{k}"] for k in range(3)] for row in movies.collect()}
+    got = {row["id"]: row["features"] for row in movies.collect()}
     assert np.allclose([got[m] for m in mid], v, rtol=1e-7, atol=1e-9)
 
 
@@ -109,3 +110,27 @@ def test_filled_als_with_declared_shape(spark):
         errs.append(np.sqrt(((r - u @ v.T) ** 2).mean()))
     _, _, history = fz.als_filled(df, rank=rank, iterations=2, reg=reg, shape=(5, 4))
     assert np.allclose([e for _, e in history], errs, rtol=1e-9)
+
+
+def test_full_rank_als_with_declared_shape_matches_dense_solve(spark):
+    rng = np.random.default_rng(9)
+    # Movie 7 holds a third of all cells.
+    pairs = {(int(u), 7 if rng.random() < 0.33 else int(m)) for u, m in rng.integers(1, 60, (700, 2))}
+    cells = [(u, m, float(rng.integers(1, 11)) / 2) for u, m in pairs]
+    users, movies = sorted({c[0] for c in cells}), sorted({c[1] for c in cells})
+    r = np.full((2 * len(users), 2 * len(movies)), -1.0)
+    for u, m, x in cells:
+        r[users.index(u), movies.index(m)] = x
+    rank, reg = 60, 0.01
+    v = np.ones((r.shape[1], rank))
+    v[: len(movies)] = [[m % 1009 * k % 1009 / 1009 for k in range(1, rank + 1)] for m in movies]
+    errs = []
+    for _ in range(3):
+        u = np.linalg.solve(v.T @ v + reg * r.shape[1] * np.eye(rank), v.T @ r.T).T
+        v = np.linalg.solve(u.T @ u + reg * r.shape[0] * np.eye(rank), u.T @ r).T
+        errs.append(np.sqrt(((r - u @ v.T) ** 2).mean()))
+    df = spark.createDataFrame(cells, "user_id long, movie_id long, rating double")
+    _, found, history = ridge.als_full_rank(df, ridge.modular_start(rank), rank, 3, reg, shape=r.shape)
+    assert np.allclose([e for _, e in history], errs, rtol=1e-9)
+    got = {row["id"]: row["features"] for row in found.collect()}
+    assert np.allclose([got[m] for m in [*movies, None]], v[: len(movies) + 1], atol=1e-9)

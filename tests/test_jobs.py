@@ -123,3 +123,20 @@ def test_a_run_with_other_settings_is_not_resumed(spark, scratch):
         ratings.run_als(spark, table, f"{scratch}/als", iterations=1, reg=5.0)
     with pytest.raises(ValueError):
         ratings.run_als(spark, table.where("line_id > 2"), f"{scratch}/als", iterations=1)
+
+
+def test_full_rank_als_resumes_its_own_rounds_only(spark, scratch):
+    rows = [(i, i % 4 + 1, i % 7 + 1, float(i % 5), None) for i in range(28)]
+    table = spark.createDataFrame(rows, "line_id long, user_id long, movie_id long, rating double, rated_at timestamp")
+
+    def run(folder, iterations, **other):
+        options = {"rank": 3, "init": "modular", "shape": (6, 9), **other}
+        return [r["rmse"] for r in ratings.run_als(spark, table, f"{scratch}/{folder}", iterations=iterations, **options).collect()]
+
+    whole = run("whole", 3)
+    assert run("parts", 1) == pytest.approx(whole[:1])
+    assert run("parts", 3) == pytest.approx(whole)
+    assert spark.read.parquet(f"{scratch}/parts/users").count() == 4
+    for other in ({"shape": (6, 10)}, {"init": "hashed"}, {"init": "ones"}):
+        with pytest.raises(ValueError):
+            run("parts", 3, **other)

@@ -80,8 +80,9 @@ def test_hashed_start_als_matches_dense_solve(spark, data_root):
     for u, m, x in zip(cells.user_id, cells.movie_id, cells.rating):
         r[ui[u], mi[m]] = x
     rank = ratings.HASHED_RANK
-    start = fz.hashed_start(spark.createDataFrame([(int(m),) for m in movies], "id long"), rank).toPandas()
-    v = start.set_index("id").loc[movies, [f"f{k}" for k in range(rank)]].to_numpy()
+    ids = spark.createDataFrame([(int(m),) for m in movies], "id long")
+    start = {r["id"]: r["start"] for r in ids.select("id", fz.hashed_start(rank).alias("start")).collect()}
+    v = np.array([start[m] for m in movies])
     want = []
     for _ in range(ratings.ALS_ROUNDS):
         u = np.linalg.solve(v.T @ v + ratings.ALS_REG * len(movies) * np.eye(rank), v.T @ r.T).T
