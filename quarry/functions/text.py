@@ -78,3 +78,10 @@ def signed_ascii_integer(col: Column | str) -> Column:
     """An optional minus sign and ASCII digits as a 64-bit integer, else null."""
     c = F.col(col) if isinstance(col, str) else col
     return F.when(c.rlike(r"^-?[0-9]+\z"), c.try_cast("long"))
+
+
+def finite_number(col: Column | str) -> Column:
+    """A decimal number, with or without an exponent, as a finite double, else null."""
+    c = F.col(col) if isinstance(col, str) else col
+    value = F.when(c.rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"), c.try_cast("double"))
+    return F.when(F.abs(value) != float("inf"), value)

@@ -16,12 +16,12 @@ from quarry.session import bucketed
 
 
 class Fixed(NamedTuple):
-    """A bucketed table with the share ``_part`` of its key that each row belongs to."""
+    """A bucketed table; if some keys are split, its column ``_part`` says which part a row belongs to."""
 
     rows: DataFrame
     key: str
-    # Keys in several parts; fewer than two for each bucket.
-    split: DataFrame
+    # The number of parts of each split key: fewer than two keys for each bucket.
+    split: DataFrame | None
 
 
 def fixed(df: DataFrame, key: str, spread_by: str) -> Fixed:
@@ -30,6 +30,8 @@ def fixed(df: DataFrame, key: str, spread_by: str) -> Fixed:
     bucket = df.count() / int(spark.conf.get("spark.sql.shuffle.partitions"))
     counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("n")).where((F.col("n") > bucket / 2) & F.col(key).isNotNull())
     parts = [(r[key], int(2 * r["n"] / bucket) + 1) for r in counts.collect()]
+    if not parts:
+        return Fixed(bucketed(df, key), key, None)
     split = F.broadcast(spark.createDataFrame(parts, f"{key} long, _parts int"))
     part = F.pmod(F.xxhash64(spread_by), F.coalesce("_parts", F.lit(1))).cast("int")
     rows = df.join(split, key, "left").select(*df.columns, part.alias("_part"))
@@ -37,7 +39,9 @@ def fixed(df: DataFrame, key: str, spread_by: str) -> Fixed:
 
 
 def join_fixed(table: Fixed, small: DataFrame) -> DataFrame:
-    """Inner join of ``table`` with ``small``, which has at most one row for each key."""
+    """Inner join of ``table`` with ``small`` on the key, moving only ``small``."""
+    if table.split is None:
+        return table.rows.join(small, table.key)
     parts = F.sequence(F.lit(0), F.coalesce("_parts", F.lit(1)) - 1)
     copies = small.join(table.split, table.key, "left").select(*small.columns, F.explode(parts).alias("_part"))
     return table.rows.join(copies, [table.key, "_part"]).drop("_part")

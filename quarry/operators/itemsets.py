@@ -312,3 +312,36 @@ def frequent_itemsets(baskets: DataFrame, ratio: float, method: str = "son", chu
     else:
         raise ValueError(f"unknown method {method!r}")
     return found.select("items", F.size("items").alias("size"), F.col("support").cast("long").alias("support"))
+
+
+def association_rules(itemsets: DataFrame, n_baskets: int, confidence: float) -> DataFrame:
+    """Rules "baskets with ``antecedent`` also hold ``consequent``" with at least ``confidence``.
+
+    ``itemsets(items, support)`` holds every frequent itemset, so also all subsets of each.  Taking one
+    item out of an itemset gives a rule; its measures need the supports of what is left and of the item
+    alone, both of them rows of the same table.  Returns ``(antecedent, consequent, support,
+    confidence, lift)``.
+    """
+    known = itemsets.select("items", "support")
+    rules = known.where(F.size("items") > 1).select(
+        F.explode("items").alias("consequent"), "items", "support"
+    ).select(F.array_remove("items", F.col("consequent")).alias("antecedent"), "consequent", "support")
+    parts = known.select(F.col("items").alias("antecedent"), F.col("support").alias("_left"))
+    singles = known.where(F.size("items") == 1).select(F.col("items")[0].alias("consequent"), F.col("support").alias("_right"))
+    share = F.col("support") / F.col("_left")
+    return (
+        rules.join(parts, "antecedent")
+        .where(share >= confidence)
+        .join(singles, "consequent")
+        .select(
+            "antecedent", "consequent", "support", share.alias("confidence"),
+            (share / (F.col("_right") / F.lit(float(n_baskets)))).alias("lift"),
+        )
+    )
+
+
+def differing_itemsets(left: DataFrame, right: DataFrame) -> DataFrame:
+    """``(items, left, right)``: itemsets that two results don't both have with the same support."""
+    a = left.select("items", F.col("support").alias("left"))
+    b = right.select("items", F.col("support").alias("right"))
+    return a.join(b, "items", "full").where(~F.col("left").eqNullSafe(F.col("right")))

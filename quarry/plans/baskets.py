@@ -25,6 +25,7 @@ HASH_B = 17
 N_BUCKETS = 10007
 RATIO = 0.01
 CHUNKS = 2
+MIN_CONFIDENCE = 0.3
 
 
 def _baskets(spark: SparkSession, root: str, distinct: bool = False) -> DataFrame:
@@ -117,6 +118,23 @@ def son_frequent_itemsets(spark: SparkSession, root: str) -> DataFrame:
     return its.frequent_itemsets(_baskets(spark, root), RATIO, method="son", chunks=CHUNKS)
 
 
+def son_fpgrowth_agreement(spark: SparkSession, root: str) -> DataFrame:
+    """The frequent itemsets of SON, found again by FP-growth; fails with the rows that differ, if any."""
+    baskets = cut_lineage(_baskets(spark, root))
+    found = cut_lineage(its.frequent_itemsets(baskets, RATIO, method="fpgrowth"))
+    differing = its.differing_itemsets(its.frequent_itemsets(baskets, RATIO, method="son", chunks=CHUNKS), found)
+    if rows := differing.collect():
+        raise ValueError(f"SON and FP-growth disagree on {len(rows)} itemsets: {rows}")
+    return found
+
+
+def basket_association_rules(spark: SparkSession, root: str) -> DataFrame:
+    """What baskets with some items usually hold too: rules with a confidence of 0.3 or more."""
+    baskets = cut_lineage(_baskets(spark, root))
+    itemsets = cut_lineage(its.frequent_itemsets(baskets, RATIO, method="fpgrowth"))
+    return its.association_rules(itemsets, its.basket_count(baskets), MIN_CONFIDENCE)
+
+
 def sampled_frequent_pairs(spark: SparkSession, root: str) -> DataFrame:
     """Frequent pairs found on a basket sample and verified over all baskets."""
     return sketches.sampled_frequent_pairs(_baskets(spark, root), RATIO)
@@ -290,3 +308,14 @@ SON_FREQUENT_ITEMSETS_SQL = (
     _ITEMSETS_CTE
     + "\nSELECT items, len(items)::INTEGER AS size, support FROM candidate_support, params WHERE support >= s"
 )
+SON_FPGROWTH_AGREEMENT_SQL = SON_FREQUENT_ITEMSETS_SQL
+BASKET_ASSOCIATION_RULES_SQL = (
+    _ITEMSETS_CTE
+    + f""",
+fi AS (SELECT items, support FROM candidate_support, params WHERE support >= s),
+rules AS (SELECT list_filter(items, lambda i: i <> y) AS antecedent, y AS consequent, support FROM (SELECT items, support, unnest(items) AS y FROM fi WHERE len(items) > 1))
+SELECT r.antecedent, r.consequent, r.support, r.support::DOUBLE / x.support AS confidence,
+       (r.support::DOUBLE / x.support) / (y.support::DOUBLE / B) AS lift
+FROM rules r JOIN fi x ON x.items = r.antecedent JOIN fi y ON y.items = [r.consequent], params
+WHERE r.support::DOUBLE / x.support >= {MIN_CONFIDENCE}"""
+)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from quarry.operators import factorization as fz
 from quarry.operators import ridge, sketches
 from quarry.operators.indexing import dense_index
+from quarry.operators.shared import also_liked
 from quarry.session import claim_output, cut_lineage, path_exists
 from quarry.sources import sinks
 from quarry.sources.ratings import latest_cells, read_ratings
@@ -86,6 +87,16 @@ def movie_average_ratings(spark: SparkSession, root: str) -> DataFrame:
     return per_movie.join(titles, "movie_id", "left").select("movie_id", "title", "n", "mean")
 
 
+def movie_also_liked(spark: SparkSession, root: str) -> DataFrame:
+    """People who liked this also liked: ten movies for each, from latest ratings of 4 and more."""
+    likes = cut_lineage(_cells(spark, root).where("rating >= 4").select("user_id", "movie_id"))
+    titles = read_table(spark, root, CATALOG).select(F.col("movie_id").alias("related_id"), "title")
+    related = also_liked(likes, TOP_N, least=5)
+    return related.join(titles, "related_id", "left").select(
+        "movie_id", "rank", "related_id", "title", "common", "similarity"
+    )
+
+
 def approx_distinct_raters_per_movie(spark: SparkSession, root: str) -> DataFrame:
     """HyperLogLog estimate of distinct raters per movie."""
     rows = read_table(spark, root, TABLE).where(F.col("user_id").isNotNull())
@@ -484,3 +495,18 @@ def als_declared_shape_factorization(spark: SparkSession, root: str) -> DataFram
         cells, ridge.modular_start(ALS_RANK), ALS_RANK, ALS_ROUNDS, ALS_REG, FILL, shape=(2 * users, 2 * movies)
     )
     return fz.history_frame(spark, history)
+
+
+MOVIE_ALSO_LIKED_SQL = (
+    _CELLS_CTE
+    + f""",
+likes AS (SELECT user_id, movie_id FROM cells WHERE rating >= 4),
+sizes AS (SELECT movie_id, count(*) AS n FROM likes GROUP BY 1),
+both_liked AS (SELECT x.movie_id, y.movie_id AS related_id, count(*)::BIGINT AS common
+  FROM likes x JOIN likes y ON x.user_id = y.user_id AND x.movie_id <> y.movie_id GROUP BY 1, 2 HAVING count(*) >= 5),
+scored AS (SELECT b.*, common::DOUBLE / (s.n + t.n - common) AS similarity FROM both_liked b
+  JOIN sizes s ON s.movie_id = b.movie_id JOIN sizes t ON t.movie_id = b.related_id),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY movie_id ORDER BY similarity DESC, related_id)::INTEGER AS rank FROM scored)
+SELECT r.movie_id, rank, related_id, m.title, common, similarity
+FROM ranked r LEFT JOIN movies m ON m.movie_id = r.related_id WHERE rank <= {TOP_N}"""
+)

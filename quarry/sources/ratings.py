@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
+from quarry.functions.text import finite_number, signed_ascii_integer
 from quarry.sources.menu import Parsed, conform
-from quarry.sources.tables import number_lines
+from quarry.sources.tables import read_text_lines
 
 # Schema of a usable rating row.
 RATING_SCHEMA = StructType(
@@ -21,14 +22,24 @@ RATING_SCHEMA = StructType(
 
 
 def read_rating_files(spark: SparkSession, path: str) -> DataFrame:
-    """``(line_id, user_id, movie_id, rating)`` from CSV files with a header line.
+    """``(line_id, user_id, movie_id, rating)`` from comma-separated files that each begin with a header.
 
-    The first three columns count, whatever their names; further ones are ignored.  A row without
-    a number in each of the three has a null rating, so :func:`read_ratings` sets it aside.
+    ``line_id`` counts the data lines before, over all files in order.  The first three fields count,
+    whatever the header says.  A line without two whole numbers and a finite one has a null rating, so
+    :func:`read_ratings` sets it aside or fails.
     """
-    files = spark.read.schema("user_id long, movie_id long, rating double").csv(path, header=True, enforceSchema=True)
-    rating = F.when(F.col("user_id").isNotNull() & F.col("movie_id").isNotNull(), F.col("rating"))
-    return number_lines(files).withColumn("rating", rating)
+    fields = F.split("line", ",")
+
+    def field(i: int) -> Column:
+        return F.regexp_replace(F.get(fields, F.lit(i)), r'^[ \t"]+|[ \t\r"]+$', "")
+
+    parsed = read_text_lines(spark, path, header=True).select(
+        "line_id",
+        signed_ascii_integer(field(0)).alias("user_id"),
+        signed_ascii_integer(field(1)).alias("movie_id"),
+        finite_number(field(2)).alias("rating"),
+    )
+    return parsed.withColumn("rating", F.when(F.col("user_id").isNotNull() & F.col("movie_id").isNotNull(), F.col("rating")))
 
 
 def read_ratings(ratings: DataFrame, on_malformed: str = "drop") -> Parsed:

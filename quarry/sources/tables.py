@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from quarry.session import cut_lineage
 
 
 def table_path(root: str, name: str) -> str:
@@ -21,33 +24,31 @@ def as_frame(spark: SparkSession, table) -> DataFrame:
     return spark.read.parquet(str(table))
 
 
-def number_lines(files: DataFrame) -> DataFrame:
-    """The rows of text or CSV files as read, with a ``line_id`` that follows file order.
+def read_text_lines(spark: SparkSession, path: str, header: bool = False) -> DataFrame:
+    """``(line_id, line)`` of text files: ``line_id`` is the number of lines before, over all files in order.
+
+    With ``header``, each file's first line is left out and not counted.
 
-    Lines are ordered by file path, then the split's start offset in the
-    file, then their position within the split
-    (``monotonically_increasing_id`` grows within a task); the ordering key
-    is then densely ranked with :func:`quarry.operators.indexing.dense_index`,
-    which ranks range partitions in parallel instead of in one window task.
+    The lines are stored as read, each with its file split and its place in the task that read it.
+    Places grow by one within a split, so a line's number is its distance from the split's first line
+    plus the number of lines in all earlier splits.  Only the splits' sizes are ordered and joined.
     """
-    from pyspark.sql import functions as F
-
-    from quarry.operators.indexing import dense_index
-    from quarry.session import cut_lineage
-
-    raw = files.select(
-        "*",
-        F.struct(
-            F.col("_metadata.file_path").alias("f"),
-            F.col("_metadata.file_block_start").alias("b"),
-            F.monotonically_increasing_id().alias("m"),
-        ).alias("_order"),
+    split = ["_file", "_start"]
+    lines = cut_lineage(
+        spark.read.text(path).select(
+            F.col("value").alias("line"),
+            F.col("_metadata.file_path").alias("_file"),
+            F.col("_metadata.file_block_start").alias("_start"),
+            F.monotonically_increasing_id().alias("_place"),
+        )
     )
-    raw = cut_lineage(raw)
-    ids = dense_index(raw, "_order", "line_id")
-    return raw.join(ids, "_order").select("line_id", *files.columns)
-
-
-def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
-    """``(line_id, line)`` from text files, for the line readers (menu records, baskets, votes, points)."""
-    return number_lines(spark.read.text(path)).withColumnRenamed("value", "line")
+    sizes = lines.groupBy(*split).agg(F.min("_place").alias("_first"), F.count(F.lit(1)).alias("_size"))
+    heads = F.when(F.col("_start") == 0, 1).otherwise(0) if header else F.lit(0)
+    before = Window.orderBy(*split).rowsBetween(Window.unboundedPreceding, -1)
+    sizes = sizes.select(
+        *split,
+        (F.col("_first") + heads).alias("_first"),
+        F.coalesce(F.sum(F.col("_size") - heads).over(before), F.lit(0)).alias("_before"),
+    )
+    number = F.col("_place") - F.col("_first") + F.col("_before")
+    return lines.join(sizes, split).where("_place >= _first").select(number.alias("line_id"), "line")

@@ -1,3 +1,5 @@
+"""Readers of raw files number their lines and set malformed ones aside."""
+
 import pytest
 
 from quarry.plans import points as point_jobs
@@ -42,3 +44,24 @@ def test_points_from_text_lines(spark, scratch):
     clusters = [r["cluster"] for r in labels]
     assert clusters[0] == clusters[1] != clusters[2] == clusters[3]
     assert clusters[4:] == [None, None, None]
+
+
+def test_lines_of_several_files_and_splits_are_numbered_in_order(spark, scratch):
+    lines = [[f"{name}{i}" for i in range(n)] for name, n in (("a", 4000), ("b", 1), ("c", 2500))]
+    for i, part in enumerate(lines):
+        write_lines(f"{scratch}/{i}.txt", ["header", *part])
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "5000")  # Several splits for each long file.
+    try:
+        plain = read_text_lines(spark, scratch).orderBy("line_id").collect()
+        data = read_text_lines(spark, scratch, header=True).orderBy("line_id").collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert [tuple(r) for r in plain] == list(enumerate(x for part in lines for x in ["header", *part]))
+    assert [tuple(r) for r in data] == list(enumerate(x for part in lines for x in part))
+
+
+def test_malformed_rating_lines_keep_their_number(spark, scratch):
+    rows = ["h", "1,2,3", "", "1,2,inf", "1,2,1e999", "1,2,NaN", "1.0,2,3", '"4","5","4.5"', "-1,2,1e0,x,y", "1,2", "99999999999999999999,1,1"]
+    parsed = read_ratings(read_rating_files(spark, write_lines(f"{scratch}/odd.csv", rows)))
+    assert sorted(map(tuple, parsed.rows.collect())) == [(0, 1, 2, 3.0), (6, 4, 5, 4.5), (7, -1, 2, 1.0)]
+    assert sorted(r["line_id"] for r in parsed.rejected.collect()) == [1, 2, 3, 4, 5, 8, 9]
