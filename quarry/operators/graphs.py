@@ -11,10 +11,12 @@ from __future__ import annotations
 import math
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from quarry.session import cut_lineage
+from quarry.operators.fixed import fixed, join_fixed
+from quarry.session import cut_lineage, new_run_folder
 
 SNAP = 1e-7
 
@@ -111,110 +113,169 @@ def lowest_component(edges: DataFrame, nodes: DataFrame) -> tuple[DataFrame, boo
     return part, part.count() == n_all
 
 
-def _start_vector(nodes: DataFrame) -> DataFrame:
-    """A fixed start: a hash of each node id in ``[-1, 1]``."""
-    h = F.xxhash64(F.col("node"), F.lit(17)).cast("double") / F.lit(float(2**63))
-    return nodes.select("node", h.alias("q"))
+def _columns(batch: pa.RecordBatch, name: str) -> np.ndarray:
+    return batch.column(name).flatten().to_numpy(zero_copy_only=False).reshape(batch.num_rows, -1)
+
+
+def _lists(rows: np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(np.arange(0, rows.size + 1, rows.shape[1], dtype=np.int32), rows.ravel())
+
+
+STEP = "node long, degree long, v array<double>, before array<double>, product array<double>"
+
+
+def _lanczos_block(batch: pa.RecordBatch) -> np.ndarray:
+    """``[L v, v, before, 1]`` of the nodes in a batch, side by side."""
+    v = _columns(batch, "v")
+    product = batch.column("degree").to_numpy()[:, None] * v - _columns(batch, "product")
+    return np.hstack([product, v, _columns(batch, "before"), np.ones((len(v), 1))])
+
+
+def _block_gram(table: DataFrame, width: int) -> np.ndarray:
+    """The Gram matrix of :func:`_lanczos_block` over all nodes: added up per task, then per entry."""
+
+    def added(batches):
+        total = np.zeros((width, width))
+        for batch in batches:
+            block = _lanczos_block(batch)
+            total += block.T @ block
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(total.size)), pa.array(total.ravel())], ["place", "value"])
+
+    sums = table.mapInArrow(added, "place long, value double").groupBy("place").agg(F.sum("value").alias("value"))
+    found = sums.toPandas()
+    total = np.zeros(width * width)
+    total[found["place"]] = found["value"]
+    return total.reshape(width, width)
+
+
+def _next_block(table: DataFrame, mix: np.ndarray, before: str = "v") -> DataFrame:
+    """``(node, degree, v, before)`` with the columns of :func:`_lanczos_block` mixed into a new ``v``."""
+
+    def mixed(batches):
+        for batch in batches:
+            columns = [batch.column("node"), batch.column("degree"), _lists(_lanczos_block(batch) @ mix), batch.column(before)]
+            yield pa.RecordBatch.from_arrays(columns, ["node", "degree", "v", "before"])
+
+    return table.mapInArrow(mixed, STEP.rsplit(",", 1)[0])
 
 
 def fiedler_vector(
-    edges: DataFrame, nodes: DataFrame, tol: float = 1e-11, max_iter: int = 5000
+    edges: DataFrame, nodes: DataFrame, tol: float = 1e-11, max_iter: int = 5000, block: int | None = None
 ) -> tuple[DataFrame, float]:
     """Second-smallest eigenpair of the Laplacian of a connected graph.
 
-    Lanczos iteration with every vector kept orthogonal to the constant
-    vector (the null space of ``L``).  Each step is one sparse product
-    ``L q`` -- a join of the edge table with ``q`` and a ``groupBy`` sum --
-    whose table is written to the shared checkpoint folder while the scalars
-    the recurrence needs are observed in the same job;
-    the tridiagonal matrix is solved on the driver.  Iteration stops when
-    the residual ``beta_k |s_k|`` of the smallest Ritz value is below
-    ``tol`` times the Gershgorin bound on the spectrum.  The Ritz vector is
-    assembled from the checkpointed Lanczos vectors.
+    Block Lanczos iteration: each step multiplies ``block`` vectors by the Laplacian at once, which
+    takes far fewer passes over the edges than one vector needs.  The edges are dealt into buckets
+    once, so a step moves only the nodes' values.  All vectors are kept orthogonal to the constant one,
+    whose eigenvalue is 0.  The driver holds the block tridiagonal matrix; the iteration stops when
+    the residual of its smallest eigenvalue is below ``tol`` times the Gershgorin bound on the
+    spectrum, and the eigenvector is added up from the stored steps.
+
+    Without ``block``, graphs under 2,000 nodes get one vector and larger ones 32.  Graphs with few
+    different eigenvalues exhaust a block early; then the iteration starts again with one vector.
 
     Returns ``((node, value), eigenvalue)`` with the vector of unit length.
     """
-    links = cut_lineage(both_directions(edges))
+    spark = nodes.sparkSession
     deg = cut_lineage(degrees(edges, nodes))
     n = deg.count()
     if n < 2:
         raise ValueError("a Fiedler vector needs at least two nodes")
-    bound = 2.0 * (deg.agg(F.max("degree")).first()[0] or 0)
-    scale = max(bound, 1.0)
-
-    # Start vector: hashed ids, centred and normalized.
-    start = cut_lineage(deg.join(_start_vector(nodes), "node").select("node", "degree", "q"))
-    s = start.agg(F.sum("q").alias("s"), F.sum(F.col("q") * F.col("q")).alias("ss")).first()
-    mean = s["s"] / n
-    norm = math.sqrt(max(s["ss"] - n * mean * mean, 0.0))
-    state = start.select("node", "degree", ((F.col("q") - F.lit(mean)) / F.lit(norm)).alias("q"), F.lit(0.0).alias("qp"))
-
-    from quarry.session import new_run_folder
-
-    spark = nodes.sparkSession
-    basis: list[DataFrame] = []
-    alphas: list[float] = []
-    betas: list[float] = []
-    beta = 0.0
-    for step in range(max_iter):
-        aq = links.join(state.select(F.col("node").alias("dst"), F.col("q").alias("_q")), "dst").groupBy(
-            F.col("src").alias("node")
-        ).agg(F.sum("_q").alias("_aq"))
-        w = (F.col("degree") * F.col("q") - F.coalesce(F.col("_aq"), F.lit(0.0))) - F.lit(beta) * F.col("qp")
-        # One job per step: the step table is written to the shared folder and the
-        # scalars of the recurrence are observed while it is written.
-        observed = Observation(f"lanczos-{step}")
-        step_path = new_run_folder(spark, "lanczos-step")
-        step_rows = state.join(aq, "node", "left").select("node", "degree", "q", "qp", w.alias("w"))
-        step_rows.observe(
-            observed,
-            F.sum(F.col("w") * F.col("q")).alias("wq"),
-            F.sum(F.col("q") * F.col("q")).alias("qq"),
-            F.sum(F.col("w") * F.col("w")).alias("ww"),
-            F.sum("w").alias("sw"),
-            F.sum("q").alias("sq"),
-        ).write.parquet(step_path)
-        sums = observed.get
-        current = spark.read.parquet(step_path)
-        basis.append(current.select("node", F.lit(step).alias("step"), "q"))
-        wq, qq, ww, sw, sq = (float(sums[k]) for k in ("wq", "qq", "ww", "sw", "sq"))
-        alpha = wq / qq
-        # w' = w - alpha q - mean: orthogonal to q and to the constant vector.  Its
-        # squared norm follows exactly from the observed sums.
-        mean = (sw - alpha * sq) / n
-        norm2 = ww + alpha * alpha * qq + n * mean * mean - 2 * alpha * wq - 2 * mean * sw + 2 * alpha * mean * sq
-        beta_next = math.sqrt(max(norm2, 0.0))
-        residual_vec = F.col("w") - F.lit(alpha) * F.col("q") - F.lit(mean)
-        alphas.append(alpha)
-        betas.append(beta_next)
-        t = np.diag(alphas) + np.diag(betas[:-1], 1) + np.diag(betas[:-1], -1)
-        theta, vecs = np.linalg.eigh(t)
-        residual = abs(beta_next * vecs[-1, 0])
-        if residual < tol * scale or beta_next < 1e-14 * scale:
-            coeffs = vecs[:, 0]
-            break
-        state = current.select(
-            "node",
-            "degree",
-            (residual_vec / F.lit(beta_next)).alias("q"),
-            F.col("q").alias("qp"),
-        )
-        beta = beta_next
+    b = block or (32 if n >= 2000 else 1)
+    links = fixed(both_directions(edges), "dst", "src")
+    scale = max(2.0 * (deg.agg(F.max("degree")).first()[0] or 0), 1.0)
+
+    zeros = F.array_repeat(F.lit(0.0), b)
+    start = F.transform(F.sequence(F.lit(1), F.lit(b)), lambda k: F.xxhash64("node", k).cast("double") / 2.0**63)
+    # The hashed start takes the place of a product, so that the first mix makes it orthonormal.
+    table = cut_lineage(
+        deg.select("node", F.lit(0).cast("long").alias("degree"), zeros.alias("v"), zeros.alias("before"), start.alias("product"))
+    )
+    paths: list[str] = []
+    diagonal: list[np.ndarray] = []
+    below: list[np.ndarray] = []
+    for step in range(max_iter + 1):
+        gram = _block_gram(table, 3 * b + 1)
+        # What is left of the product without its parts along the last two blocks and the constant vector.
+        mix = np.zeros((3 * b + 1, b))
+        mix[:b] = np.eye(b)
+        if step:
+            own = (gram[b : 2 * b, :b] + gram[:b, b : 2 * b].T) / 2
+            diagonal.append((own + own.T) / 2)
+            mix[b : 2 * b] = -diagonal[-1]
+            if step > 1:
+                mix[2 * b : 3 * b] = -below[-1].T
+        mix, rest, weak = _orthonormal(mix, gram, n)
+        state = _next_block(table, mix)
+        if weak:
+            # Little is left, so rounding errors weigh much: measure it again now that it has been magnified.
+            state = cut_lineage(state).withColumn("product", F.col("v"))
+            gram = _block_gram(state, 3 * b + 1)
+            again = np.zeros((3 * b + 1, b))
+            again[b : 2 * b] = np.eye(b)
+            again[2 * b : 3 * b] = -gram[2 * b : 3 * b, b : 2 * b]
+            again, more, weak = _orthonormal(again, gram, n)
+            rest = more @ rest
+            state = _next_block(state, again, before="before")
+        if step and (step % 5 == 0 or weak or np.linalg.norm(rest) < tol * scale):
+            theta, vectors = np.linalg.eigh(_block_tridiagonal(diagonal, below))
+            if np.linalg.norm(rest @ vectors[-b:, 0]) < tol * scale:
+                break
+        if weak and b > 1:
+            return fiedler_vector(edges, nodes, tol, max_iter, block=1)
+        if step:
+            below.append(rest)
+        if not step:
+            state = state.drop("degree").join(deg, "node").select("node", "degree", "v", "before")
+        sent = join_fixed(links, state.select(F.col("node").alias("dst"), "v"))
+        received = sent.groupBy(F.col("src").alias("node")).agg(F.array(*[F.sum(F.get("v", F.lit(k))) for k in range(b)]).alias("_sum"))
+        product = F.coalesce("_sum", zeros).alias("product")
+        path = new_run_folder(spark, "lanczos-step")
+        state.join(received, "node", "left").select("node", "degree", "v", "before", product, F.lit(step).alias("step")).write.parquet(path)
+        paths.append(path)
+        table = spark.read.schema(STEP).parquet(path)
     else:
         raise RuntimeError("Lanczos did not converge; raise max_iter")
 
-    spark = nodes.sparkSession
-    weights = spark.createDataFrame([(i, float(c)) for i, c in enumerate(coeffs)], "step int, c double")
-    stacked = basis[0]
-    for b in basis[1:]:
-        stacked = stacked.unionByName(b)
-    ritz = cut_lineage(
-        stacked.join(F.broadcast(weights), "step").groupBy("node").agg(F.sum(F.col("q") * F.col("c")).alias("value"))
-    )
+    weights = vectors[:, 0].reshape(-1, b)
+
+    def combined(batches):
+        for batch in batches:
+            value = (_columns(batch, "v") * weights[batch.column("step").to_numpy()]).sum(axis=1)
+            yield pa.RecordBatch.from_arrays([batch.column("node"), pa.array(value)], ["node", "value"])
+
+    steps = spark.read.schema("node long, v array<double>, step int").parquet(*paths)
+    ritz = cut_lineage(steps.mapInArrow(combined, "node long, value double").groupBy("node").agg(F.sum("value").alias("value")))
     norm = math.sqrt(ritz.agg(F.sum(F.col("value") * F.col("value"))).first()[0])
     return ritz.select("node", (F.col("value") / F.lit(norm)).alias("value")), float(theta[0])
 
 
+def _orthonormal(mix: np.ndarray, gram: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray, bool]:
+    """Change ``mix`` so that the mixed columns have length 1, right angles and no constant part.
+
+    ``gram`` belongs to the columns that are mixed, the last of them all ones.  Also returns what turns
+    the new columns back into the old ones, and whether some were too short to be measured well.
+    """
+    mix = mix.copy()
+    mix[-1] = -(gram[-1] @ mix) / n
+    squares, axes = np.linalg.eigh(mix.T @ gram @ mix)
+    size = max(np.abs(np.diag(gram)[:-1]).max(), 1e-300)
+    lengths = np.sqrt(np.maximum(squares, 1e-16 * size))
+    return mix @ (axes / lengths), lengths[:, None] * axes.T, bool(squares[0] < 1e-7 * size)
+
+
+def _block_tridiagonal(diagonal: list[np.ndarray], below: list[np.ndarray]) -> np.ndarray:
+    b = len(diagonal[0])
+    full = np.zeros((len(diagonal) * b, len(diagonal) * b))
+    for i, own in enumerate(diagonal):
+        here, there = slice(i * b, (i + 1) * b), slice((i + 1) * b, (i + 2) * b)
+        full[here, here] = own
+        if i + 1 < len(diagonal):
+            full[there, here] = below[i]
+            full[here, there] = below[i].T
+    return full
+
+
 def canonical_sign(vector: DataFrame, snap: float = SNAP) -> DataFrame:
     """Snap entries below ``snap`` in magnitude to 0 and make the lowest-id non-zero entry negative."""
     snapped = vector.select("node", F.when(F.abs("value") < snap, F.lit(0.0)).otherwise(F.col("value")).alias("value"))
