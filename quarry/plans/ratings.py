@@ -467,6 +467,38 @@ def rating_holdout_predictions(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+VALIDATED_RANKS = (1, 2, 5, 10)
+
+
+def uv_rank_validation(spark: SparkSession, root: str) -> DataFrame:
+    """Errors of the UV decomposition on known and on later ratings, for several ranks and every round.
+
+    The model learns only from rows rated before the cut; later rows of its users and movies test it.
+    """
+    rows = read_table(spark, root, TABLE).where(
+        F.col("user_id").isNotNull() & F.col("rating").isNotNull() & ~F.isnan("rating") & F.col("rated_at").isNotNull()
+    )
+    early = F.col("rated_at") < F.timestamp_seconds(F.lit(HOLDOUT_CUT_EPOCH))
+    given = F.col("rating") != F.lit(FILL)
+    train = cut_lineage(latest_cells(rows.where(early)).where(given).select("user_id", "movie_id", "rating"))
+    later = rows.where(~early & given).select("user_id", "movie_id", "rating")
+    test = cut_lineage(
+        later.join(train.select("user_id").distinct(), "user_id", "left_semi")
+        .join(train.select("movie_id").distinct(), "movie_id", "left_semi")
+        .select("user_id", "movie_id", "rating")
+    )
+    errors = []
+    for rank in VALIDATED_RANKS:
+
+        def measured(r, users, movies, train_rmse, rank=rank):
+            test_rmse = fz.rmse_observed(test, users, movies, rank)
+            errors.append((rank, r, train_rmse, None if test_rmse != test_rmse else test_rmse))
+            return users, movies
+
+        fz.uv_decompose(train, rank, UV_ROUNDS, on_round=measured)
+    return spark.createDataFrame(errors, "rank int, iteration int, train_rmse double, test_rmse double")
+
+
 HASHED_RANK = 10
 
 

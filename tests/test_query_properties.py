@@ -5,6 +5,7 @@ import os
 import numpy as np
 import pandas as pd
 
+from quarry.operators.recommend import top_unrated
 from quarry.plans import baskets, friends, points, ratings, votes
 
 
@@ -89,3 +90,33 @@ def test_hashed_start_als_matches_dense_solve(spark, data_root):
         v = np.linalg.solve(u.T @ u + ratings.ALS_REG * len(users) * np.eye(rank), u.T @ r).T
         want.append(np.sqrt(((r - u @ v.T) ** 2).mean()))
     assert np.allclose(got, want, rtol=1e-7)
+
+
+def test_close_predictions_are_ranked_by_movie(spark):
+    # The first three predictions are tied, though rounding to 9 digits parts them.
+    users = spark.createDataFrame([(1, 1.0), (2, -1.0)], "id long, f0 double")
+    values = {9: 0.5000000005001, 4: 0.5000000004999, 6: 0.50000000050005, 5: 0.4, 8: 0.9}
+    movies = spark.createDataFrame(list(values.items()), "id long, f0 double")
+    rated = spark.createDataFrame([(1, 8)], "user_id long, movie_id long")
+    for block in (2048, 2):
+        found = top_unrated(users, movies, rated, 1, 3, block=block).orderBy("user_id", "rank").collect()
+        assert [(r["user_id"], r["movie_id"]) for r in found] == [(1, 4), (1, 6), (1, 9), (2, 5), (2, 4), (2, 6)]
+
+
+def test_rank_validation_learns_from_earlier_ratings_only(spark, data_root):
+    root = os.path.join(data_root, "sf0.001")
+    found = {(r["rank"], r["iteration"]): (r["train_rmse"], r["test_rmse"]) for r in ratings.uv_rank_validation(spark, root).collect()}
+    assert len(found) == 20
+    rows = spark.read.parquet(f"{root}/ratings.parquet").toPandas().dropna(subset=["user_id", "rating", "rated_at"])
+    early = rows.rated_at < "2025-01-01"
+    cells = rows[early].sort_values("line_id").drop_duplicates(["user_id", "movie_id"], keep="last")
+    cells = cells[cells.rating != -1]
+    test = rows[~early & (rows.rating != -1) & rows.user_id.isin(cells.user_id) & rows.movie_id.isin(cells.movie_id)]
+    u, v = dict.fromkeys(cells.user_id, 1.0), dict.fromkeys(cells.movie_id, 1.0)
+    for step in range(1, 6):
+        for side, other, key, by in ((u, v, "user_id", "movie_id"), (v, u, "movie_id", "user_id")):
+            for i, part in cells.groupby(key):
+                w = part[by].map(other)
+                side[i] = (w * part.rating).sum() / (w * w).sum() if (w * w).sum() else side[i]
+        errors = [np.sqrt(((t.rating - t.user_id.map(u) * t.movie_id.map(v)) ** 2).mean()) for t in (cells, test)]
+        assert np.allclose(found[1, step], errors, rtol=1e-9)
