@@ -171,8 +171,8 @@ def fiedler_vector(
     the residual of its smallest eigenvalue is below ``tol`` times the Gershgorin bound on the
     spectrum, and the eigenvector is added up from the stored steps.
 
-    Without ``block``, graphs under 2,000 nodes get one vector and larger ones 32.  Graphs with few
-    different eigenvalues exhaust a block early; then the iteration starts again with one vector.
+    Without ``block``, there is one vector for every 90 nodes, at most 32.  Graphs with few different
+    eigenvalues exhaust a block early; then the iteration starts again with one vector.
 
     Returns ``((node, value), eigenvalue)`` with the vector of unit length.
     """
@@ -181,7 +181,7 @@ def fiedler_vector(
     n = deg.count()
     if n < 2:
         raise ValueError("a Fiedler vector needs at least two nodes")
-    b = block or (32 if n >= 2000 else 1)
+    b = block or min(32, max(1, n // 90))
     links = fixed(both_directions(edges), "dst", "src")
     scale = max(2.0 * (deg.agg(F.max("degree")).first()[0] or 0), 1.0)
 

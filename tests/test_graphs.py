@@ -82,3 +82,19 @@ def test_components_of_a_long_path_with_large_ids(spark):
     labels = graphs.connected_components(edges, graphs.graph_nodes(edges))
     got = {r["node"]: r["component"] for r in labels.collect()}
     assert got == {**{base + i: base for i in range(13)}, 5: 5, 6: 5}
+
+
+def test_fiedler_vector_from_blocks_matches_numpy(spark):
+    rng = np.random.default_rng(6)
+    # Two groups with few links between them.
+    pairs = {(min(a, b), max(a, b)) for a, b in rng.integers(0, 120, (900, 2)).tolist() if a != b and (a < 70) == (b < 70)}
+    pairs |= {(i, i + 1) for i in range(119)} | {(3, 100), (20, 90)}
+    a = np.zeros((120, 120))
+    for i, j in pairs:
+        a[i, j] = a[j, i] = 1
+    values, vectors = np.linalg.eigh(np.diag(a.sum(axis=1)) - a)
+    edges = spark.createDataFrame(sorted(pairs), "src long, dst long")
+    vector, value = graphs.fiedler_vector(edges, graphs.graph_nodes(edges), block=4)
+    found = np.array([r["value"] for r in vector.orderBy("node").collect()])
+    assert abs(value - values[1]) < 1e-9
+    assert np.allclose(found * np.sign(found[0]), vectors[:, 1] * np.sign(vectors[0, 1]), atol=1e-8)
