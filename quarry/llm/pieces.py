@@ -1,87 +1,210 @@
-"""SentencePiece encoding and decoding of whole documents.
+"""Cutting texts into the pieces of a vocabulary, and putting them together again.
 
-The piece models supported here never join characters across a space, so a text is the run of
-its words' pieces.  Each distinct word is encoded once and remembered by the worker.
+Pieces hold no space after their first character, so every space starts a new word, and characters
+that stand in no longer piece are words of their own.  Each distinct word is cut once: its
+substrings are joined to the vocabulary, and the pieces found are the edges of a lattice whose best
+path is folded from the word's end.  Texts then take the ids of their words, block by block.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from functools import cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-REMEMBERED = 1_000_000
-SPACE = "▁"
-_BYTE = re.compile("<0x([0-9A-F]{2})>")
+from quarry.session import cut_lineage
 
+#: Bytes of text that one task encodes at once, with the ids of its words at hand.
+BLOCK_BYTES = 32 << 20
 
-class Pieces:
-    """Encodes texts to little-endian 32-bit piece ids and back."""
 
-    def __init__(self, model: bytes):
-        from sentencepiece import SentencePieceProcessor
+def usable_pieces(pieces: DataFrame) -> DataFrame:
+    """``piece``, ``id`` and ``score`` of every piece that texts are cut into, each string once.
 
-        self.model = SentencePieceProcessor(model_proto=model)
-        names = [self.model.id_to_piece(i) for i in range(self.model.get_piece_size())]
-        self.bytes = [
-            bytes([int(b[1], 16)]) if (b := _BYTE.fullmatch(n)) else n.replace(SPACE, " ").encode() for n in names
-        ]
-        self.known: dict[str, bytes] = {}
+    Left out are ids below 1, nulls, empty pieces and those with a space after the first character.
+    Of equal strings the one with the highest score counts, then the one with the lowest id.
+    """
+    usable = pieces.where("piece_id >= 1 and piece != '' and score is not null and instr(substring(piece, 2), ' ') = 0")
+    best = F.min(F.struct((-F.col("score").cast("long")).alias("cost"), F.col("piece_id").cast("long").alias("id")))
+    return usable.groupBy("piece").agg(best.alias("best")).select("piece", "best.id", (-F.col("best.cost")).alias("score"))
+
+
+def word_pattern(pieces: list[str]) -> re.Pattern:
+    """Matches the words of a text: no piece reaches across the border of two."""
+    joined = sorted({c for piece in pieces if len(piece) > 1 for c in piece} - {" "})
+    run = f" ?[{''.join(map(re.escape, joined))}]+|" if joined else ""
+    return re.compile(run + ".", re.DOTALL)
 
-    def _ids(self, texts: list[str]) -> list[bytes]:
-        return [np.array(ids, "<u4").tobytes() for ids in self.model.encode(texts, num_threads=1)]
 
-    def encode(self, text: str) -> bytes:
-        words = text.split(" ")
-        if "" in words or SPACE in text:  # Runs of spaces have pieces of their own.
-            return self._ids([text])[0]
-        if new := list({w for w in words if w not in self.known}):
-            if len(self.known) + len(new) > REMEMBERED:
-                self.known, new = {}, list(set(words))
-            self.known.update(zip(new, self._ids(new), strict=True))
-        return b"".join(map(self.known.__getitem__, words))
+def best_path(edges: Column) -> Column:
+    """The ids on the best path through a word's lattice, whose edges come from the word's end.
+
+    Edges of one start come longest first, then by id, so the first of equally good ones stays.
+    The state holds the best path from each of the nearest places, the last one first.
+    """
+    end = F.struct(
+        (F.get(edges, F.lit(0))["start"] + 1).alias("start"),
+        F.lit(0).alias("singles"),
+        F.lit(0).cast("long").alias("cost"),
+        F.array().cast("array<bigint>").alias("ids"),
+    )
+
+    def step(paths: Column, edge: Column) -> Column:
+        best = F.get(paths, F.lit(0))
+        again = best["start"] == edge["start"]
+        rest = F.get(paths, edge["length"] - F.when(again, 0).otherwise(1))
+        singles, cost = rest["singles"] + edge["single"], rest["cost"] - edge["score"]
+        path = F.array(
+            F.struct(
+                edge["start"].alias("start"),
+                singles.alias("singles"),
+                cost.alias("cost"),
+                F.concat(F.array(edge["id"]), rest["ids"]).alias("ids"),
+            )
+        )
+        better = (singles < best["singles"]) | ((singles == best["singles"]) & (cost < best["cost"]))
+        return (
+            F.when(~again, F.concat(path, F.slice(paths, 1, edge["reach"])))
+            .when(better, F.concat(path, F.slice(paths, 2, edge["reach"])))
+            .otherwise(paths)
+        )
+
+    return F.aggregate(edges, F.array(end), step, lambda paths: F.get(paths, F.lit(0))["ids"])
+
+
+def cut_words(words: DataFrame, pieces: DataFrame, longest: int) -> DataFrame:
+    """``a``, ``b`` (two hashes of the word) and ``ids`` of every distinct ``word``.
+
+    ``pieces`` comes from ``usable_pieces`` and ``longest`` is the length of its longest piece.
+    """
+    # Rows carry two hashes for the word, since a long word would be copied for each substring.
+    distinct = words.select("a", "b", "word").repartition("a", "b").distinct()
+    windows = F.regexp_extract_all("word", F.lit(f"(?s)(?=(.{{1,{longest}}}))."), F.lit(1))
+    places = distinct.select("a", "b", F.posexplode(windows).alias("start", "window"))
+    lengths = places.select("*", F.explode(F.sequence(F.lit(1), F.char_length("window"))).alias("length"))
+    parts = lengths.select("a", "b", "start", "length", F.substring("window", F.lit(1), F.col("length")).alias("piece"))
+    # The vocabulary is one bounded table for all texts.
+    found = parts.join(F.broadcast(pieces), "piece", "left").where("id is not null or length = 1")
+    edge = F.struct(
+        (-F.col("start")).alias("from_end"),
+        (-F.col("length")).alias("shorter"),
+        F.coalesce("id", -F.ascii("piece").cast("long")).alias("id"),
+        F.coalesce("score", F.lit(0).cast("long")).alias("score"),
+        F.col("id").isNull().cast("int").alias("single"),
+    )
+    lattice = found.groupBy("a", "b").agg(F.array_sort(F.collect_list(edge)).alias("edges"))
+    edges = F.transform(
+        "edges",
+        lambda e: F.struct(
+            (-e["from_end"]).alias("start"),
+            (-e["shorter"]).alias("length"),
+            F.lit(longest).alias("reach"),
+            e["id"].alias("id"),
+            e["score"].alias("score"),
+            e["single"].alias("single"),
+        ),
+    )
+    return lattice.select("a", "b", edges.alias("edges")).select("a", "b", best_path(F.col("edges")).alias("ids"))
+
+
+def split_text(text: str) -> tuple[str, list[str]]:
+    """What stands before the first space, and after each space up to the next."""
+    first, *others = text.split(" ")
+    return first, others
+
+
+def block_words(blocks: DataFrame, pattern: re.Pattern) -> DataFrame:
+    """``block`` and ``word`` for the words of each block's texts, with few repeats."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            firsts, others = {}, {}
+            for block, text in zip(batch.column("block").to_pylist(), batch.column("text").to_pylist(), strict=True):
+                if text:
+                    first, rest = split_text(text)
+                    firsts.setdefault(block, set()).add(first)
+                    others.setdefault(block, set()).update(rest)
+            for block, rest in others.items():
+                words = {w for part in firsts[block] for w in pattern.findall(part)}
+                words.update(w for part in rest for w in pattern.findall(" " + part))
+                yield pa.record_batch({"block": pa.array([block] * len(words), pa.int64()), "word": pa.array(words, pa.string())})
 
-    def decode(self, ids: bytes) -> str:
-        """The text of some ids, without the space that encoding puts before the first word."""
-        text = b"".join(map(self.bytes.__getitem__, np.frombuffer(ids, "<u4").tolist()))
-        return text[1:].decode("utf-8", "replace")
+    return blocks.select("block", "text").mapInArrow(run, "block long, word string")
 
 
-@cache
-def _pieces(model: bytes) -> Pieces:
-    """One instance for all tasks of a worker."""
-    return Pieces(model)
+class WordIds(dict):
+    """The ids of what stands between two spaces, as bytes; cut into known words when first asked for."""
 
+    def __init__(self, known: dict[str, bytes], pattern: re.Pattern, before: str):
+        super().__init__()
+        self.known, self.pattern, self.before = known, pattern, before
 
-def encoded(docs: DataFrame, model: str) -> DataFrame:
-    """Encode every text with the piece model at the path ``model`` and decode it again.
+    def __missing__(self, part: str) -> bytes:
+        ids = self[part] = b"".join(map(self.known.__getitem__, self.pattern.findall(self.before + part)))
+        return ids
 
-    Returns ``doc_id``, ``n_ids``, ``ids`` (little-endian unsigned 32-bit) and ``exact``, whether
-    decoding gives the text back.  A null text counts as empty and has no ids.
+
+def encoded(docs: DataFrame, pieces: DataFrame) -> DataFrame:
+    """Cut every text into pieces or single characters: ``doc_id`` and ``ids``, one row per row.
+
+    ``pieces`` has ``piece_id``, ``piece`` and ``score``.  Of all ways to cut a text, the one with
+    the fewest single characters counts, then the highest sum of scores, then the longer part where
+    two ways first differ.  A single character has its negated code point as id.  A null text
+    has null ids and an empty one none; equal texts have equal ids, and without any usable piece
+    all ids are characters.  Memory for a word grows with its length times the longest piece's.
     """
-    with open(model, "rb") as file:
-        shared = docs.sparkSession.sparkContext.broadcast(file.read())
+    usable = usable_pieces(pieces)
+    names = [r["piece"] for r in usable.select("piece").collect()]
+    pattern, longest = word_pattern(names), max(map(len, names), default=1)
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 + size // BLOCK_BYTES))
+    blocks = docs.select("doc_id", "text", block.alias("block"))
+
+    words = cut_lineage(block_words(blocks, pattern)).select(
+        "block", "word", F.xxhash64("word").alias("a"), F.xxhash64(F.lit(1), "word").alias("b")
+    )
+    known = words.join(cut_words(words, usable, longest), ["a", "b"]).select("block", "word", "ids")
+
+    def encode(texts: pa.Table, words: pa.Table) -> pa.Table:
+        words = words.combine_chunks()
+        values: dict[str, bytes] = {}
+        for chunk_words, ids in zip(words.column("word").chunks, words.column("ids").chunks, strict=True):
+            flat, ends = ids.values.to_numpy(), ids.offsets.to_numpy()
+            parts = (flat[a:b].tobytes() for a, b in zip(ends, ends[1:]))
+            values.update(zip(chunk_words.to_pylist(), parts, strict=True))
+        start, after = WordIds(values, pattern, ""), WordIds(values, pattern, " ")
+        found = []
+        for text in texts.column("text").to_pylist():
+            first, rest = split_text(text or "")
+            found.append(start[first] + b"".join(map(after.__getitem__, rest)))
+        ends = np.cumsum([0] + [len(f) // 8 for f in found]).astype(np.int32)
+        ids = pa.ListArray.from_arrays(
+            pa.array(ends), pa.array(np.frombuffer(b"".join(found), np.int64)), mask=texts.column("text").is_null().combine_chunks()
+        )
+        return pa.table({"doc_id": texts.column("doc_id"), "ids": ids})
+
+    id_type = docs.schema["doc_id"].dataType.simpleString()
+    return (
+        blocks.groupBy("block").cogroup(known.groupBy("block")).applyInArrow(encode, f"doc_id {id_type}, ids array<bigint>")
+    )
+
+
+def decoded(rows: DataFrame, pieces: DataFrame) -> DataFrame:
+    """``doc_id`` and ``text`` of rows with ``ids``, each id's piece or character in its place; null for null."""
+    names = {r["id"]: r["piece"] for r in usable_pieces(pieces).select("id", "piece").collect()}
+    shared = rows.sparkSession.sparkContext.broadcast(names)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = _pieces(shared.value)
         for batch in batches:
-            # Small parts keep the ids of long texts from piling up.
-            for at in range(0, len(batch), 500):
-                part = batch.slice(at, 500)
-                texts = [t or "" for t in part.column("text").to_pylist()]
-                ids = [pieces.encode(t) for t in texts]
-                yield pa.record_batch(
-                    {
-                        "doc_id": part.column("doc_id"),
-                        "n_ids": pa.array([len(i) // 4 for i in ids], pa.int64()),
-                        "ids": pa.array(ids, pa.binary()),
-                        "exact": pa.array([pieces.decode(i) == t for i, t in zip(ids, texts, strict=True)], pa.bool_()),
-                    }
-                )
-
-    id_type = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {id_type}, n_ids long, ids binary, exact boolean")
+            texts = [
+                None if ids is None else "".join(shared.value[i] if i > 0 else chr(-i) for i in ids)
+                for ids in batch.column("ids").to_pylist()
+            ]
+            yield pa.record_batch({"doc_id": batch.column("doc_id"), "text": pa.array(texts, pa.string())})
+
+    id_type = rows.schema["doc_id"].dataType.simpleString()
+    return rows.select("doc_id", "ids").mapInArrow(run, f"doc_id {id_type}, text string")

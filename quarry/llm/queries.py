@@ -94,10 +94,9 @@ def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
     return without_repeated_lines(read_table(spark, folder, "documents"))
 
 
-def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
-    """All documents as SentencePiece ids, with the result of decoding them."""
-    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    return encoded(read_table(spark, folder, "documents"), model)
+def document_word_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents as ids of the folder's word pieces, from which the texts can be restored."""
+    return encoded(read_table(spark, folder, "documents"), read_table(spark, folder, "word_pieces"))
 
 
 def license_labels(spark: SparkSession, folder: str) -> DataFrame:

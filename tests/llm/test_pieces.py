@@ -1,18 +1,49 @@
-import os
+import random
+from functools import cache
 
-import numpy as np
-from sentencepiece import SentencePieceProcessor
+import pytest
 
 from quarry.llm import pieces
 
-TEXTS = [None, "", "Hello world", " lead  and   trail ", "é\U0001f600 漢字\ttab\nline\n\nnext", "a▁b", "x" * 5000, "many words here, " * 3000]
+SCHEMA = "piece_id long, piece string, score int"
+VOCABULARY = [
+    (1, "a", -50), (2, "b", -50), (3, "ab", -60), (4, " a", -70), (5, "ba", -60), (6, "aba", -110), (7, " ", -40), (8, " ab", -90),
+    (9, "bab", -110), (10, "ab", -60), (11, "é", -80), (12, "aé", -20), (13, ",", -30), (14, "\U0001f600b", -10), (15, "b\U0001f600", -10),
+    (0, "abab", -1), (16, "", -1), (17, "a b", -1), (18, None, -1), (19, "bb", None), (20, "]", -5), (21, "^-]", -9),
+]
 
 
-def test_ids_match_the_whole_text_and_decode_to_it(documents):
-    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    plain = SentencePieceProcessor(model_file=path)
-    rows = {r["doc_id"]: r for r in pieces.encoded(documents(list(enumerate(TEXTS))), path).collect()}
-    for i, text in enumerate(TEXTS):
-        assert np.frombuffer(rows[i]["ids"], "<u4").tolist() == plain.encode(text or ""), text
-        assert rows[i]["exact"] == ("▁" not in (text or ""))
-    assert pieces.encoded(documents([]), path).count() == 0
+def plain(text, vocabulary):
+    """The best way to cut a text, from all ways."""
+    usable = [(i, p, s) for i, p, s in vocabulary if i >= 1 and p and s is not None and " " not in p[1:]]
+
+    @cache
+    def best(at):
+        if at == len(text):
+            return 0, 0, (), ()
+        ways = [(1, 0, 1, -ord(text[at]))] + [(0, -s, len(p), i) for i, p, s in usable if text.startswith(p, at)]
+        rest = [(single, cost, length, i, best(at + length)) for single, cost, length, i in ways]
+        return min((single + r[0], cost + r[1], ((-length, i), *r[2]), (i, *r[3])) for single, cost, length, i, r in rest)
+
+    return list(best(0)[3])
+
+
+def test_ids_are_the_best_of_all_ways(spark, documents):
+    rng = random.Random(3)
+    texts = ["".join(rng.choices("aabb é,\U0001f600\n]^-x", k=rng.randint(1, 25))) for _ in range(300)]
+    texts += ["", None, " ", "   ", " a  b ", "\r\n\t", "a\x00b", "ababab", texts[0], "漢字 ab"]
+    vocabulary = spark.createDataFrame(VOCABULARY, SCHEMA)
+    found = pieces.encoded(documents(list(enumerate(texts))), vocabulary).cache()
+    ids = {r["doc_id"]: r["ids"] for r in found.collect()}
+    assert ids == {i: None if t is None else plain(t, VOCABULARY) for i, t in enumerate(texts)}
+    assert {r["doc_id"]: r["text"] for r in pieces.decoded(found, vocabulary).collect()} == dict(enumerate(texts))
+
+
+@pytest.mark.parametrize("vocabulary", [VOCABULARY, []])
+def test_long_words_and_empty_tables(spark, documents, vocabulary):
+    table = spark.createDataFrame(vocabulary, SCHEMA)
+    texts = [(1, "ab" * 10_000), (1, "x" * 50_000), (None, "ab, " * 50_000), (None, None)]
+    found = pieces.encoded(documents(texts), table)
+    back = pieces.decoded(found, table).collect()
+    assert sorted(map(str, map(tuple, back))) == sorted(map(str, texts))
+    assert pieces.encoded(documents([]), table).count() == 0
