@@ -7,6 +7,8 @@ wherever it begins and ends.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -88,3 +90,67 @@ def without_repeated_lines(docs: DataFrame) -> DataFrame:
         "n_lines",
         (F.col("n_lines") - F.coalesce("cleaned.lines", "n_lines")).alias("removed_lines"),
     )
+
+
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` worked out once."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def _written(lines: Column) -> Column:
+    """The places of the lines that aren't empty."""
+    return F.filter(F.sequence(F.lit(0), F.size(lines) - 1), lambda i: F.get(lines, i) != "")
+
+
+def without_earlier_passages(docs: DataFrame, least: int = 3) -> DataFrame:
+    """Remove passages of ``least`` or more lines that also stand in a document with a lower id.
+
+    Returns one row per row of ``docs``: ``doc_id``, ``text`` without those lines and ``removed``,
+    their number.  Empty lines are passed over in comparisons and always stay.  Earlier
+    documents count with their full text, so passages may overlap.  Null texts stay null.  Rows with
+    a null id or equal ids aren't earlier than each other, and a null id is neither earlier nor later
+    than any other.
+
+    Every longer passage is made of runs of ``least`` lines, so a hash that rolls over all such runs
+    finds each passage in full, wherever it begins.  Runs are compared by 128 bits.
+    """
+    rows = docs.select("doc_id", "text", F.xxhash64("text").alias("digest"))
+
+    def runs(lines: Column, places: Column) -> Column:
+        starts = F.filter(F.sequence(F.lit(0), F.size(places)), lambda k: k <= F.size(places) - least)
+
+        def run(k: Column) -> Column:
+            parts = [F.get(lines, F.get(places, k + i)) for i in range(least)]
+            return F.struct(k.alias("start"), F.xxhash64(*parts).alias("a"), F.xxhash64(F.lit(1), *parts).alias("b"))
+
+        return F.transform(starts, run)
+
+    found = _with(F.split("text", "\n", -1), lambda lines: _with(_written(lines), lambda places: runs(lines, places)))
+    passages = rows.where("doc_id is not null").select("doc_id", "digest", F.explode(found).alias("run")).select("doc_id", "digest", "run.*")
+    first = passages.groupBy("a", "b").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
+    gone = (
+        passages.join(first.select("a", "b", "first"), ["a", "b"])
+        .where("first < doc_id")
+        .groupBy(F.col("doc_id").alias("id"), F.col("digest").alias("of"))
+        .agg(F.collect_set("start").alias("gone"))
+    )
+
+    def left(lines: Column) -> Column:
+        def places_left(places: Column) -> Column:
+            dropped = F.flatten(F.transform("gone", lambda k: F.slice(places, k + 1, least)))
+            return F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), dropped)
+
+        stay = _with(_written(lines), places_left)
+        return _with(
+            stay,
+            lambda places: F.struct(
+                F.array_join(F.transform(places, lambda i: F.get(lines, i)), "\n").alias("text"),
+                (F.size(lines) - F.size(places)).cast("long").alias("removed"),
+            ),
+        )
+
+    cleaned = F.when(F.col("gone").isNotNull(), _with(F.split("text", "\n", -1), left))
+    matched = rows.join(gone, (F.col("doc_id") == F.col("id")) & (F.col("digest") == F.col("of")), "left")
+    return matched.select("doc_id", "text", cleaned.alias("cleaned")).select(
+        "doc_id", F.coalesce("cleaned.text", "text").alias("text"), F.coalesce("cleaned.removed", F.lit(0).cast("long")).alias("removed")
+    )

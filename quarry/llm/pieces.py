@@ -82,7 +82,9 @@ def cut_words(words: DataFrame, pieces: DataFrame, longest: int) -> DataFrame:
     ``pieces`` comes from ``usable_pieces`` and ``longest`` is the length of its longest piece.
     """
     # Rows carry two hashes for the word, since a long word would be copied for each substring.
-    distinct = words.select("a", "b", "word").repartition("a", "b").distinct()
+    # Words are small but their lattices aren't, so the number of tasks doesn't follow the words' size.
+    tasks = int(words.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    distinct = words.select("a", "b", "word").repartition(tasks, "a", "b").distinct()
     windows = F.regexp_extract_all("word", F.lit(f"(?s)(?=(.{{1,{longest}}}))."), F.lit(1))
     places = distinct.select("a", "b", F.posexplode(windows).alias("start", "window"))
     lengths = places.select("*", F.explode(F.sequence(F.lit(1), F.char_length("window"))).alias("length"))
@@ -167,7 +169,8 @@ def encoded(docs: DataFrame, pieces: DataFrame) -> DataFrame:
     words = cut_lineage(block_words(blocks, pattern)).select(
         "block", "word", F.xxhash64("word").alias("a"), F.xxhash64(F.lit(1), "word").alias("b")
     )
-    known = words.join(cut_words(words, usable, longest), ["a", "b"]).select("block", "word", "ids")
+    # The words grow with the texts, so neither side may be broadcast.
+    known = words.join(cut_words(words, usable, longest).hint("merge"), ["a", "b"]).select("block", "word", "ids")
 
     def encode(texts: pa.Table, words: pa.Table) -> pa.Table:
         words = words.combine_chunks()

@@ -13,7 +13,7 @@ from quarry.llm.exact import exact_copies
 from quarry.llm.filters import filter_interactions
 from quarry.llm.fingerprints import compared_fingerprints
 from quarry.llm.licenses import licenses
-from quarry.llm.lines import without_repeated_lines
+from quarry.llm.lines import without_earlier_passages, without_repeated_lines
 from quarry.llm.near import near_copies
 from quarry.llm.packing import packed, token_pieces
 from quarry.llm.pieces import encoded
@@ -94,6 +94,11 @@ def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
     return without_repeated_lines(read_table(spark, folder, "documents"))
 
 
+def repeated_line_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents without passages of three or more lines that stand in one with a lower id."""
+    return without_earlier_passages(read_table(spark, folder, "documents"))
+
+
 def document_word_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """All documents as ids of the folder's word pieces, from which the texts can be restored."""
     return encoded(read_table(spark, folder, "documents"), read_table(spark, folder, "word_pieces"))

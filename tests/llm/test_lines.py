@@ -68,3 +68,34 @@ def test_blank_lines_and_rows_with_equal_or_null_ids(documents):
     rows = [(None, "\na\n\nb\nc"), (1, "x\na\nb\n\ny"), (1, "other\nwords\nx"), (2, "a\n\nz"), (None, "words\nx\nw")]
     got = sorted((r["doc_id"] or 0, r["text"]) for r in lines.without_repeated_lines(documents(rows)).collect())
     assert got == [(0, "\na\n\nb\nc"), (0, "words\nx\nw"), (1, "other"), (1, "x\ny"), (2, "a\n\nz")]
+
+
+def plain_passages(rows, least=3):
+    """Each text without the lines of runs that stand in a text with a lower id, and their number."""
+    runs, written = {}, {}
+    for i, text in rows:
+        lines = [] if text is None else text.split("\n")
+        written[i, text] = [k for k, line in enumerate(lines) if line]
+        for k in range(len(written[i, text]) - least + 1):
+            run = tuple(lines[p] for p in written[i, text][k : k + least])
+            if i is not None:
+                runs[run] = min(i, runs.get(run, i))
+    result = []
+    for i, text in rows:
+        places, lines, gone = written[i, text], [] if text is None else text.split("\n"), set()
+        for k in range(len(places) - least + 1):
+            if i is not None and runs[tuple(lines[p] for p in places[k : k + least])] < i:
+                gone.update(places[k : k + least])
+        left = None if text is None else "\n".join(line for k, line in enumerate(lines) if k not in gone)
+        result.append((i, left, len(gone)))
+    return sorted(result, key=str)
+
+
+def test_earlier_passages_match_a_plain_scan(documents):
+    rng = random.Random(11)
+    rows = [(i, "\n".join(rng.choices(["a", "b", "A", " ", "", "c ", "é"], k=rng.randint(1, 14)))) for i in range(150)]
+    rows += [(200, None), (201, ""), (202, "\n\n\n"), (203, "x\ny\nz"), (204, "x\n\ny\nz"), (205, "q\nr\ns\nq\nr\ns"), (206, "x\ny")]
+    rows += [(None, "x\ny\nz"), (None, None), (203, "x\ny\nz"), (203, "w\nx\ny\nz"), (207, "k\n" * 3000), (208, "k\n" * 3000)]
+    found = lines.without_earlier_passages(documents(rows))
+    assert sorted(map(tuple, found.collect()), key=str) == plain_passages(rows)
+    assert lines.without_earlier_passages(documents([])).count() == 0
