@@ -77,18 +77,16 @@ def best_path(edges: Column) -> Column:
 
 
 def cut_words(words: DataFrame, pieces: DataFrame, longest: int) -> DataFrame:
-    """``a``, ``b`` (two hashes of the word) and ``ids`` of every distinct ``word``.
+    """``key`` and ``ids`` of every distinct word in ``keyed_words``.
 
     ``pieces`` comes from ``usable_pieces`` and ``longest`` is the length of its longest piece.
     """
-    # Rows carry two hashes for the word, since a long word would be copied for each substring.
-    # Words are small but their lattices aren't, so the number of tasks doesn't follow the words' size.
-    tasks = int(words.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    distinct = words.select("a", "b", "word").repartition(tasks, "a", "b").distinct()
+    # Rows carry a hash for the word, since a long word would be copied for each substring.
+    distinct = words.select("key", "word").distinct()
     windows = F.regexp_extract_all("word", F.lit(f"(?s)(?=(.{{1,{longest}}}))."), F.lit(1))
-    places = distinct.select("a", "b", F.posexplode(windows).alias("start", "window"))
+    places = distinct.select("key", F.posexplode(windows).alias("start", "window"))
     lengths = places.select("*", F.explode(F.sequence(F.lit(1), F.char_length("window"))).alias("length"))
-    parts = lengths.select("a", "b", "start", "length", F.substring("window", F.lit(1), F.col("length")).alias("piece"))
+    parts = lengths.select("key", "start", "length", F.substring("window", F.lit(1), F.col("length")).alias("piece"))
     # The vocabulary is one bounded table for all texts.
     found = parts.join(F.broadcast(pieces), "piece", "left").where("id is not null or length = 1")
     edge = F.struct(
@@ -98,7 +96,7 @@ def cut_words(words: DataFrame, pieces: DataFrame, longest: int) -> DataFrame:
         F.coalesce("score", F.lit(0).cast("long")).alias("score"),
         F.col("id").isNull().cast("int").alias("single"),
     )
-    lattice = found.groupBy("a", "b").agg(F.array_sort(F.collect_list(edge)).alias("edges"))
+    lattice = found.groupBy("key").agg(F.array_sort(F.collect_list(edge)).alias("edges"))
     edges = F.transform(
         "edges",
         lambda e: F.struct(
@@ -110,7 +108,7 @@ def cut_words(words: DataFrame, pieces: DataFrame, longest: int) -> DataFrame:
             e["single"].alias("single"),
         ),
     )
-    return lattice.select("a", "b", edges.alias("edges")).select("a", "b", best_path(F.col("edges")).alias("ids"))
+    return lattice.select("key", edges.alias("edges")).select("key", best_path(F.col("edges")).alias("ids"))
 
 
 def split_text(text: str) -> tuple[str, list[str]]:
@@ -138,6 +136,15 @@ def block_words(blocks: DataFrame, pattern: re.Pattern) -> DataFrame:
     return blocks.select("block", "text").mapInArrow(run, "block long, word string")
 
 
+def keyed_words(words: DataFrame) -> DataFrame:
+    """Deal out the rows by ``key``, a hash of ``word`` that is added after the move.
+
+    Words are small but their lattices aren't, so the number of tasks doesn't follow the words' size.
+    """
+    tasks = int(words.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return words.repartition(tasks, F.md5("word")).withColumn("key", F.md5("word"))
+
+
 class WordIds(dict):
     """The ids of what stands between two spaces, as bytes; cut into known words when first asked for."""
 
@@ -166,11 +173,9 @@ def encoded(docs: DataFrame, pieces: DataFrame) -> DataFrame:
     block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 + size // BLOCK_BYTES))
     blocks = docs.select("doc_id", "text", block.alias("block"))
 
-    words = cut_lineage(block_words(blocks, pattern)).select(
-        "block", "word", F.xxhash64("word").alias("a"), F.xxhash64(F.lit(1), "word").alias("b")
-    )
+    words = keyed_words(cut_lineage(block_words(blocks, pattern)))
     # The words grow with the texts, so neither side may be broadcast.
-    known = words.join(cut_words(words, usable, longest).hint("merge"), ["a", "b"]).select("block", "word", "ids")
+    known = words.join(cut_words(words, usable, longest).hint("merge"), "key").select("block", "word", "ids")
 
     def encode(texts: pa.Table, words: pa.Table) -> pa.Table:
         words = words.combine_chunks()
