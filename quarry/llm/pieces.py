@@ -1,25 +1,40 @@
 """Cutting texts into the pieces of a vocabulary, and putting them together again.
 
-Pieces hold no space after their first character, so every space starts a new word, and characters
-that stand in no longer piece are words of their own.  Each distinct word is cut once: its
-substrings are joined to the vocabulary, and the pieces found are the edges of a lattice whose best
-path is folded from the word's end.  Texts then take the ids of their words, block by block.
+A text falls into words, runs of characters whose borders no piece can cross.  The substrings of all
+words in a batch are looked up in the vocabulary together, and those found are the edges of a lattice
+for each word.  The best path is folded from the words' ends, for all words at once.  Every task does
+this with its own texts, so only the vocabulary is sent around.
 """
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarry.session import cut_lineage
+#: Characters whose lattices are held at once; only a longer word takes more.
+PLACES = 1 << 19
 
-#: Bytes of text that one task encodes at once, with the ids of its words at hand.
-BLOCK_BYTES = 32 << 20
+
+class Vocabulary(NamedTuple):
+    """Pieces and their beginnings, numbered from 1; a beginning is found from the one before it.
+
+    The last number stands for a single character that is no piece.
+    """
+
+    #: For each beginning: the number of the one without its last character, and that character.
+    steps: pa.Array
+    #: 0 for beginnings that are no pieces.
+    ids: np.ndarray
+    costs: np.ndarray
+    #: By code point: characters that a piece goes on after, and those that it goes on with.
+    inner: np.ndarray
+    longest: int
 
 
 def usable_pieces(pieces: DataFrame) -> DataFrame:
@@ -33,128 +48,103 @@ def usable_pieces(pieces: DataFrame) -> DataFrame:
     return usable.groupBy("piece").agg(best.alias("best")).select("piece", "best.id", (-F.col("best.cost")).alias("score"))
 
 
-def word_pattern(pieces: list[str]) -> re.Pattern:
-    """Matches the words of a text: no piece reaches across the border of two."""
-    joined = sorted({c for piece in pieces if len(piece) > 1 for c in piece} - {" "})
-    run = f" ?[{''.join(map(re.escape, joined))}]+|" if joined else ""
-    return re.compile(run + ".", re.DOTALL)
+def vocabulary(pieces: DataFrame) -> Vocabulary:
+    """The usable pieces of ``pieces``, one bounded table for all texts."""
+    rows = usable_pieces(pieces).collect()
+    numbers = {"": 0}
+    inner = np.zeros((2, 0x110000), bool)
+    for row in rows:
+        codes = [ord(c) for c in row["piece"]]
+        inner[0, codes[:-1]] = inner[1, codes[1:]] = True
+        for end in range(1, len(codes) + 1):
+            numbers.setdefault(row["piece"][:end], len(numbers))
+    steps = [numbers[start[:-1]] << 21 | ord(start[-1]) for start in numbers if start]
+    ids, costs = np.zeros((2, len(numbers) + 1), np.int64)
+    at = [numbers[row["piece"]] for row in rows]
+    ids[at], costs[at] = [row["id"] for row in rows], [-row["score"] for row in rows]
+    return Vocabulary(pa.array(steps, pa.int64()), ids, costs, inner, max((len(row["piece"]) for row in rows), default=1))
 
 
-def best_path(edges: Column) -> Column:
-    """The ids on the best path through a word's lattice, whose edges come from the word's end.
+def lattice(chars: np.ndarray, left: np.ndarray, slots: np.ndarray, known: Vocabulary) -> np.ndarray:
+    """The number of the piece of each length, the longest first, in the slot of each place; 0 for none.
 
-    Edges of one start come longest first, then by id, so the first of equally good ones stays.
-    The state holds the best path from each of the nearest places, the last one first.
+    ``left`` counts the characters up to the word's end.  Only beginnings of pieces are looked up further.
     """
-    end = F.struct(
-        (F.get(edges, F.lit(0))["start"] + 1).alias("start"),
-        F.lit(0).alias("singles"),
-        F.lit(0).cast("long").alias("cost"),
-        F.array().cast("array<bigint>").alias("ids"),
-    )
-
-    def step(paths: Column, edge: Column) -> Column:
-        best = F.get(paths, F.lit(0))
-        again = best["start"] == edge["start"]
-        rest = F.get(paths, edge["length"] - F.when(again, 0).otherwise(1))
-        singles, cost = rest["singles"] + edge["single"], rest["cost"] - edge["score"]
-        path = F.array(
-            F.struct(
-                edge["start"].alias("start"),
-                singles.alias("singles"),
-                cost.alias("cost"),
-                F.concat(F.array(edge["id"]), rest["ids"]).alias("ids"),
-            )
-        )
-        better = (singles < best["singles"]) | ((singles == best["singles"]) & (cost < best["cost"]))
-        return (
-            F.when(~again, F.concat(path, F.slice(paths, 1, edge["reach"])))
-            .when(better, F.concat(path, F.slice(paths, 2, edge["reach"])))
-            .otherwise(paths)
-        )
-
-    return F.aggregate(edges, F.array(end), step, lambda paths: F.get(paths, F.lit(0))["ids"])
-
-
-def cut_words(words: DataFrame, pieces: DataFrame, longest: int) -> DataFrame:
-    """``key`` and ``ids`` of every distinct word in ``keyed_words``.
-
-    ``pieces`` comes from ``usable_pieces`` and ``longest`` is the length of its longest piece.
+    found = np.zeros((known.longest, slots.max() + 1), np.int32)
+    at, number = np.arange(len(chars)), 0
+    for length in range(1, known.longest + 1):
+        keys = pa.array(number << 21 | chars[at + (length - 1)])
+        number = pc.fill_null(pc.index_in(keys, value_set=known.steps), -1).to_numpy()
+        begun = np.flatnonzero(number >= 0)
+        at, number = at[begun], number[begun].astype(np.int64) + 1
+        whole = np.flatnonzero(known.ids[number])
+        found[-length, slots[at[whole]]] = number[whole]
+        more = np.flatnonzero(left[at] > length)
+        at, number = at[more], number[more]
+    found[-1, found[-1] == 0] = len(known.ids) - 1
+    return found
+
+
+def best_paths(chars: np.ndarray, begins: np.ndarray, known: Vocabulary) -> tuple[np.ndarray, np.ndarray]:
+    """The places where the parts of the best paths begin, and the parts' ids.
+
+    ``begins`` marks the first character of each word.  Single characters cost more than all scores
+    together, and the first of equally good parts, the longest, is taken.
     """
-    # Rows carry a hash for the word, since a long word would be copied for each substring.
-    distinct = words.select("key", "word").distinct()
-    windows = F.regexp_extract_all("word", F.lit(f"(?s)(?=(.{{1,{longest}}}))."), F.lit(1))
-    places = distinct.select("key", F.posexplode(windows).alias("start", "window"))
-    lengths = places.select("*", F.explode(F.sequence(F.lit(1), F.char_length("window"))).alias("length"))
-    parts = lengths.select("key", "start", "length", F.substring("window", F.lit(1), F.col("length")).alias("piece"))
-    # The vocabulary is one bounded table for all texts.
-    found = parts.join(F.broadcast(pieces), "piece", "left").where("id is not null or length = 1")
-    edge = F.struct(
-        (-F.col("start")).alias("from_end"),
-        (-F.col("length")).alias("shorter"),
-        F.coalesce("id", -F.ascii("piece").cast("long")).alias("id"),
-        F.coalesce("score", F.lit(0).cast("long")).alias("score"),
-        F.col("id").isNull().cast("int").alias("single"),
-    )
-    lattice = found.groupBy("key").agg(F.array_sort(F.collect_list(edge)).alias("edges"))
-    edges = F.transform(
-        "edges",
-        lambda e: F.struct(
-            (-e["from_end"]).alias("start"),
-            (-e["shorter"]).alias("length"),
-            F.lit(longest).alias("reach"),
-            e["id"].alias("id"),
-            e["score"].alias("score"),
-            e["single"].alias("single"),
-        ),
-    )
-    return lattice.select("key", edges.alias("edges")).select("key", best_path(F.col("edges")).alias("ids"))
-
-
-def split_text(text: str) -> tuple[str, list[str]]:
-    """What stands before the first space, and after each space up to the next."""
-    first, *others = text.split(" ")
-    return first, others
-
-
-def block_words(blocks: DataFrame, pattern: re.Pattern) -> DataFrame:
-    """``block`` and ``word`` for the words of each block's texts, with few repeats."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            firsts, others = {}, {}
-            for block, text in zip(batch.column("block").to_pylist(), batch.column("text").to_pylist(), strict=True):
-                if text:
-                    first, rest = split_text(text)
-                    firsts.setdefault(block, set()).add(first)
-                    others.setdefault(block, set()).update(rest)
-            for block, rest in others.items():
-                words = {w for part in firsts[block] for w in pattern.findall(part)}
-                words.update(w for part in rest for w in pattern.findall(" " + part))
-                yield pa.record_batch({"block": pa.array([block] * len(words), pa.int64()), "word": pa.array(words, pa.string())})
-
-    return blocks.select("block", "text").mapInArrow(run, "block long, word string")
-
-
-def keyed_words(words: DataFrame) -> DataFrame:
-    """Deal out the rows by ``key``, a hash of ``word`` that is added after the move.
-
-    Words are small but their lattices aren't, so the number of tasks doesn't follow the words' size.
-    """
-    tasks = int(words.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return words.repartition(tasks, F.md5("word")).withColumn("key", F.md5("word"))
-
-
-class WordIds(dict):
-    """The ids of what stands between two spaces, as bytes; cut into known words when first asked for."""
-
-    def __init__(self, known: dict[str, bytes], pattern: re.Pattern, before: str):
-        super().__init__()
-        self.known, self.pattern, self.before = known, pattern, before
-
-    def __missing__(self, part: str) -> bytes:
-        ids = self[part] = b"".join(map(self.known.__getitem__, self.pattern.findall(self.before + part)))
-        return ids
+    starts = np.flatnonzero(begins)
+    sizes = np.diff(starts, append=len(chars))
+    left = np.repeat(starts + sizes, sizes) - np.arange(len(chars))
+    # Places with as many characters left have neighbouring slots, those of longer words first.
+    # The first slots are the words' ends.
+    reaching = np.append(len(sizes), len(sizes) - np.cumsum(np.bincount(sizes))[:-1])
+    first_slot = np.append(0, np.cumsum(reaching))
+    rank = np.empty(len(sizes), np.int64)
+    rank[np.argsort(-sizes, kind="stable")] = np.arange(len(sizes))
+    slots = first_slot[left] + np.repeat(rank, sizes)
+    found = lattice(chars, left, slots, known)
+
+    single = 2 * (len(reaching) + 1) * (int(np.abs(known.costs).max()) + 1)
+    never = single * (len(reaching) + 2)
+    exact = np.int64 if 2 * never < 2**63 else object
+    costs = np.where(known.ids > 0, known.costs.astype(exact), never).astype(exact)
+    costs[-1] = single
+    best, taken = np.zeros(found.shape[1], exact), np.zeros(found.shape[1], np.int32)
+    words = np.arange(len(sizes))
+    for length in range(1, len(reaching)):
+        here = slice(first_slot[length], first_slot[length + 1])
+        reach, these = min(length, known.longest), words[: reaching[length]]
+        sums = costs[found[-reach:, here]] + best[first_slot[length - reach : length][:, None] + these]
+        choice = sums.argmin(axis=0)
+        best[here] = sums[choice, these]
+        taken[here] = reach - choice
+
+    on_path, at, last, taken = np.zeros(len(chars), bool), starts, np.append(begins, True), taken[slots]
+    while len(at):
+        on_path[at] = True
+        at = at + taken[at]
+        at = at[~last[at]]
+    places = np.flatnonzero(on_path)
+    numbers = found[-taken[places], slots[places]]
+    return places, np.where(numbers == len(known.ids) - 1, -chars[places], known.ids[numbers])
+
+
+def text_ids(texts: pa.Array, known: Vocabulary) -> pa.ListArray:
+    """The ids of each text; null for null."""
+    ends = np.cumsum(pc.fill_null(pc.utf8_length(texts), 0).to_numpy().astype(np.int64))
+    chars = np.frombuffer("".join(t or "" for t in texts.to_pylist()).encode("utf-32-le"), np.uint32).astype(np.int64)
+    begins = np.ones(len(chars) + 1, bool)
+    begins[1:-1] = ~(known.inner[0, chars[:-1]] & known.inner[1, chars[1:]])
+    begins[ends] = True
+    starts = np.flatnonzero(begins)
+    # Whole words, up to the first border after every so many characters.
+    cuts = np.unique(starts[np.searchsorted(starts, np.append(np.arange(0, len(chars), PLACES), len(chars)))])
+    places, ids = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+    for a, b in zip(cuts, cuts[1:]):
+        at, found = best_paths(chars[a:b], begins[a:b], known)
+        places.append(at + a)
+        ids.append(found)
+    offsets = np.append(0, np.searchsorted(np.concatenate(places), ends)).astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(ids)), mask=texts.is_null())
 
 
 def encoded(docs: DataFrame, pieces: DataFrame) -> DataFrame:
@@ -166,39 +156,19 @@ def encoded(docs: DataFrame, pieces: DataFrame) -> DataFrame:
     has null ids and an empty one none; equal texts have equal ids, and without any usable piece
     all ids are characters.  Memory for a word grows with its length times the longest piece's.
     """
-    usable = usable_pieces(pieces)
-    names = [r["piece"] for r in usable.select("piece").collect()]
-    pattern, longest = word_pattern(names), max(map(len, names), default=1)
-    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 + size // BLOCK_BYTES))
-    blocks = docs.select("doc_id", "text", block.alias("block"))
-
-    words = keyed_words(cut_lineage(block_words(blocks, pattern)))
-    # The words grow with the texts, so neither side may be broadcast.
-    known = words.join(cut_words(words, usable, longest).hint("merge"), "key").select("block", "word", "ids")
-
-    def encode(texts: pa.Table, words: pa.Table) -> pa.Table:
-        words = words.combine_chunks()
-        values: dict[str, bytes] = {}
-        for chunk_words, ids in zip(words.column("word").chunks, words.column("ids").chunks, strict=True):
-            flat, ends = ids.values.to_numpy(), ids.offsets.to_numpy()
-            parts = (flat[a:b].tobytes() for a, b in zip(ends, ends[1:]))
-            values.update(zip(chunk_words.to_pylist(), parts, strict=True))
-        start, after = WordIds(values, pattern, ""), WordIds(values, pattern, " ")
-        found = []
-        for text in texts.column("text").to_pylist():
-            first, rest = split_text(text or "")
-            found.append(start[first] + b"".join(map(after.__getitem__, rest)))
-        ends = np.cumsum([0] + [len(f) // 8 for f in found]).astype(np.int32)
-        ids = pa.ListArray.from_arrays(
-            pa.array(ends), pa.array(np.frombuffer(b"".join(found), np.int64)), mask=texts.column("text").is_null().combine_chunks()
-        )
-        return pa.table({"doc_id": texts.column("doc_id"), "ids": ids})
+    shared = docs.sparkSession.sparkContext.broadcast(vocabulary(pieces))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes = np.cumsum(pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy().astype(np.int64))
+            # Rows whose texts begin within the same stretch of bytes are cut together.
+            cuts = np.flatnonzero(np.diff(np.append(0, sizes[:-1]) // PLACES, prepend=-1, append=-1))
+            for a, b in zip(cuts, cuts[1:]):
+                rows = batch.slice(a, b - a)
+                yield pa.record_batch({"doc_id": rows.column("doc_id"), "ids": text_ids(rows.column("text"), shared.value)})
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    return (
-        blocks.groupBy("block").cogroup(known.groupBy("block")).applyInArrow(encode, f"doc_id {id_type}, ids array<bigint>")
-    )
+    return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {id_type}, ids array<bigint>")
 
 
 def decoded(rows: DataFrame, pieces: DataFrame) -> DataFrame:

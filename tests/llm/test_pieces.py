@@ -47,3 +47,8 @@ def test_long_words_and_empty_tables(spark, documents, vocabulary):
     back = pieces.decoded(found, table).collect()
     assert sorted(map(str, map(tuple, back))) == sorted(map(str, texts))
     assert pieces.encoded(documents([]), table).count() == 0
+
+
+def test_texts_stay_where_they_are(spark, documents):
+    found = pieces.encoded(documents([(1, "ab ab")]), spark.createDataFrame(VOCABULARY, SCHEMA))
+    assert "Exchange" not in found._jdf.queryExecution().executedPlan().toString()
