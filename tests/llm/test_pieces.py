@@ -1,6 +1,7 @@
 import random
 from functools import cache
 
+import pyarrow as pa
 import pytest
 
 from quarry.llm import pieces
@@ -52,3 +53,14 @@ def test_long_words_and_empty_tables(spark, documents, vocabulary):
 def test_texts_stay_where_they_are(spark, documents):
     found = pieces.encoded(documents([(1, "ab ab")]), spark.createDataFrame(VOCABULARY, SCHEMA))
     assert "Exchange" not in found._jdf.queryExecution().executedPlan().toString()
+
+
+@pytest.mark.parametrize("places", [1, 7, 1 << 19])
+def test_ids_do_not_depend_on_how_many_words_are_cut_at_once(spark, monkeypatch, places):
+    monkeypatch.setattr(pieces, "PLACES", places)
+    rng = random.Random(5)
+    texts = ["".join(rng.choices("aabb é,x", k=rng.randint(0, 20))) for _ in range(40)] + [None, ""]
+    # Sums of these scores don't fit into 64 bits.
+    vocabulary = [(i, p, s and s * 10**16) for i, p, s in VOCABULARY]
+    known = pieces.vocabulary(spark.createDataFrame(vocabulary, "piece_id long, piece string, score long"))
+    assert pieces.text_ids(pa.array(texts), known).to_pylist() == [None if t is None else plain(t, vocabulary) for t in texts]
