@@ -137,10 +137,11 @@ def candidate_supports(baskets: DataFrame, freq_items: DataFrame, buckets: DataF
     """PCY's second pass: basket supports of in-basket pairs that are candidates.
 
     Pairs are semi-joined to the frequent items and frequent buckets before
-    the aggregate, so only candidate pairs are ever counted.
+    the aggregate, so only candidate pairs are ever counted.  Both sets are
+    bounded by the threshold and broadcast, so the pairs are neither moved nor sorted.
     """
-    items = freq_items.select("item")
-    frequent = buckets.where("frequent").select("bucket")
+    items = F.broadcast(freq_items.select("item"))
+    frequent = F.broadcast(buckets.where("frequent").select("bucket"))
     pairs = (
         basket_pairs(baskets)
         .join(items.withColumnRenamed("item", "item_a"), "item_a", "left_semi")

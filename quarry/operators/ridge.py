@@ -7,7 +7,8 @@ one row with a null id and their number in ``copies``.
 Each half-step needs two things of the fixed side.  Its Gram matrix and sums cover all cells at once;
 they are added up in Arrow batches and are as small as the rank allows.  For the filled cells, the
 cells are joined with the fixed factors and summed per row.  The cells are dealt into buckets once
-(:mod:`quarry.operators.fixed`), so only factors and partial sums move.
+(:mod:`quarry.operators.fixed`), so only factors and partial sums move, and no partial sums where the
+fixed factors are small.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarry.operators.factorization import MOVIE, USER
-from quarry.operators.fixed import Fixed, fixed, join_fixed
+from quarry.operators.fixed import Fixed, fixed, join_for_sums
 from quarry.session import cut_lineage
 
 FACTORS = "id long, copies long, features array<double>, seen double"
@@ -75,17 +76,19 @@ def totals(factors: DataFrame, rank: int) -> Totals:
     return Totals(factors.agg(F.sum("copies")).first()[0], total[:rank], total[rank], float(total[rank + 1, 0]))
 
 
-def ridge_step(cells: Fixed, side: str, factors: DataFrame, known: Totals, padding: int, reg: float, fill: float) -> DataFrame:
-    """New factors of one ``side``: ``(V'V + reg * N * I) u = V'r`` over all ``N`` cells of each row.
+def ridge_step(own: Fixed, other: Fixed, factors: DataFrame, known: Totals, padding: int, reg: float, fill: float) -> DataFrame:
+    """New factors of one side: ``(V'V + reg * N * I) u = V'r`` over all ``N`` cells of each row.
 
-    ``cells`` are dealt out by the other side, whose ``factors`` are fixed and add up to ``known``.
+    The cells are dealt out by this side in ``own`` and in ``other`` by the other one, whose ``factors``
+    are fixed and add up to ``known``.
     With ``c`` for the fill value, ``V'r`` is the sum of ``(r - c) v`` over filled cells plus ``c``
     times the sum of all ``v``.  ``seen`` keeps the product of that first part with the new factors.
     """
     rank = len(known.features)
-    other = factors.where(F.col("id").isNotNull()).select(F.col("id").alias(cells.key), "features")
+    given = factors.where(F.col("id").isNotNull()).select(F.col("id").alias(other.key), "features")
     parts = [F.sum((F.col("rating") - F.lit(fill)) * F.get("features", F.lit(k))) for k in range(rank)]
-    filled = join_fixed(cells, other).groupBy(F.col(side).alias("id")).agg(F.array(*parts).alias("features"))
+    joined = join_for_sums(own, other, given, 8 * (rank + 1) * known.rows)
+    filled = joined.groupBy(F.col(own.key).alias("id")).agg(F.array(*parts).alias("features"))
     system = known.gram + reg * known.rows * np.eye(rank)
 
     def solved(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -149,9 +152,9 @@ def als_full_rank(
         history = list(enumerate(rmses, start=1))
     of_movies = totals(movies, rank)
     for r in range(len(history) + 1, iterations + 1):
-        users = cut_lineage(ridge_step(by_movie, USER, movies, of_movies, m - found[0], reg, fill))
+        users = cut_lineage(ridge_step(by_user, by_movie, movies, of_movies, m - found[0], reg, fill))
         of_users = totals(users, rank)
-        movies = cut_lineage(ridge_step(by_user, MOVIE, users, of_users, n - found[1], reg, fill))
+        movies = cut_lineage(ridge_step(by_movie, by_user, users, of_users, n - found[1], reg, fill))
         of_movies = totals(movies, rank)
         history.append((r, rmse_filled(found[2] or 0.0, of_users, of_movies, fill)))
         if on_round is not None:

@@ -4,7 +4,9 @@ import numpy as np
 
 from quarry.operators import factorization as fz
 from quarry.operators import ridge
+from quarry.operators.fixed import SENT_BYTES, Fixed, join_for_sums
 from quarry.operators.indexing import dense_index, index_pairs
+from quarry.session import bucketed
 
 CELLS = [(1, 10, 5.0), (1, 20, 3.0), (2, 10, 4.0), (2, 30, 1.0), (3, 20, 2.0), (3, 30, 5.0)]
 
@@ -134,3 +136,16 @@ def test_full_rank_als_with_declared_shape_matches_dense_solve(spark):
     assert np.allclose([e for _, e in history], errs, rtol=1e-9)
     got = {row["id"]: row["features"] for row in found.collect()}
     assert np.allclose([got[m] for m in [*movies, None]], v[: len(movies) + 1], atol=1e-9)
+
+
+def test_sums_stay_in_place_where_the_other_factors_are_small(spark):
+    cells = spark.range(800).selectExpr("id % 100 as user_id", "id div 100 as movie_id", "1.0D as rating")
+    by_user, by_movie = (Fixed(bucketed(cells, key), key, None) for key in ("user_id", "movie_id"))
+    movies = spark.range(8).selectExpr("id as movie_id", "id as w")
+    sums = {}
+    for size in (64, SENT_BYTES + 1):
+        found = join_for_sums(by_user, by_movie, movies, size).groupBy("user_id").sum("w")
+        moved = "hashpartitioning(user_id" in found._jdf.queryExecution().executedPlan().toString()
+        assert moved == (size > SENT_BYTES)
+        sums[size] = sorted(map(tuple, found.collect()))
+    assert sums[64] == sums[SENT_BYTES + 1] == [(u, 28) for u in range(100)]

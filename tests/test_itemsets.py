@@ -88,3 +88,18 @@ def test_buckets_of_large_items_do_not_overflow(spark):
     items = [(9 * 10**17, 9 * 10**18), (5, 2**63 - 1)]
     rows = spark.createDataFrame(items, "item_a long, item_b long").select(its.bucket_of(a, b, n).alias("k")).collect()
     assert [r["k"] for r in rows] == [(a * i + b * j) % n for i, j in items]
+
+
+def test_pairs_are_counted_without_moving_or_sorting_them(spark):
+    baskets = spark.createDataFrame([(1, [1, 2, 3]), (2, [1, 2]), (3, [2, 1, 9])], "basket_id long, items array<long>")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        freq = its.frequent_items(baskets, 2.0)
+        found = its.candidate_supports(baskets, freq, its.pair_buckets(baskets, 1, 1, 3, 2.0), 1, 1, 3)
+        # The one merge join left belongs to the table of all buckets.
+        plan = found._jdf.queryExecution().executedPlan().toString().split("+- == Initial Plan ==")[0]
+        assert plan.count("SortMergeJoin") == 1
+        assert [tuple(r) for r in found.collect()] == [(1, 2, 3)]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
