@@ -1,10 +1,12 @@
 """UV decomposition and filled ALS on a worked 3 x 3 example."""
 
 import numpy as np
+import pytest
+from pyspark.sql import functions as F
 
 from quarry.operators import factorization as fz
 from quarry.operators import ridge
-from quarry.operators.fixed import SENT_BYTES, Fixed, join_for_sums
+from quarry.operators.fixed import SENT_BYTES, Fixed, fixed, join_for_sums
 from quarry.operators.indexing import dense_index, index_pairs
 from quarry.session import bucketed
 
@@ -149,3 +151,16 @@ def test_sums_stay_in_place_where_the_other_factors_are_small(spark):
         assert moved == (size > SENT_BYTES)
         sums[size] = sorted(map(tuple, found.collect()))
     assert sums[64] == sums[SENT_BYTES + 1] == [(u, 28) for u in range(100)]
+
+
+@pytest.mark.parametrize("popular", [0, 300])
+def test_cells_move_where_their_sums_would_take_more_space(spark, popular):
+    # Each user has a few cells, and user 0 may have many.
+    pairs = {(u, (u * 7 + k * 13) % 90) for u in range(200) for k in range(4)} | {(0, m) for m in range(popular)}
+    cells = spark.createDataFrame([(u, m, float((u + m) % 5)) for u, m in sorted(pairs)], "user_id long, movie_id long, rating double")
+    by_user, by_movie = fixed(cells, "user_id", "movie_id"), fixed(cells, "movie_id", "user_id")
+    factors = cells.select("movie_id").distinct().withColumn("w", F.col("movie_id") * 0.5)
+    joined = join_for_sums(by_user, by_movie, factors, SENT_BYTES + 1, width=4.0).withColumn("place", F.spark_partition_id())
+    places = joined.groupBy("user_id").agg(F.count_distinct("place").alias("n"), F.sum("w").alias("w")).collect()
+    assert {r["user_id"]: r["w"] for r in places} == {u: sum(m * 0.5 for v, m in pairs if v == u) for u in range(200)}
+    assert all(r["n"] == 1 for r in places if r["user_id"])
