@@ -24,7 +24,7 @@ from pyspark.sql.types import LongType, StructType
 SEQUENCE = 4096
 OPEN_SEQUENCES = 8192
 END_ID = 1
-# Words whose ids a worker remembers.
+# Words whose ids a worker remembers; it takes about 220 bytes for each.
 REMEMBERED = 1_000_000
 
 # These count as white space when Python splits words, but not for the tokenizer.
@@ -171,6 +171,19 @@ class OpenSequences:
         return number, self.sequence - free
 
 
+def placed(batches: Iterator[pa.RecordBatch], bins: OpenSequences, names: list[str]) -> Iterator[pa.RecordBatch]:
+    """The batches with two more columns, the sequence and the offset of each piece."""
+    # The worker may have tokenised before. The words it remembers would only take memory here.
+    _word_ids.cache_clear()
+    for batch in batches:
+        lengths = batch.column("length").to_numpy()
+        order = np.argsort(-lengths, kind="stable")
+        spots = np.zeros((2, len(order)), np.int64)
+        for i, length in zip(order.tolist(), lengths[order].tolist(), strict=True):
+            spots[:, i] = bins.place(length)
+        yield pa.record_batch([*batch.columns, pa.array(spots[0]), pa.array(spots[1])], names)
+
+
 def packed(pieces: DataFrame, sequence: int = SEQUENCE, most_open: int = OPEN_SEQUENCES) -> DataFrame:
     """``pieces`` with the ``sequence_id`` and ``offset`` that each is placed at.
 
@@ -180,14 +193,7 @@ def packed(pieces: DataFrame, sequence: int = SEQUENCE, most_open: int = OPEN_SE
     schema = StructType([*pieces.schema.fields]).add("sequence_id", LongType()).add("offset", LongType())
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bins = OpenSequences(sequence, most_open, TaskContext.get().partitionId() << 33)
-        for batch in batches:
-            lengths = batch.column("length").to_numpy()
-            order = np.argsort(-lengths, kind="stable")
-            spots = np.zeros((2, len(order)), np.int64)
-            for i, length in zip(order.tolist(), lengths[order].tolist(), strict=True):
-                spots[:, i] = bins.place(length)
-            yield pa.record_batch([*batch.columns, pa.array(spots[0]), pa.array(spots[1])], schema.names)
+        return placed(batches, OpenSequences(sequence, most_open, TaskContext.get().partitionId() << 33), schema.names)
 
     # A fixed pseudo-random order: a task that runs again packs its share in the same way.
     mixed = F.xxhash64("doc_id", "piece")

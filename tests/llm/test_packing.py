@@ -3,6 +3,7 @@ import random
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from quarry.llm import packing
@@ -63,3 +64,13 @@ def test_the_fullest_sequence_closes_first():
 
 def test_empty_table(documents, tokenizer):
     assert packing.packed_documents(documents([]), tokenizer).count() == 0
+
+
+def test_remembered_words_are_released_before_packing(tokenizer):
+    with open(tokenizer, encoding="utf-8") as file:
+        packing._word_ids(file.read()).encode("some words")
+    assert packing._word_ids.cache_info().currsize == 1
+    batch = pa.record_batch({"length": [3, 4]})
+    rows = [b.to_pydict() for b in packing.placed(iter([batch]), packing.OpenSequences(8, most=2), ["length", "sequence_id", "offset"])]
+    assert rows == [{"length": [3, 4], "sequence_id": [0, 0], "offset": [4, 0]}]
+    assert packing._word_ids.cache_info().currsize == 0
