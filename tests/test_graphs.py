@@ -3,6 +3,8 @@
 import numpy as np
 
 from quarry.operators import graphs
+from quarry.operators.fixed import fixed
+from quarry.operators.grouped import grouped_fiedler_vector
 
 
 def _edges(spark, pairs):
@@ -98,3 +100,21 @@ def test_fiedler_vector_from_blocks_matches_numpy(spark):
     found = np.array([r["value"] for r in vector.orderBy("node").collect()])
     assert abs(value - values[1]) < 1e-9
     assert np.allclose(found * np.sign(found[0]), vectors[:, 1] * np.sign(vectors[0, 1]), atol=1e-8)
+
+
+def test_fiedler_vector_from_dense_groups_matches_numpy(spark):
+    rng = np.random.default_rng(4)
+    n, width = 600, 30
+    inside = rng.integers(0, width, (6000, 2)) + width * rng.integers(0, n // width, (6000, 1))
+    across = rng.integers(0, n, (60, 2))
+    pairs = {(min(a, b), max(a, b)) for a, b in np.vstack([inside, across]).tolist() if a != b} | {(i, i + 1) for i in range(n - 1)}
+    a = np.zeros((n, n))
+    for i, j in pairs:
+        a[i, j] = a[j, i] = 1
+    values, vectors = np.linalg.eigh(np.diag(a.sum(axis=1)) - a)
+    edges = spark.createDataFrame(sorted(pairs), "src long, dst long")
+    links = fixed(graphs.both_directions(edges), "dst", "src")
+    vector, value = grouped_fiedler_vector(links, graphs.degrees(edges, graphs.graph_nodes(edges)), max_steps=40)
+    found = np.array([r["value"] for r in vector.orderBy("node").collect()])
+    assert abs(value - values[1]) < 1e-9
+    assert np.allclose(found * np.sign(found[0]), vectors[:, 1] * np.sign(vectors[0, 1]), atol=1e-7)
