@@ -196,6 +196,28 @@ def _support_filter(counts: DataFrame, thresholds: DataFrame, by: list[str]) ->
     return joined.where(F.col("support") >= F.col("s")).drop("s")
 
 
+def _places(size: int) -> list[str]:
+    return [f"_i{k}" for k in range(size)]
+
+
+def _restricted(baskets: DataFrame, singles: DataFrame, keys: list[str]) -> DataFrame:
+    """``([by,] rest)``: the items of each basket that are in ``singles([by,] item)``, ascending; at least two."""
+    known = F.broadcast(singles.groupBy(*keys).agg(F.collect_list("item").alias("_known")))
+    joined = baskets.join(known, keys) if keys else baskets.crossJoin(known)
+    rest = F.array_sort(F.array_intersect("items", "_known")).alias("rest")
+    return cut_lineage(joined.select(*keys, rest).where(F.size("rest") > 1))
+
+
+def _extended(level: DataFrame, keys: list[str], size: int) -> DataFrame:
+    """Itemsets of ``size`` items from those of one less: each takes every item that is left in its basket."""
+    longer = level.select(*keys, *_places(size - 1), "rest", F.posexplode("rest").alias("_pos", _places(size)[-1]))
+    return longer.select(*keys, *_places(size), F.slice("rest", F.col("_pos") + 2, F.size("rest")).alias("rest"))
+
+
+def _counted(level: DataFrame, keys: list[str], size: int) -> DataFrame:
+    return level.groupBy(*keys, *_places(size)).agg(F.count(F.lit(1)).alias("support"))
+
+
 def apriori(baskets: DataFrame, ratio: float, by: str | None = None, max_size: int | None = None) -> DataFrame:
     """All itemsets with support ``>= ratio * B`` within each group ``by``.
 
@@ -203,44 +225,32 @@ def apriori(baskets: DataFrame, ratio: float, by: str | None = None, max_size: i
     frequent item of the same basket, counts the extensions per group and
     keeps the frequent ones; every frequent ``(k+1)``-set is reached from its
     frequent ``k``-prefix, so no subset check is needed.  Mining stops at the
-    first empty level.  Levels are checkpointed to cut lineage.
+    first empty level.
+
+    Baskets stay where they are: each level is built anew from their frequent items, and only
+    partial counts are shuffled.  Frequent itemsets are broadcast; their number is bounded by the
+    ratio and the size of the baskets, whatever the number of baskets.
 
     Returns ``([by,] items, support)`` with ``items`` sorted ascending.
     """
     keys = [by] if by else []
-    grp = [F.col(by)] if by else []
-    base = baskets.select(*grp, "basket_id", F.array_distinct("items").alias("items"))
-    thresholds = (
-        base.groupBy(*keys).agg((F.lit(float(ratio)) * F.count(F.lit(1)).cast("double")).alias("s"))
-        if by
-        else base.agg((F.lit(float(ratio)) * F.count(F.lit(1)).cast("double")).alias("s"))
-    )
-    thresholds = cut_lineage(thresholds)
-    long_form = base.select(*grp, "basket_id", F.explode("items").alias("item"))
-    singles = _support_filter(
-        long_form.groupBy(*keys, "item").agg(F.count(F.lit(1)).alias("support")), thresholds, keys
-    )
-    singles = cut_lineage(singles)
-    results = [singles.select(*keys, F.array("item").alias("items"), "support")]
-    # Basket rows restricted to frequent items: the only items that can extend.
-    frequent_long = cut_lineage(long_form.join(singles.select(*keys, "item"), keys + ["item"], "left_semi"))
-    level = frequent_long.select(*keys, "basket_id", F.array("item").alias("items"), F.col("item").alias("last"))
+    base = baskets.select(*keys, F.array_distinct("items").alias("items"))
+    thresholds = cut_lineage(base.groupBy(*keys).agg((F.lit(float(ratio)) * F.count(F.lit(1)).cast("double")).alias("s")))
+    counts = base.select(*keys, F.explode("items").alias("item")).groupBy(*keys, "item").agg(F.count(F.lit(1)).alias("support"))
+    singles = cut_lineage(_support_filter(counts, thresholds, keys))
+    out = singles.select(*keys, F.array("item").alias("items"), "support")
+    level = _restricted(base, singles, keys)
     size = 1
+    level = _extended(level, keys, size)
     while max_size is None or size < max_size:
-        extended = level.join(frequent_long, keys + ["basket_id"]).where(F.col("item") > F.col("last"))
-        extended = extended.select(
-            *keys, "basket_id", F.concat("items", F.array("item")).alias("items"), F.col("item").alias("last")
-        )
-        counts = extended.groupBy(*keys, "items").agg(F.count(F.lit(1)).alias("support"))
-        frequent = cut_lineage(_support_filter(counts, thresholds, keys))
+        size += 1
+        level = _extended(level, keys, size)
+        frequent = cut_lineage(_support_filter(_counted(level, keys, size), thresholds, keys))
         if frequent.isEmpty():
             break
-        results.append(frequent)
-        level = cut_lineage(extended.join(frequent.select(*keys, "items"), keys + ["items"], "left_semi"))
-        size += 1
-    out = results[0]
-    for r in results[1:]:
-        out = out.unionByName(r)
+        out = out.unionByName(frequent.select(*keys, F.array(*_places(size)).alias("items"), "support"))
+        known = keys + _places(size)
+        level = level.where(F.size("rest") > 0).join(F.broadcast(frequent.select(*known)), known, "left_semi")
     return out
 
 
@@ -250,31 +260,20 @@ def itemset_supports(baskets: DataFrame, itemsets: DataFrame) -> DataFrame:
     ``itemsets(items)`` must contain every non-empty subset of each member
     (true of any union of frequent-itemset families).  Counting proceeds
     level by level, extending each basket's family members by a larger item
-    of the basket and keeping only extensions that are family members.
+    of the basket and keeping only extensions that are family members.  As in :func:`apriori`,
+    the family is broadcast and only counts are shuffled.
     Returns ``(items, support)``; members that never occur get support 0.
     """
-    base = baskets.select("basket_id", F.array_distinct("items").alias("items"))
+    base = baskets.select(F.array_distinct("items").alias("items"))
     family = cut_lineage(itemsets.select("items").distinct().withColumn("_size", F.size("items")))
-    wanted_items = family.where(F.col("_size") == 1).select(F.col("items")[0].alias("item"))
-    long_form = cut_lineage(
-        base.select("basket_id", F.explode("items").alias("item")).join(wanted_items, "item", "left_semi")
-    )
-    level = long_form.select("basket_id", F.array("item").alias("items"), F.col("item").alias("last"))
-    counted = [level.groupBy("items").agg(F.count(F.lit(1)).alias("support"))]
-    max_size = family.agg(F.max("_size")).first()[0] or 0
-    for size in range(2, max_size + 1):
-        members = family.where(F.col("_size") == size).select("items")
-        extended = (
-            level.join(long_form, "basket_id")
-            .where(F.col("item") > F.col("last"))
-            .select("basket_id", F.concat("items", F.array("item")).alias("items"), F.col("item").alias("last"))
-            .join(members, "items", "left_semi")
-        )
-        level = cut_lineage(extended)
-        counted.append(level.groupBy("items").agg(F.count(F.lit(1)).alias("support")))
-    supports = counted[0]
-    for c in counted[1:]:
-        supports = supports.unionByName(c)
+    singles = family.where(F.col("_size") == 1).select(F.col("items")[0].alias("item"))
+    counts = base.select(F.explode("items").alias("item")).join(F.broadcast(singles), "item", "left_semi").groupBy("item")
+    supports = counts.agg(F.count(F.lit(1)).alias("support")).select(F.array("item").alias("items"), "support")
+    level = _extended(_restricted(base, singles, []), [], 1)
+    for size in range(2, (family.agg(F.max("_size")).first()[0] or 0) + 1):
+        members = family.where(F.col("_size") == size).select(*[F.col("items")[k].alias(c) for k, c in enumerate(_places(size))])
+        level = _extended(level, [], size).join(F.broadcast(members), _places(size), "left_semi")
+        supports = supports.unionByName(_counted(level, [], size).select(F.array(*_places(size)).alias("items"), "support"))
     return family.select("items").join(supports, "items", "left").select(
         "items", F.coalesce("support", F.lit(0)).cast("long").alias("support")
     )

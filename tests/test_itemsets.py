@@ -103,3 +103,15 @@ def test_pairs_are_counted_without_moving_or_sorting_them(spark):
         assert [tuple(r) for r in found.collect()] == [(1, 2, 3)]
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
+def test_levels_are_mined_without_moving_baskets(spark):
+    rng = random.Random(8)
+    rows = [rng.sample(range(1, 15), rng.randint(1, 7)) for _ in range(60)]
+    # Two baskets may carry the same id; each still counts by itself.
+    baskets = spark.createDataFrame([(i // 2, r) for i, r in enumerate(rows)], "basket_id long, items array<long>")
+    want = brute_force(rows, 0.1)
+    found = its.apriori(baskets, 0.1)
+    assert _itemsets(found) == want
+    supports = its.itemset_supports(baskets, found)
+    assert _itemsets(supports) == want
