@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from quarry.operators import factorization as fz
 from quarry.operators import ridge
-from quarry.operators.fixed import SENT_BYTES, Fixed, fixed, join_for_sums
+from quarry.operators.fixed import SENT_BYTES, Fixed, blocks, fixed, join_blocks, join_for_sums
 from quarry.operators.indexing import dense_index, index_pairs
 from quarry.session import bucketed
 
@@ -164,3 +164,18 @@ def test_cells_move_where_their_sums_would_take_more_space(spark, popular):
     places = joined.groupBy("user_id").agg(F.count_distinct("place").alias("n"), F.sum("w").alias("w")).collect()
     assert {r["user_id"]: r["w"] for r in places} == {u: sum(m * 0.5 for v, m in pairs if v == u) for u in range(200)}
     assert all(r["n"] == 1 for r in places if r["user_id"])
+
+
+def test_factors_move_once_to_each_block_and_cells_stay(spark):
+    # User 0 has as many cells as all others together.
+    pairs = {(u, (u * 7 + k * 13) % 90) for u in range(1, 200) for k in range(5)} | {(0, m) for m in range(1000)}
+    cells = spark.createDataFrame([(u, m, 1.0) for u, m in sorted(pairs)], "user_id long, movie_id long, rating double")
+    by_user = blocks(cells, "user_id", "movie_id")
+    factors = cells.select("movie_id").distinct().withColumn("w", F.col("movie_id") * 0.5)
+    joined = join_blocks(by_user, factors, SENT_BYTES + 1)
+    plan = joined.hint("merge")._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("hashpartitioning(_block") == plan.count("REPARTITION_BY_NUM") == 1
+    places = joined.groupBy("user_id").agg(F.count_distinct("_block").alias("n"), F.sum("w").alias("w")).collect()
+    assert {r["user_id"]: r["w"] for r in places} == {u: sum(m * 0.5 for v, m in pairs if v == u) for u in range(200)}
+    assert all((r["n"] > 1) == (r["user_id"] == 0) for r in places)
+    assert by_user.wanted.rows.count() == by_user.rows.select("movie_id", "_block").distinct().count()
