@@ -4,7 +4,7 @@ import numpy as np
 
 from quarry.operators import graphs
 from quarry.operators.fixed import fixed
-from quarry.operators.grouped import grouped_fiedler_vector
+from quarry.operators.grouped import grouped_fiedler_vector, lowest_pair
 
 
 def _edges(spark, pairs):
@@ -118,3 +118,29 @@ def test_fiedler_vector_from_dense_groups_matches_numpy(spark):
     found = np.array([r["value"] for r in vector.orderBy("node").collect()])
     assert abs(value - values[1]) < 1e-9
     assert np.allclose(found * np.sign(found[0]), vectors[:, 1] * np.sign(vectors[0, 1]), atol=1e-7)
+
+
+def test_lowest_pair_of_a_bordered_system_matches_numpy():
+    rng = np.random.default_rng(5)
+    for coupling in (1.0, 1e-9):
+        root = rng.standard_normal((40, 40))
+        root[:37, 37:] *= coupling
+        root[37:, :37] *= coupling
+        root[:, 0] = 0
+        whole = root.T @ root
+        levels, waves = np.linalg.eigh(whole[:37, :37])
+        values, vectors = np.linalg.eigh(whole)
+        second, third, vector = lowest_pair(levels, waves.T @ whole[:37, 37:], whole[37:, 37:])
+        assert np.allclose([second, third], values[1:3], atol=1e-11)
+        found = np.concatenate([waves @ vector[:37], vector[37:]])
+        assert abs(abs(found @ vectors[:, 1]) - 1) < 1e-9
+
+
+def test_communities_look_for_components_only_where_there_may_be_several(spark, monkeypatch):
+    searched = []
+    search = graphs.lowest_component
+    monkeypatch.setattr(graphs, "lowest_component", lambda edges, nodes: searched.append(nodes.count()) or search(edges, nodes))
+    raw = _edges(spark, [(1, 2), (2, 3), (3, 4), (4, 5), (8, 9)])
+    found = graphs.spectral_communities(graphs.simple_edges(raw), graphs.graph_nodes(raw), 3)
+    assert {r["node"]: r["community"] for r in found.collect()} == {1: 1, 2: 1, 3: 2, 4: 2, 5: 2, 8: 0, 9: 0}
+    assert searched == [7]
